@@ -106,3 +106,69 @@ def mart_product_performance(fact: DataFrame) -> DataFrame:
     return average_rank_desc(with_margin, "total_revenue", "revenue_rank").select(
         *MART_PRODUCT_PERFORMANCE_COLUMNS
     )
+
+
+def _marts_sql() -> dict[str, str]:
+    from orderstar.functions.money import sql_money_mean as mean
+    from orderstar.functions.money import sql_money_sum as total
+    from orderstar.operators.star import FACT_CTES_SQL
+
+    monthly = f"""
+SELECT order_year, order_month, region, count(*) AS total_orders,
+  {total('net_revenue')} AS total_revenue, {total('gross_profit')} AS total_profit,
+  {mean('net_revenue')} AS avg_order_value, count(DISTINCT customer_id) AS total_customers
+FROM fact_orders
+WHERE status = 'completed' AND order_year IS NOT NULL AND order_month IS NOT NULL AND region IS NOT NULL
+GROUP BY order_year, order_month, region"""
+    segments = f""",
+seg AS (
+  SELECT customer_id, segment, region, count(*) AS total_orders,
+    {total('net_revenue')} AS total_spent, {mean('net_revenue')} AS avg_order_value,
+    min(order_date) AS first_order, max(order_date) AS last_order
+  FROM fact_orders
+  WHERE status = 'completed' AND customer_id IS NOT NULL AND segment IS NOT NULL AND region IS NOT NULL
+  GROUP BY customer_id, segment, region
+),
+mart_customer_segments AS (
+  SELECT *, CASE WHEN total_spent <= 0 THEN NULL WHEN total_spent <= 10000 THEN 'Low'
+    WHEN total_spent <= 50000 THEN 'Medium' WHEN total_spent <= 200000 THEN 'High' ELSE 'Platinum' END
+    AS clv_bucket
+  FROM seg
+)"""
+    products = f""",
+prod AS (
+  SELECT product_id, category, brand, count(*) AS total_orders,
+    CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_qty,
+    {total('net_revenue')} AS total_revenue, {total('gross_profit')} AS total_profit,
+    {mean('unit_price')} AS avg_price, {mean('discount')} AS avg_discount
+  FROM fact_orders
+  WHERE status = 'completed' AND product_id IS NOT NULL AND category IS NOT NULL AND brand IS NOT NULL
+  GROUP BY product_id, category, brand
+),
+mart_product_performance AS (
+  SELECT *,
+    CASE WHEN total_revenue != 0 THEN round_even(total_profit / total_revenue * 100 * 100, 0) / 100 END
+      AS profit_margin_pct,
+    CAST(rank() OVER (ORDER BY total_revenue DESC)
+         + (count(*) OVER (PARTITION BY total_revenue) - 1) // 2 AS BIGINT) AS revenue_rank
+  FROM prod
+)"""
+    monthly_cte = f""",
+mart_monthly_revenue AS ({monthly}
+)"""
+    return {
+        "monthly": FACT_CTES_SQL + "\n" + monthly,
+        "ctes": FACT_CTES_SQL + monthly_cte + segments + products,
+    }
+
+
+# What the marts return, as DuckDB SQL over the raw tables.
+MARTS_CTES_SQL = _marts_sql()["ctes"]
+MART_MONTHLY_REVENUE_SQL = _marts_sql()["monthly"]
+MART_CUSTOMER_SEGMENTS_SQL = MARTS_CTES_SQL + "\nSELECT * FROM mart_customer_segments"
+MART_PRODUCT_PERFORMANCE_SQL = (
+    MARTS_CTES_SQL
+    + """
+SELECT product_id, category, brand, total_orders, total_qty, total_revenue, total_profit, avg_price,
+  avg_discount, profit_margin_pct, revenue_rank FROM mart_product_performance"""
+)

@@ -140,3 +140,82 @@ def stg_products(products: DataFrame) -> DataFrame:
         "created_at",
         margin.alias("margin"),
     ).select(*STG_PRODUCTS_COLUMNS)
+
+
+# What staging returns, stated as DuckDB SQL over the raw tables.  The CTEs are
+# shared by the statements for the star schema and the marts.
+_SPACE_SQL = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
+_ZERO_FILL_SQL = "CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
+STAGING_CTES_SQL = rf"""
+WITH first_orders AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at) AS _rn FROM shop_orders)
+  WHERE _rn = 1
+),
+stg_orders_base AS (
+  SELECT order_id, customer_id, product_id,
+    CASE WHEN regexp_full_match(order_date, '\d{{4}}-\d{{2}}-\d{{2}}( \d{{2}}:\d{{2}}:\d{{2}})?')
+      THEN TRY_CAST(order_date AS TIMESTAMP) END AS order_date,
+    quantity, unit_price,
+    {_ZERO_FILL_SQL.format(c="discount")} AS discount,
+    {_ZERO_FILL_SQL.format(c="amount")} AS amount,
+    status, payment_method, created_at
+  FROM first_orders
+  WHERE {_ZERO_FILL_SQL.format(c="amount")} >= 0
+    AND status IN ('completed', 'pending', 'cancelled', 'refunded')
+),
+stg_orders AS (
+  SELECT *,
+    CAST(year(order_date) AS INTEGER) AS order_year,
+    CAST(month(order_date) AS INTEGER) AS order_month,
+    CAST(quarter(order_date) AS INTEGER) AS order_quarter,
+    dayname(order_date) AS order_dow,
+    coalesce(dayofweek(order_date) IN (0, 6), false) AS is_weekend,
+    amount AS revenue,
+    amount * 0.35 AS profit
+  FROM stg_orders_base
+),
+first_customers AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY created_at) AS _rn FROM shop_customers)
+  WHERE _rn = 1
+),
+stg_customers AS (
+  SELECT customer_id,
+    CASE WHEN customer_name IS NOT NULL THEN array_to_string(list_transform(
+      regexp_extract_all(regexp_replace(customer_name, '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g'),
+                         '(\p{{L}}+|\P{{L}}+)', 1),
+      lambda p: CASE WHEN regexp_matches(p, '^\p{{L}}') THEN upper(substring(p, 1, 1)) || regexp_replace(lower(substring(p, 2)), 'σ$', 'ς')
+                ELSE p END), '') END AS customer_name,
+    regexp_replace(lower(email), '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g') AS email,
+    city, region, segment,
+    CASE WHEN regexp_full_match(signup_date, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST(signup_date AS DATE) END
+      AS signup_date,
+    coalesce(is_active, true) AS is_active,
+    created_at
+  FROM first_customers
+),
+first_products AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY created_at) AS _rn FROM shop_products)
+  WHERE _rn = 1
+),
+clipped_products AS (
+  SELECT * REPLACE (CASE WHEN price IS NULL OR isnan(price) THEN NULL WHEN price < 0 THEN 0.0 ELSE price END
+                    AS price)
+  FROM first_products
+),
+filled_products AS (
+  SELECT * REPLACE (CASE WHEN cost IS NULL OR isnan(cost) THEN price * 0.5 ELSE cost END AS cost)
+  FROM clipped_products
+),
+stg_products AS (
+  SELECT product_id, product_name, category, price, cost, brand,
+    coalesce(is_available, true) AS is_available, created_at,
+    CASE WHEN price != 0 THEN round_even((price - cost) / price * 100 * 100, 0) / 100 END AS margin
+  FROM filled_products
+)"""
+
+STG_ORDERS_SQL = STAGING_CTES_SQL + "\nSELECT * FROM stg_orders"
+STG_CUSTOMERS_SQL = STAGING_CTES_SQL + "\nSELECT * FROM stg_customers"
+STG_PRODUCTS_SQL = STAGING_CTES_SQL + "\nSELECT * FROM stg_products"

@@ -110,3 +110,37 @@ def fact_orders(
         cogs.alias("cogs"),
     ).withColumn("gross_profit", F.col("net_revenue") - F.col("cogs"))
     return measured.select(*FACT_ORDERS_COLUMNS)
+
+
+def _fact_sql(discount_once: bool) -> str:
+    from orderstar.operators.staging import STAGING_CTES_SQL
+
+    gross = "o.unit_price * o.quantity" if discount_once else "o.amount"
+    net = "o.amount" if discount_once else "o.amount - o.unit_price * o.quantity * o.discount"
+    return STAGING_CTES_SQL + f""",
+fact_orders AS (
+  SELECT o.order_id, o.customer_id, o.product_id,
+    CAST(year(o.order_date) * 10000 + month(o.order_date) * 100 + day(o.order_date) AS INTEGER) AS date_id,
+    o.order_date, o.order_year, o.order_month, o.order_quarter, o.quantity, o.unit_price, o.discount,
+    o.unit_price * o.quantity * o.discount AS discount_amount,
+    {gross} AS gross_revenue,
+    {net} AS net_revenue,
+    p.cost * o.quantity AS cogs,
+    ({net}) - p.cost * o.quantity AS gross_profit,
+    o.status, o.payment_method, c.city, c.region, c.segment, p.category, p.brand, o.is_weekend
+  FROM stg_orders o
+  LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN stg_products p ON o.product_id = p.product_id
+)"""
+
+
+# What the fact returns, as DuckDB SQL over the raw tables; the CTE chain ends
+# with ``fact_orders`` so other statements can build on it.
+FACT_CTES_SQL = _fact_sql(discount_once=False)
+FACT_DISCOUNT_ONCE_CTES_SQL = _fact_sql(discount_once=True)
+FACT_ORDERS_SQL = FACT_CTES_SQL + "\nSELECT * FROM fact_orders"
+FACT_ORDERS_DISCOUNT_ONCE_SQL = FACT_DISCOUNT_ONCE_CTES_SQL + "\nSELECT * FROM fact_orders"
+DIM_PRODUCTS_SQL = (
+    FACT_CTES_SQL
+    + "\nSELECT product_id, product_name, category, brand, price, cost, margin, is_available FROM stg_products"
+)

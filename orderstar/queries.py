@@ -1,48 +1,355 @@
 """Runnable queries: each takes a SparkSession and the folder holding the raw
-tables (``<name>.parquet``) and returns a DataFrame."""
+tables (``<name>.parquet``) and returns a DataFrame.
+
+Queries that write (the refresh stages, publishing, round trips) write into a
+fresh warehouse folder under the session's shared root (see
+``orderstar.session.shared_root``) and return their report.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from orderstar.operators import analytics, approx, history, profiling, quality, staging
+from orderstar.plans import jobs
+from orderstar.plans.build import MART_TABLES, StarBuild
+from orderstar.schemas import (
+    CUSTOMERS,
+    MART_CUSTOMER_SEGMENTS_COLUMNS,
+    ORDERS,
+    PRODUCTS,
+    QUALITY_RULES,
+    RAW_KEYS,
+    RAW_TABLES,
+    SNAPSHOTS,
+)
+from orderstar.session import run_warehouse
+from orderstar.sources.layers import MART, PROCESSED, same_rows, storage_cast as cast_for_storage
+from orderstar.sources.raw import read_raw, read_table
+
+# Default parameters of the point-in-time queries.
+RESTATEMENT_CUTOFF = "2024-07-01 00:00:00"
+HISTORY_AS_OF = "2023-07-01"
+
 
-from orderstar.plans.build import StarBuild
+def _build(spark: SparkSession, folder: str) -> StarBuild:
+    return StarBuild.from_folder(spark, folder)
 
 
+# Staging, star schema and marts.
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).stg_orders
+    return _build(spark, folder).stg_orders
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).stg_customers
+    return _build(spark, folder).stg_customers
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).stg_products
+    return _build(spark, folder).stg_products
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).dim_customers
+    return _build(spark, folder).dim_customers
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).dim_products
+    return _build(spark, folder).dim_products
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).fact_orders
+    return _build(spark, folder).fact_orders
 
 
 def fact_orders_discount_once(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).fact_orders_discount_once
+    return _build(spark, folder).fact_orders_discount_once
 
 
 def mart_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).mart_monthly_revenue
+    return _build(spark, folder).mart_monthly_revenue
 
 
 def mart_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).mart_customer_segments
+    return _build(spark, folder).mart_customer_segments
 
 
 def mart_product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return StarBuild.from_folder(spark, folder).mart_product_performance
+    return _build(spark, folder).mart_product_performance
+
+
+def quarantine_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.quarantine_orders(read_table(spark, folder, ORDERS))
+
+
+# Dashboard.
+def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    from orderstar.functions.money import money_mean, money_sum
+
+    fact = _build(spark, folder).fact_orders
+    done = F.col("status") == "completed"
+    return fact.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(done).alias("completed_orders"),
+        money_sum(F.when(done, F.col("net_revenue"))).alias("completed_revenue"),
+        money_mean(F.when(done, F.col("net_revenue"))).alias("avg_order_value"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count_distinct("product_id").alias("unique_products"),
+    )
+
+
+def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.headline_kpis(_build(spark, folder).fact_orders)
+
+
+def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cancellation_rate(_build(spark, folder).fact_orders)
+
+
+def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_trend(_build(spark, folder).fact_orders)
+
+
+def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_by_region(_build(spark, folder).fact_orders)
+
+
+def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.status_distribution(_build(spark, folder).fact_orders)
+
+
+def payment_split(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payment_split(_build(spark, folder).fact_orders)
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.segment_summary(_build(spark, folder).mart_customer_segments)
+
+
+def slicer_options(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.slicer_options(_build(spark, folder).fact_orders)
+
+
+def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_categories(_build(spark, folder).fact_orders)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products(_build(spark, folder).mart_product_performance)
+
+
+def top_products_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_labels(top_products(spark, folder))
+
+
+def kpi_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.kpi_labels(_build(spark, folder).fact_orders)
+
+
+def kpi_all_slices(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.kpi_all_slices(_build(spark, folder).fact_orders)
+
+
+def monthly_trend_all_slices(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_trend_all_slices(_build(spark, folder).fact_orders)
+
+
+def top_categories_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_categories_per_region(_build(spark, folder).fact_orders)
+
+
+def status_mix_by_region_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.status_mix_by_region_category(_build(spark, folder).fact_orders)
+
+
+def clv_bucket_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.clv_bucket_distribution(_build(spark, folder).mart_customer_segments)
+
+
+def weekend_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekend_revenue_split(_build(spark, folder).fact_orders)
+
+
+def dashboard_panels_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return analytics.dashboard_panels(b.fact_orders, b.mart_customer_segments, b.mart_product_performance)
+
+
+# Quality.
+def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.required_column_verdicts(quality.validate_raw(spark, read_raw(spark, folder)))
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    tables = {n: b.table(n) for n in ("fact_orders", "dim_customers", "dim_products", "dim_date", "mart_monthly_revenue")}
+    rules = quality.load_rules(read_table(spark, folder, QUALITY_RULES))
+    return quality.evaluate_rules(spark, rules, tables)
+
+
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_summary(quality_suite(spark, folder))
+
+
+def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.dedup_audit(spark, folder)
+
+
+def unmatched_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return quality.unmatched_order_keys(b.fact_orders, b.stg_customers, b.stg_products)
+
+
+def orders_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.orders_outside_calendar(_build(spark, folder).fact_orders)
+
+
+def customer_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.customer_attribute_profile(_build(spark, folder).stg_customers)
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.late_arrival_profile(_build(spark, folder).stg_orders)
+
+
+def monthly_revenue_restatement(spark: SparkSession, folder: str, cutoff: str = RESTATEMENT_CUTOFF) -> DataFrame:
+    """Monthly revenue as reported from rows loaded by ``cutoff`` (UTC) against the full data."""
+    raw = read_raw(spark, folder)
+    full = StarBuild(spark, raw[ORDERS], raw[CUSTOMERS], raw[PRODUCTS])
+    loaded = raw[ORDERS].filter(F.col("created_at") <= utc_instant(cutoff))
+    early = StarBuild(spark, loaded, raw[CUSTOMERS], raw[PRODUCTS])
+    return profiling.revenue_restatement(early.mart_monthly_revenue, full.mart_monthly_revenue)
+
+
+def utc_instant(text: str):
+    """``yyyy-MM-dd HH:mm:ss`` UTC wall-clock text as an instant, whatever the session time zone."""
+    return F.lit(text.strip().replace(" ", "T") + "Z").cast("timestamp")
+
+
+# Approximate panels.
+def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(_build(spark, folder).fact_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_build(spark, folder).fact_orders)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    # Staged orders hold exactly the fact's rows, without the dimension joins.
+    return approx.approx_top_products(_build(spark, folder).stg_orders)
+
+
+# Customer history.
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.snapshot_history(read_table(spark, folder, SNAPSHOTS))
+
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, "customer_history")
+    wh.save(_history(spark, folder), "customer_history", MART)
+    return wh.load("customer_history", MART)
+
+
+def dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    wh = run_warehouse(spark, "dim_customers_history")
+    wh.save(history.dim_customers_history(_history(spark, folder), b.stg_customers), "dim_customers_history", MART)
+    return wh.load("dim_customers_history", MART)
+
+
+def customer_history_as_of(spark: SparkSession, folder: str, as_of: str = HISTORY_AS_OF) -> DataFrame:
+    return history.history_as_of(_history(spark, folder), as_of)
+
+
+def customer_as_of_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    return history.enrich_as_of(_build(spark, folder).fact_orders, _history(spark, folder))
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return history.segment_migration(_history(spark, folder))
+
+
+# Storage and refresh jobs.
+def ingest_validate_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.extract(spark, folder, run_warehouse(spark, "ingest")).report
+
+
+def transform_star_marts(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, "transform")
+    jobs.extract(spark, folder, wh, strict=False)
+    return jobs.transform(spark, wh)
+
+
+def _copy_raw(spark: SparkSession, folder: str, wh) -> None:
+    """Processed copies written regardless of validation, so the transform can run."""
+    for name in RAW_TABLES:
+        wh.save(read_table(spark, folder, name), name, PROCESSED)
+
+
+def _transformed(spark: SparkSession, folder: str, job: str):
+    wh = run_warehouse(spark, job)
+    _copy_raw(spark, folder, wh)
+    jobs.transform(spark, wh)
+    return wh
+
+
+def table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.table_stats(spark, _transformed(spark, folder, "table_stats"))
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.quality_gate(spark, _transformed(spark, folder, "quality_gate"))
+
+
+def quality_publish(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _transformed(spark, folder, "quality_publish")
+    suite, _summary = jobs.load(spark, wh, read_table(spark, folder, QUALITY_RULES))
+    return suite
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.full_refresh(spark, folder, run_warehouse(spark, "full_refresh"))
+
+
+def refresh_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    # The feed carries a few NULL keys, which strict validation rejects; the
+    # restartable run validates in report-only mode so it reaches publishing.
+    wh = run_warehouse(spark, "refresh_rerun")
+    jobs.full_refresh(spark, folder, wh, stop_after="transform", strict_extract=False)
+    jobs.full_refresh(spark, folder, wh, strict_extract=False)
+    return jobs.published_row_counts(spark, wh)
+
+
+def publish_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, "publish_partitioned_fact")
+    return jobs.publish_partitioned_fact(wh, _build(spark, folder).fact_orders)
+
+
+def storage_cast(spark: SparkSession, folder: str) -> DataFrame:
+    return cast_for_storage(_build(spark, folder).fact_orders)
+
+
+def missing_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    from orderstar.plans.dashboard import load_dashboard_tables
+
+    wh = _transformed(spark, folder, "missing_table_scan")
+    _tables, report = load_dashboard_tables(wh)
+    return report
+
+
+def layer_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, "layer_roundtrip")
+    schema = T.StructType(
+        [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
+         T.StructField("same_rows", T.BooleanType())]
+    )
+    rows = []
+    for name in RAW_TABLES:
+        raw = read_table(spark, folder, name)
+        wh.save(raw, name, PROCESSED)
+        wh.save(raw, name, PROCESSED)
+        back = wh.load(name, PROCESSED)
+        rows.append(Row(table_name=name, row_count=back.count(), same_rows=same_rows(raw, back)))
+    return spark.createDataFrame(rows, schema)
