@@ -7,15 +7,21 @@ the number of distinct customers or products.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.operators.marts import completed, non_null
 
+# The pandas functions below run in executor Python workers; shipping them by
+# value means executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HLL sketch size (2^12 buckets): about 1.6% relative standard error; small sets
 # stay in the sketch's exact list and set modes.
 HLL_LG_K = 12

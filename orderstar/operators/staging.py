@@ -50,8 +50,10 @@ def first_order_copies(orders: DataFrame) -> DataFrame:
     return keep_first(orders, "order_id")
 
 
-def clean_orders(first: DataFrame, profit_rate: float = STAGING_PROFIT_RATE) -> DataFrame:
-    """Staging rules for already deduplicated raw orders."""
+def clean_orders(
+    first: DataFrame, profit_rate: float = STAGING_PROFIT_RATE, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Staging rules for already deduplicated raw orders; ``extra`` columns pass through."""
     kept = first.filter(order_rejection(F.col("amount"), F.col("status")).isNull())
     d = parse_order_timestamp(F.col("order_date"))
     amount = zero_fill(F.col("amount"))
@@ -67,6 +69,7 @@ def clean_orders(first: DataFrame, profit_rate: float = STAGING_PROFIT_RATE) ->
         "status",
         "payment_method",
         "created_at",
+        *extra,
     )
     od = F.col("order_date")
     return out.select(
@@ -78,7 +81,7 @@ def clean_orders(first: DataFrame, profit_rate: float = STAGING_PROFIT_RATE) ->
         is_weekend(od).alias("is_weekend"),
         F.col("amount").alias("revenue"),
         (F.col("amount") * F.lit(profit_rate)).alias("profit"),
-    ).select(*STG_ORDERS_COLUMNS)
+    ).select(*STG_ORDERS_COLUMNS, *extra)
 
 
 def stg_orders(orders: DataFrame, profit_rate: float = STAGING_PROFIT_RATE) -> DataFrame:

@@ -80,6 +80,7 @@ def fact_orders(
     stg_customers: DataFrame,
     stg_products: DataFrame,
     discount_once: bool = False,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order fact: every staged order enriched with customer and product attributes,
     a date key and five money measures.
@@ -87,7 +88,8 @@ def fact_orders(
     By default the discount is taken again from the already discounted amount
     (``net_revenue = amount - unit_price * quantity * discount``), matching the
     published figures.  With ``discount_once`` gross revenue is
-    ``unit_price * quantity`` and net revenue is the charged amount.
+    ``unit_price * quantity`` and net revenue is the charged amount.  ``extra``
+    columns of the staged orders pass through after the fact's own.
     """
     customers = stg_customers.select("customer_id", "city", "region", "segment")
     products = stg_products.select("product_id", "category", "brand", "cost")
@@ -109,7 +111,7 @@ def fact_orders(
         net.alias("net_revenue"),
         cogs.alias("cogs"),
     ).withColumn("gross_profit", F.col("net_revenue") - F.col("cogs"))
-    return measured.select(*FACT_ORDERS_COLUMNS)
+    return measured.select(*FACT_ORDERS_COLUMNS, *extra)
 
 
 def _fact_sql(discount_once: bool) -> str:

@@ -353,3 +353,33 @@ def layer_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         back = wh.load(name, PROCESSED)
         rows.append(Row(table_name=name, row_count=back.count(), same_rows=same_rows(raw, back)))
     return spark.createDataFrame(rows, schema)
+
+
+# Streaming.
+def _order_stream(spark: SparkSession, folder: str, job: str):
+    from orderstar.sources.raw import table_path
+    from orderstar.streaming.orders import OrderStream
+
+    b = _build(spark, folder)
+    wh = run_warehouse(spark, job)
+    stream = OrderStream(spark, f"{wh.root}/order_stream", b.stg_customers, b.stg_products)
+    stream.run(table_path(folder, ORDERS))
+    return wh, stream
+
+
+def stream_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    wh, stream = _order_stream(spark, folder, "stream_order_ingest")
+    wh.save(stream.staged_orders(), "stg_orders", MART)
+    return wh.load("stg_orders", MART)
+
+
+def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _order_stream(spark, folder, "stream_status_counts")[1].status_counts()
+
+
+def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _order_stream(spark, folder, "stream_rejection_counts")[1].rejection_counts()
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _order_stream(spark, folder, "stream_monthly_revenue")[1].monthly_revenue()
