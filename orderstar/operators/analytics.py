@@ -326,3 +326,155 @@ def dashboard_panels(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _analytics_sql() -> dict[str, str]:
+    from orderstar.functions.money import sql_money_mean as mean
+    from orderstar.functions.money import sql_money_sum as total
+    from orderstar.functions.money import sql_units
+    from orderstar.operators.marts import MARTS_CTES_SQL as W
+
+    done = "status = 'completed'"
+    u = sql_units("net_revenue")
+    cents = "(CAST({x} AS DOUBLE) / 100.0)"
+    from orderstar.functions.money import sql_half_even_div
+
+    def rounded(units_expr: str) -> str:
+        return cents.format(x=sql_half_even_div(units_expr, "100"))
+
+    return {
+        "run_metrics": W + f"""
+SELECT count(*) AS total_orders, count(*) FILTER (WHERE {done}) AS completed_orders,
+  {total(f"CASE WHEN {done} THEN net_revenue END")} AS completed_revenue,
+  {mean(f"CASE WHEN {done} THEN net_revenue END")} AS avg_order_value,
+  count(DISTINCT customer_id) AS unique_customers, count(DISTINCT product_id) AS unique_products
+FROM fact_orders""",
+        "headline_kpis": W + f"""
+SELECT count(*) AS total_orders, {total('net_revenue')} AS total_revenue, {mean('net_revenue')} AS avg_order_value,
+  count(DISTINCT customer_id) AS unique_customers
+FROM fact_orders WHERE {done}""",
+        "cancellation_rate": W + """
+SELECT count(*) FILTER (WHERE status = 'cancelled') AS cancelled_orders, count(*) AS total_orders,
+  CAST(count(*) FILTER (WHERE status = 'cancelled') AS DOUBLE) / nullif(count(*), 0) * 100 AS cancellation_rate
+FROM fact_orders""",
+        "monthly_trend": W + f"""
+SELECT order_year, order_month, CAST(order_year AS VARCHAR) || '-' || lpad(CAST(order_month AS VARCHAR), 2, '0')
+  AS period, {total('net_revenue')} AS revenue, count(*) AS orders
+FROM fact_orders WHERE {done} AND order_year IS NOT NULL AND order_month IS NOT NULL
+GROUP BY order_year, order_month""",
+        "revenue_by_region": W + f""",
+r AS (SELECT region, coalesce(sum({u}), 0) AS u FROM fact_orders WHERE {done} AND region IS NOT NULL GROUP BY region)
+SELECT region, {rounded('u')} AS revenue,
+  CASE WHEN sum(u) OVER () != 0 THEN CAST(u AS DOUBLE) / CAST(sum(u) OVER () AS DOUBLE) END AS share FROM r""",
+        "status_distribution": W + """
+SELECT status, count(order_id) AS order_count FROM fact_orders GROUP BY status""",
+        "payment_split": W + f"""
+SELECT payment_method, {total('net_revenue')} AS revenue FROM fact_orders
+WHERE {done} AND payment_method IS NOT NULL GROUP BY payment_method""",
+        "segment_summary": W + """
+SELECT segment, count(*) AS customers, CAST(sum(CAST(total_spent AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+  CAST(sum(CAST(total_spent AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_spent
+FROM mart_customer_segments GROUP BY segment""",
+        "clv_bucket_distribution": W + """
+SELECT region, clv_bucket, count(*) AS customers, CAST(sum(CAST(total_spent AS DECIMAL(18,2))) AS DOUBLE) AS total_spent
+FROM mart_customer_segments GROUP BY region, clv_bucket""",
+        "slicer_options": W + """,
+o AS (
+  SELECT DISTINCT 'year' AS kind, CAST(order_year AS VARCHAR) AS value, -order_year AS num FROM fact_orders
+    WHERE order_year IS NOT NULL
+  UNION SELECT DISTINCT 'region', region, NULL FROM fact_orders WHERE region IS NOT NULL
+  UNION SELECT DISTINCT 'category', category, NULL FROM fact_orders WHERE category IS NOT NULL)
+SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY num NULLS LAST, value COLLATE "C")
+  AS INTEGER) AS position FROM o""",
+        "top_categories": W + f""",
+c AS (SELECT category, coalesce(sum({u}), 0) AS u FROM fact_orders WHERE {done} AND category IS NOT NULL
+      GROUP BY category)
+SELECT category, {rounded('u')} AS revenue,
+  CAST(row_number() OVER (ORDER BY u DESC, category COLLATE "C") AS INTEGER) AS position
+FROM c ORDER BY u DESC, category COLLATE "C" LIMIT 8""",
+        "top_products": W + """
+SELECT product_id, category, brand, total_orders, total_revenue, profit_margin_pct,
+  CAST(row_number() OVER (ORDER BY total_revenue DESC, product_id COLLATE "C", category COLLATE "C",
+    brand COLLATE "C") AS INTEGER) AS position
+FROM mart_product_performance
+ORDER BY total_revenue DESC, product_id COLLATE "C", category COLLATE "C", brand COLLATE "C" LIMIT 10""",
+        "kpi_all_slices": W + f""",
+g AS (
+  SELECT order_year AS year, region, category, count(*) AS total_orders, {total('net_revenue')} AS total_revenue,
+    {mean('net_revenue')} AS avg_order_value, count(DISTINCT customer_id) AS unique_customers,
+    GROUPING(order_year) AS gy, GROUPING(region) AS gr, GROUPING(category) AS gc
+  FROM fact_orders WHERE {done} GROUP BY CUBE (order_year, region, category))
+SELECT year, region, category, total_orders, total_revenue, avg_order_value, unique_customers FROM g
+WHERE (gy = 1 OR year IS NOT NULL) AND (gr = 1 OR region IS NOT NULL) AND (gc = 1 OR category IS NOT NULL)""",
+        "monthly_trend_all_slices": W + f""",
+g AS (
+  SELECT region, category, order_year, order_month, {total('net_revenue')} AS revenue, count(*) AS orders,
+    GROUPING(region) AS gr, GROUPING(category) AS gc
+  FROM fact_orders WHERE {done} AND order_year IS NOT NULL AND order_month IS NOT NULL
+  GROUP BY GROUPING SETS ((order_year, order_month, region, category), (order_year, order_month, region),
+                          (order_year, order_month, category), (order_year, order_month)))
+SELECT region, category, order_year, order_month,
+  CAST(order_year AS VARCHAR) || '-' || lpad(CAST(order_month AS VARCHAR), 2, '0') AS period, revenue, orders
+FROM g WHERE (gr = 1 OR region IS NOT NULL) AND (gc = 1 OR category IS NOT NULL)""",
+        "top_categories_per_region": W + f""",
+g AS (
+  SELECT region, category, coalesce(sum({u}), 0) AS u, GROUPING(region) AS ga FROM fact_orders
+  WHERE {done} AND category IS NOT NULL GROUP BY GROUPING SETS ((region, category), (category))),
+r AS (SELECT *, row_number() OVER (PARTITION BY region, ga ORDER BY u DESC, category COLLATE "C") AS position
+      FROM g WHERE ga = 1 OR region IS NOT NULL)
+SELECT region, category, {rounded('u')} AS revenue, CAST(position AS INTEGER) AS position FROM r
+WHERE position <= 8""",
+        "status_mix_by_region_category": W + """
+SELECT region, category, status, count(*) AS order_count,
+  count(*) / sum(count(*)) OVER (PARTITION BY region, category) AS share
+FROM fact_orders WHERE region IS NOT NULL AND category IS NOT NULL GROUP BY region, category, status""",
+        "weekend_revenue_split": W + f"""
+SELECT is_weekend, count(*) AS orders, {total('net_revenue')} AS revenue, {mean('net_revenue')} AS avg_order_value
+FROM fact_orders WHERE {done} GROUP BY is_weekend""",
+        "unmatched_order_keys": W + """,
+uc AS (SELECT f.customer_id AS id, f.status, c.customer_id IS NULL AND f.customer_id IS NOT NULL AS unknown
+       FROM fact_orders f LEFT JOIN (SELECT DISTINCT customer_id FROM stg_customers) c
+       ON f.customer_id = c.customer_id),
+up AS (SELECT f.product_id AS id, f.status, p.product_id IS NULL AND f.product_id IS NOT NULL AS unknown
+       FROM fact_orders f LEFT JOIN (SELECT DISTINCT product_id FROM stg_products) p
+       ON f.product_id = p.product_id)
+SELECT 'customer' AS dimension, count(*) FILTER (WHERE id IS NULL) AS null_key_orders,
+  count(*) FILTER (WHERE unknown) AS unknown_key_orders, count(DISTINCT CASE WHEN unknown THEN id END) AS unknown_keys,
+  count(*) FILTER (WHERE unknown AND status = 'completed') AS completed_unknown_orders FROM uc
+UNION ALL
+SELECT 'product', count(*) FILTER (WHERE id IS NULL), count(*) FILTER (WHERE unknown),
+  count(DISTINCT CASE WHEN unknown THEN id END), count(*) FILTER (WHERE unknown AND status = 'completed') FROM up""",
+        "orders_outside_calendar": W + """,
+r AS (SELECT CASE WHEN date_id IS NULL THEN 'null_date' WHEN date_id < 20220101 THEN 'before_calendar'
+                  WHEN date_id > 20241231 THEN 'after_calendar' END AS reason, status FROM fact_orders),
+k AS (SELECT * FROM (VALUES ('null_date'), ('before_calendar'), ('after_calendar')) t(reason))
+SELECT k.reason, count(r.reason) AS order_count, count(r.reason) FILTER (WHERE r.status = 'completed')
+  AS completed_count
+FROM k LEFT JOIN r ON k.reason = r.reason GROUP BY k.reason""",
+        "late_arrival_profile": W + """,
+l AS (SELECT order_year, order_month,
+        CAST(CAST(created_at AT TIME ZONE 'UTC' AS DATE) - CAST(order_date AS DATE) AS INTEGER) AS lag
+      FROM stg_orders WHERE order_date IS NOT NULL)
+SELECT order_year, order_month, count(*) AS orders, count(*) FILTER (WHERE lag > 30) AS late_orders,
+  CAST(max(lag) AS INTEGER) AS max_lag_days, count(*) FILTER (WHERE lag > 30) / count(*) AS late_share
+FROM l GROUP BY order_year, order_month""",
+        "dedup_audit": """
+SELECT 'shop_orders' AS table_name, count(*) AS row_count,
+  count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS distinct_keys,
+  count(*) - count(DISTINCT order_id) - max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS duplicates_removed
+FROM shop_orders
+UNION ALL
+SELECT 'shop_customers', count(*),
+  count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END),
+  count(*) - count(DISTINCT customer_id) - max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END)
+FROM shop_customers
+UNION ALL
+SELECT 'shop_products', count(*),
+  count(DISTINCT product_id) + max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END),
+  count(*) - count(DISTINCT product_id) - max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END)
+FROM shop_products""",
+    }
+
+
+# What the dashboard queries return without slicers, as DuckDB SQL over the raw tables.
+ANALYTICS_SQL = _analytics_sql()

@@ -148,3 +148,48 @@ def segment_migration(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("customer_id").alias("customers"),
     )
+
+
+# What the history queries return, as DuckDB SQL over the snapshot table.
+HISTORY_CTES_SQL = """
+WITH snap AS (
+  SELECT DISTINCT customer_id, snapshot_date, customer_name, city, region, segment FROM customer_snapshots),
+ordered AS (
+  SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(city) OVER w AS prev_city, lag(segment) OVER w AS prev_segment
+  FROM snap WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)),
+opening AS (
+  SELECT * FROM ordered
+  WHERE prev_date IS NULL OR prev_city IS DISTINCT FROM city OR prev_segment IS DISTINCT FROM segment),
+customer_history AS (
+  SELECT customer_id, customer_name, city, region, segment, snapshot_date AS valid_from,
+    coalesce(lead(snapshot_date) OVER w, DATE '9999-12-31') AS valid_to, lead(snapshot_date) OVER w IS NULL AS is_current
+  FROM opening WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date))"""
+CUSTOMER_HISTORY_SCD2_SQL = HISTORY_CTES_SQL + "\nSELECT * FROM customer_history"
+SEGMENT_MIGRATION_SQL = HISTORY_CTES_SQL + """,
+steps AS (
+  SELECT customer_id, lag(segment) OVER w AS from_segment, segment AS to_segment,
+    lag(valid_from) OVER w IS NOT NULL AS has_prev
+  FROM customer_history WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
+SELECT from_segment, to_segment, count(*) AS transitions, count(DISTINCT customer_id) AS customers FROM steps
+WHERE has_prev AND from_segment IS DISTINCT FROM to_segment GROUP BY from_segment, to_segment"""
+
+
+def history_as_of_sql(as_of: str) -> str:
+    return HISTORY_CTES_SQL + f"""
+SELECT customer_id, customer_name, city, region, segment, valid_from, valid_to FROM customer_history
+WHERE valid_from <= DATE '{as_of}' AND DATE '{as_of}' < valid_to"""
+
+
+def _enrichment_sql() -> str:
+    from orderstar.operators.star import FACT_CTES_SQL
+
+    body = HISTORY_CTES_SQL.replace("WITH snap AS", ",\nsnap AS", 1)
+    return FACT_CTES_SQL + body + """
+SELECT f.order_id, f.customer_id, f.order_date, f.status, f.net_revenue, h.city AS city_at_order,
+  h.region AS region_at_order, h.segment AS segment_at_order
+FROM fact_orders f LEFT JOIN customer_history h
+  ON f.customer_id = h.customer_id AND h.valid_from <= CAST(f.order_date AS DATE)
+  AND CAST(f.order_date AS DATE) < h.valid_to"""
+
+
+CUSTOMER_AS_OF_ENRICHMENT_SQL = _enrichment_sql()

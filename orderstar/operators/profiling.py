@@ -83,3 +83,20 @@ def revenue_restatement(as_of: DataFrame, final: DataFrame) -> DataFrame:
     # Both sides are 2-decimal totals; take the difference in cents so it is exact.
     change = (F.rint(F.col("revenue_final") * 100) - F.rint(F.col("revenue_as_of") * 100)) / 100
     return out.withColumn("revenue_change", change)
+
+
+def _attribute_profile_sql() -> str:
+    from orderstar.operators.staging import _SPACE_SQL, STAGING_CTES_SQL
+
+    strip = "regexp_replace({c}, '^{s}+|{s}+$', '', 'g')"
+    parts = [
+        f"SELECT '{c}' AS column_name, {c} AS value, lower({strip.format(c=c, s=_SPACE_SQL)}) AS canonical FROM stg_customers"
+        for c in ("region", "segment", "city")
+    ]
+    return STAGING_CTES_SQL + ",\nlong AS (" + "\nUNION ALL ".join(parts) + """)
+SELECT column_name, value, any_value(canonical) AS canonical, count(*) AS customers FROM long
+GROUP BY column_name, value"""
+
+
+# What the attribute profile returns, as DuckDB SQL over the raw customers.
+CUSTOMER_ATTRIBUTE_PROFILE_SQL = _attribute_profile_sql()

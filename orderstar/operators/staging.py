@@ -222,3 +222,14 @@ stg_products AS (
 STG_ORDERS_SQL = STAGING_CTES_SQL + "\nSELECT * FROM stg_orders"
 STG_CUSTOMERS_SQL = STAGING_CTES_SQL + "\nSELECT * FROM stg_customers"
 STG_PRODUCTS_SQL = STAGING_CTES_SQL + "\nSELECT * FROM stg_products"
+
+QUARANTINE_REJECTED_ORDERS_SQL = rf"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at) AS _rn FROM shop_orders)
+SELECT * EXCLUDE (_rn), CASE WHEN _rn > 1 THEN 'duplicate'
+    WHEN {_ZERO_FILL_SQL.format(c="amount")} < 0 THEN 'negative_amount'
+    WHEN status IS NULL OR status NOT IN ('completed', 'pending', 'cancelled', 'refunded') THEN 'invalid_status'
+  END AS reason
+FROM numbered
+WHERE _rn > 1 OR {_ZERO_FILL_SQL.format(c="amount")} < 0
+  OR status IS NULL OR status NOT IN ('completed', 'pending', 'cancelled', 'refunded')"""
