@@ -223,7 +223,8 @@ class OrderStream:
 
         ``source`` is a folder of Parquet files, a glob, or one Parquet file.
         """
-        reader = self.spark.readStream.schema(RAW)
+        # Files in nested folders count too (a table written by Spark is a folder).
+        reader = self.spark.readStream.schema(RAW).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         changes = first_copy_changes(reader.parquet(stream_source(self.spark, source)))
