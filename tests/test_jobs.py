@@ -8,7 +8,7 @@ from orderstar.plans import jobs
 from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
 from orderstar.plans.dashboard import load_dashboard_tables
 from orderstar.schemas import RAW_TABLES, REQUIRED_COLUMNS
-from orderstar.sources.layers import MART, PROCESSED, PUBLISHED, Warehouse, same_rows
+from orderstar.sources.layers import PROCESSED, PUBLISHED, Warehouse, same_rows
 from orderstar.sources.raw import read_table, table_path
 from tests.helpers import data_dir
 

@@ -1,11 +1,7 @@
-import os
-
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from orderstar import queries as q
 from orderstar.operators import quality
-from orderstar.sources.raw import read_table
 from tests.helpers import data_dir
 
 
