@@ -26,9 +26,13 @@ class StarBuild:
         customers: DataFrame,
         products: DataFrame,
         calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
+        first_orders: DataFrame | None = None,
     ):
+        """``first_orders``, when given, are the already deduplicated raw orders
+        (see ``staging.first_order_copies``) and replace deduplicating ``orders``."""
         self.spark = spark
         self.orders = orders
+        self._first_orders = first_orders
         self.customers = customers
         self.products = products
         self.calendar = calendar
@@ -38,9 +42,15 @@ class StarBuild:
         raw = read_raw(spark, folder)
         return cls(spark, raw[ORDERS], raw[CUSTOMERS], raw[PRODUCTS])
 
+    @cached_property
+    def first_orders(self) -> DataFrame:
+        if self._first_orders is not None:
+            return self._first_orders
+        return staging.first_order_copies(self.orders)
+
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.orders)
+        return staging.clean_orders(self.first_orders)
 
     @cached_property
     def stg_customers(self) -> DataFrame:

@@ -28,7 +28,7 @@ from orderstar.schemas import (
     REQUIRED_COLUMNS,
 )
 from orderstar.sources.layers import MART, PROCESSED, PUBLISHED, STAGING, Warehouse
-from orderstar.sources.raw import read_table
+from orderstar.sources.raw import read_stored, read_table
 
 ROW_COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 STAGES = ("extract", "transform", "quality_gate", "load")
@@ -48,7 +48,7 @@ def extract(spark: SparkSession, raw_folder: str, wh: Warehouse, strict: bool =
     stage passes whenever every table is non-empty, for feeds known to carry a
     few NULL keys that staging and the marts already handle.
     """
-    tables = {name: read_table(spark, raw_folder, name) for name in RAW_TABLES}
+    tables = {name: read_stored(spark, raw_folder, name) for name in RAW_TABLES}
     rows: list[Row] = []
     for name in RAW_TABLES:
         rows.extend(quality.required_column_report(tables[name], name, REQUIRED_COLUMNS[name]))

@@ -25,7 +25,7 @@ from orderstar.schemas import (
 )
 from orderstar.session import run_warehouse
 from orderstar.sources.layers import MART, PROCESSED, same_rows, storage_cast as cast_for_storage
-from orderstar.sources.raw import read_raw, read_table
+from orderstar.sources.raw import read_raw, read_stored, read_table
 
 # Default parameters of the point-in-time queries.
 RESTATEMENT_CUTOFF = "2024-07-01 00:00:00"
@@ -176,7 +176,8 @@ def dashboard_panels_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # Quality.
 def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.required_column_verdicts(quality.validate_raw(spark, read_raw(spark, folder)))
+    tables = {name: read_stored(spark, folder, name) for name in RAW_TABLES}
+    return quality.required_column_verdicts(quality.validate_raw(spark, tables))
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,8 +216,11 @@ def monthly_revenue_restatement(spark: SparkSession, folder: str, cutoff: str =
     """Monthly revenue as reported from rows loaded by ``cutoff`` (UTC) against the full data."""
     raw = read_raw(spark, folder)
     full = StarBuild(spark, raw[ORDERS], raw[CUSTOMERS], raw[PRODUCTS])
-    loaded = raw[ORDERS].filter(F.col("created_at") <= utc_instant(cutoff))
-    early = StarBuild(spark, loaded, raw[CUSTOMERS], raw[PRODUCTS])
+    # An order's earliest copy was loaded by the cutoff exactly when any copy was,
+    # so the cutoff view is the full first copies filtered by load time, and both
+    # sides share one deduplication.
+    loaded = full.first_orders.filter(F.col("created_at") <= utc_instant(cutoff))
+    early = StarBuild(spark, raw[ORDERS], raw[CUSTOMERS], raw[PRODUCTS], first_orders=loaded)
     return profiling.revenue_restatement(early.mart_monthly_revenue, full.mart_monthly_revenue)
 
 
@@ -283,7 +287,7 @@ def transform_star_marts(spark: SparkSession, folder: str) -> DataFrame:
 def _copy_raw(spark: SparkSession, folder: str, wh) -> None:
     """Processed copies written regardless of validation, so the transform can run."""
     for name in RAW_TABLES:
-        wh.save(read_table(spark, folder, name), name, PROCESSED)
+        wh.save(read_stored(spark, folder, name), name, PROCESSED)
 
 
 def _transformed(spark: SparkSession, folder: str, job: str):
@@ -345,7 +349,7 @@ def layer_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
     rows = []
     for name in RAW_TABLES:
-        raw = read_table(spark, folder, name)
+        raw = read_stored(spark, folder, name)
         wh.save(raw, name, PROCESSED)
         wh.save(raw, name, PROCESSED)
         back = wh.load(name, PROCESSED)
@@ -381,3 +385,18 @@ def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _order_stream(spark, folder, "stream_monthly_revenue")[1].monthly_revenue()
+
+
+def upsert_order_batches(spark: SparkSession, folder: str) -> DataFrame:
+    from orderstar.plans.upsert import StagedOrders, load_date
+
+    raw = read_table(spark, folder, ORDERS)
+    target = StagedOrders(run_warehouse(spark, "upsert_order_batches"))
+    # Backfill: merging every daily load in one job gives the state of merging
+    # them one day at a time, since the merge is a keep-first union.
+    target.merge(raw)
+    # Re-merging an already merged load (the latest day) changes nothing.
+    loads = load_date(raw)
+    latest = loads.agg(F.max("load_date")).first()[0]
+    target.merge(loads.filter(F.col("load_date") == F.lit(latest)).drop("load_date"))
+    return target.staged()

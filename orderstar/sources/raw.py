@@ -22,13 +22,23 @@ def declared_schema(file_schema: T.StructType, declared: T.StructType) -> T.Stru
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema.
+    """Read a raw table with its declared schema, without inferring the stored one.
 
-    Known columns take their declared types; columns the table does not declare
-    pass through as stored, so a copy of the table keeps every column.
+    A declared column the table lacks reads as NULL; validation (``read_stored``)
+    is where missing columns are reported.
     """
     path = table_path(folder, name)
     declared = RAW_SCHEMAS.get(name)
+    if declared is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(declared).parquet(path)
+
+
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a raw table as stored: the file's columns in file order, typed as declared
+    where a type is declared, so a copy keeps every column and a missing one shows."""
+    path = table_path(folder, name)
+    declared = RAW_SCHEMAS.get(name)
     if declared is None:
         return spark.read.parquet(path)
     file_schema = spark.read.parquet(path).schema
