@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderstar.concurrent import run_together
 from orderstar.schemas import REQUIRED_COLUMNS
 
 PASS, FAIL, WARN, SKIPPED = "pass", "fail", "warn", "skipped"
@@ -77,10 +78,8 @@ def validate_raw(
     spark: SparkSession, tables: Mapping[str, DataFrame], required: Mapping[str, tuple[str, ...]] = REQUIRED_COLUMNS
 ) -> DataFrame:
     """Ingest report: one row per table and required column (see ``required_column_report``)."""
-    rows: list[Row] = []
-    for name, cols in required.items():
-        rows.extend(required_column_report(tables[name], name, cols))
-    return spark.createDataFrame(rows, VALIDATION_SCHEMA)
+    parts = run_together([lambda n=n, c=c: required_column_report(tables[n], n, c) for n, c in required.items()])
+    return spark.createDataFrame([r for p in parts for r in p], VALIDATION_SCHEMA)
 
 
 def required_column_verdicts(report: DataFrame) -> DataFrame:
@@ -135,30 +134,30 @@ def evaluate_rules(spark: SparkSession, rules: list[Row], tables: Mapping[str, D
     A rule on a column the table lacks is ``skipped`` with NULL violations; a range
     rule with violations only warns; any other rule with violations fails.
     """
-    out: list[Row] = []
     by_table: dict[str, list[Row]] = {}
     for r in rules:
         by_table.setdefault(r["table_name"], []).append(r)
-    for table, table_rules in by_table.items():
+
+    def check(table: str, table_rules: list[Row]) -> list[Row]:
         df = tables.get(table)
-        if df is None:
-            for r in table_rules:
-                out.append(Row(rule_id=r["rule_id"], table_name=table, rule=r["rule"],
-                               column_name=r["column_name"], violations=None, status=SKIPPED))
-            continue
-        types = {f.name: f.dataType for f in df.schema.fields}
-        runnable = [r for r in table_rules if r["rule"] == "row_count" or r["column_name"] in types]
         values: dict[int, int] = {}
-        if runnable:
-            got = df.agg(
-                *[_rule_expr(r, types.get(r["column_name"])).alias(f"_r{i}") for i, r in enumerate(runnable)]
-            ).first()
-            values = {r["rule_id"]: got[f"_r{i}"] for i, r in enumerate(runnable)}
-        for r in table_rules:
-            v = values.get(r["rule_id"])
-            out.append(Row(rule_id=r["rule_id"], table_name=table, rule=r["rule"], column_name=r["column_name"],
-                           violations=v, status=_status(r["rule"], v)))
-    out.sort(key=lambda r: r["rule_id"])
+        if df is not None:
+            types = {f.name: f.dataType for f in df.schema.fields}
+            runnable = [r for r in table_rules if r["rule"] == "row_count" or r["column_name"] in types]
+            if runnable:
+                got = df.agg(
+                    *[_rule_expr(r, types.get(r["column_name"])).alias(f"_r{i}") for i, r in enumerate(runnable)]
+                ).first()
+                values = {r["rule_id"]: got[f"_r{i}"] for i, r in enumerate(runnable)}
+        return [
+            Row(rule_id=r["rule_id"], table_name=table, rule=r["rule"], column_name=r["column_name"],
+                violations=values.get(r["rule_id"]), status=_status(r["rule"], values.get(r["rule_id"])))
+            for r in table_rules
+        ]
+
+    # One aggregation per table, the tables checked at the same time.
+    results = run_together([lambda t=t, rs=rs: check(t, rs) for t, rs in by_table.items()])
+    out = sorted((row for part in results for row in part), key=lambda r: r["rule_id"])
     return spark.createDataFrame(out, SUITE_SCHEMA)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderstar.concurrent import run_together
 from orderstar.operators import marts, quality, staging, star
 from orderstar.plans.build import MART_TABLES, PUBLISHED_TABLES, STAGING_TABLES, STAR_TABLES
 from orderstar.schemas import (
@@ -49,13 +50,11 @@ def extract(spark: SparkSession, raw_folder: str, wh: Warehouse, strict: bool =
     few NULL keys that staging and the marts already handle.
     """
     tables = {name: read_stored(spark, raw_folder, name) for name in RAW_TABLES}
-    rows: list[Row] = []
-    for name in RAW_TABLES:
-        rows.extend(quality.required_column_report(tables[name], name, REQUIRED_COLUMNS[name]))
+    parts = run_together([lambda n=n: quality.required_column_report(tables[n], n, REQUIRED_COLUMNS[n]) for n in RAW_TABLES])
+    rows: list[Row] = [r for p in parts for r in p]
     passed = all(r["passed"] for r in rows) if strict else all(r["row_count"] > 0 for r in rows)
     if passed:
-        for name, df in tables.items():
-            wh.save(df, name, PROCESSED)
+        run_together([lambda n=name, d=df: wh.save(d, n, PROCESSED) for name, df in tables.items()])
     return ExtractResult(passed, spark.createDataFrame(rows, quality.VALIDATION_SCHEMA))
 
 
@@ -65,18 +64,24 @@ def transform(spark: SparkSession, wh: Warehouse, calendar: tuple[str, str] = (C
     orders = wh.load(ORDERS, PROCESSED)
     customers = wh.load(CUSTOMERS, PROCESSED)
     products = wh.load(PRODUCTS, PROCESSED)
-    wh.save(staging.stg_orders(orders), "stg_orders", STAGING)
-    wh.save(staging.stg_customers(customers), "stg_customers", STAGING)
-    wh.save(staging.stg_products(products), "stg_products", STAGING)
+    run_together([
+        lambda: wh.save(staging.stg_orders(orders), "stg_orders", STAGING),
+        lambda: wh.save(staging.stg_customers(customers), "stg_customers", STAGING),
+        lambda: wh.save(staging.stg_products(products), "stg_products", STAGING),
+    ])
     so, sc, sp = (wh.load(n, STAGING) for n in STAGING_TABLES)
-    wh.save(star.dim_customers(sc), "dim_customers", MART)
-    wh.save(star.dim_products(sp), "dim_products", MART)
-    wh.save(star.dim_date(spark, *calendar), "dim_date", MART)
-    wh.save(star.fact_orders(so, sc, sp), "fact_orders", MART)
+    run_together([
+        lambda: wh.save(star.dim_customers(sc), "dim_customers", MART),
+        lambda: wh.save(star.dim_products(sp), "dim_products", MART),
+        lambda: wh.save(star.dim_date(spark, *calendar), "dim_date", MART),
+        lambda: wh.save(star.fact_orders(so, sc, sp), "fact_orders", MART),
+    ])
     fact = wh.load("fact_orders", MART)
-    wh.save(marts.mart_monthly_revenue(fact), "mart_monthly_revenue", MART)
-    wh.save(marts.mart_customer_segments(fact), "mart_customer_segments", MART)
-    wh.save(marts.mart_product_performance(fact), "mart_product_performance", MART)
+    run_together([
+        lambda: wh.save(marts.mart_monthly_revenue(fact), "mart_monthly_revenue", MART),
+        lambda: wh.save(marts.mart_customer_segments(fact), "mart_customer_segments", MART),
+        lambda: wh.save(marts.mart_product_performance(fact), "mart_product_performance", MART),
+    ])
     return written_row_counts(spark, wh)
 
 
@@ -86,7 +91,9 @@ def table_layer(name: str) -> str:
 
 def written_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Row count of every table the transform stage writes (from Parquet footers)."""
-    rows = [Row(table_name=n, row_count=wh.load(n, table_layer(n)).count()) for n in STAGING_TABLES + STAR_TABLES + MART_TABLES]
+    names = STAGING_TABLES + STAR_TABLES + MART_TABLES
+    counts = run_together([lambda n=n: wh.load(n, table_layer(n)).count() for n in names])
+    rows = [Row(table_name=n, row_count=c) for n, c in zip(names, counts)]
     return spark.createDataFrame(rows, ROW_COUNTS_SCHEMA)
 
 
@@ -100,10 +107,10 @@ def table_stats(spark: SparkSession, wh: Warehouse) -> DataFrame:
             T.StructField("file_count", T.LongType()),
         ]
     )
-    rows = []
-    for n in STAGING_TABLES + STAR_TABLES + MART_TABLES:
-        s = wh.stats(n, table_layer(n))
-        rows.append(Row(table_name=s.table_name, row_count=s.row_count, column_count=s.column_count, file_count=s.file_count))
+    names = STAGING_TABLES + STAR_TABLES + MART_TABLES
+    stats = run_together([lambda n=n: wh.stats(n, table_layer(n)) for n in names])
+    rows = [Row(table_name=s.table_name, row_count=s.row_count, column_count=s.column_count, file_count=s.file_count)
+            for s in stats]
     return spark.createDataFrame(rows, schema)
 
 
@@ -123,9 +130,10 @@ def load(spark: SparkSession, wh: Warehouse, rules_df: DataFrame, fact_partition
     rules = quality.load_rules(rules_df)
     tables = built_tables(wh)
     suite = quality.evaluate_rules(spark, rules, tables)
-    for name in PUBLISHED_TABLES:
-        part = fact_partition_by if name == "fact_orders" else None
-        wh.save(tables[name], name, PUBLISHED, partition_by=part)
+    run_together([
+        lambda n=name: wh.save(tables[n], n, PUBLISHED, partition_by=fact_partition_by if n == "fact_orders" else None)
+        for name in PUBLISHED_TABLES
+    ])
     return suite, quality.quality_summary(suite)
 
 
@@ -174,7 +182,8 @@ def full_refresh(
 
 def published_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Row count of every published table."""
-    rows = [Row(table_name=n, row_count=wh.load(n, PUBLISHED).count()) for n in PUBLISHED_TABLES]
+    counts = run_together([lambda n=n: wh.load(n, PUBLISHED).count() for n in PUBLISHED_TABLES])
+    rows = [Row(table_name=n, row_count=c) for n, c in zip(PUBLISHED_TABLES, counts)]
     return spark.createDataFrame(rows, ROW_COUNTS_SCHEMA)
 
 
