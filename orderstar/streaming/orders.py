@@ -70,34 +70,57 @@ def _plain(name: str, v):
     return v
 
 
+def _state_row(frame: pd.DataFrame, i: int) -> tuple:
+    values = frame.to_numpy(dtype=object)[i]
+    return tuple(_plain(n, v) for n, v in zip(_NAMES, values))
+
+
+_SIGN = len(_NAMES)
+_SEEN = _SIGN + 1
+
+
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per order id: compare this batch's earliest copy with the one in state.
+
+    Rows arrive with ``sign`` 1 and ``seen`` 1 already set, so the common case, a
+    key with a single row, yields the input frame itself.
+    """
     parts = list(batches)
     batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     seen = len(batch)
-    best = batch.iloc[int(batch[_TS].values.argmin())]
-    best_row = tuple(_plain(n, best[n]) for n in _NAMES)
-    out: list[tuple] = []
-    if state.exists:
-        old = tuple(state.get)
-        if best_row[-1] < old[-1]:
-            out.append(old + (-1, 0))
-            out.append(best_row + (1, seen))
-            state.update(best_row)
-        else:
-            out.append((key[0],) + (None,) * (len(_NAMES) - 1) + (0, seen))
+    ts = batch[_TS].to_numpy()
+    i = int(ts.argmin())
+    if seen > 1:
+        batch = batch.iloc[[i]].copy()
+        batch.iat[0, _SEEN] = seen
+        i = 0
+    if not state.exists:
+        state.update(_state_row(batch, i))
+        yield batch
+        return
+    old = tuple(state.get)
+    if int(ts.min()) < old[-1]:
+        state.update(_state_row(batch, i))
+        yield pd.DataFrame([old + (-1, 0)], columns=[f.name for f in CHANGE_SCHEMA.fields])
+        yield batch
     else:
-        out.append(best_row + (1, seen))
-        state.update(best_row)
-    yield pd.DataFrame.from_records(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+        batch.iat[0, _SIGN] = 0
+        yield batch
 
 
 def first_copy_changes(raw_orders: DataFrame) -> DataFrame:
     """Signed changes of the per-order first copy (streaming or static input).
 
     ``sign`` +1 inserts a row as its order's first copy, -1 retracts one; a record
-    with ``sign`` 0 only carries ``seen``, the raw rows of that order in the batch.
+    with ``sign`` 0 changes nothing.  Each order touched by a batch has exactly one
+    record with ``seen``, its raw rows in that batch.
     """
-    rows = raw_orders.select(*[c for c in _NAMES if c != _TS], F.unix_micros("created_at").alias(_TS))
+    rows = raw_orders.select(
+        *[c for c in _NAMES if c != _TS],
+        F.unix_micros("created_at").alias(_TS),
+        F.lit(1).cast("int").alias("sign"),
+        F.lit(1).cast("long").alias("seen"),
+    )
     return rows.groupBy("order_id").applyInPandasWithState(
         _keep_first, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
