@@ -249,9 +249,10 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    wh = run_warehouse(spark, "customer_history")
-    wh.save(_history(spark, folder), "customer_history", MART)
-    return wh.load("customer_history", MART)
+    from orderstar.plans.history import CustomerHistory
+
+    store = CustomerHistory(run_warehouse(spark, "customer_history"))
+    return store.rebuild(read_table(spark, folder, SNAPSHOTS))
 
 
 def dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:

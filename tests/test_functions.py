@@ -36,7 +36,7 @@ def test_total_from_units_handles_large_and_negative_sums(spark):
     rows = [(Decimal("123456789012345678905000"),), (Decimal(-50000),), (Decimal(-150000),), (Decimal(-250000),)]
     df = spark.createDataFrame(rows, "u decimal(38,0)")
     got = [r[0] for r in df.select(total_from_units(F.col("u"))).collect()]
-    # 12345678901234567890.5 rounds to the even cent; -5, -15 and -25 units of 1/100 cent
+    # Sums are in 1/10000 units: -50000 units is -5.00; the large sum keeps its cents exactly
     assert got == [1.2345678901234568e19, -5.0, -15.0, -25.0]
 
 

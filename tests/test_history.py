@@ -77,3 +77,21 @@ def test_as_of_enrichment_and_migration(spark):
     assert got == {"o1": "X", "o2": "Y", "o3": None, "o4": None}
     mig = [tuple(r) for r in history.segment_migration(h).collect()]
     assert mig == [(None, "VIP", 1, 1)]
+
+
+def test_history_versions_in_a_warehouse(spark, scratch_dir):
+    import os
+
+    from orderstar.plans.history import CustomerHistory
+    from orderstar.sources.layers import MART, Warehouse
+
+    s = read_table(spark, data_dir("sf0.001"), "customer_snapshots")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    store = CustomerHistory(wh)
+    dates = sorted(r[0] for r in s.select("snapshot_date").distinct().collect())
+    for d in dates:
+        store.apply(s.filter(F.col("snapshot_date") == d))
+    assert len(wh.versions("customer_history", MART)) == len(dates)
+    assert versions(store.current()) == versions(history.snapshot_history(s))
+    store.apply(s.filter(F.col("snapshot_date") == dates[2]))
+    assert versions(store.current()) == versions(history.snapshot_history(s))

@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderstar.operators import analytics, staging
@@ -13,8 +14,7 @@ from tests.helpers import assert_same_rows, data_dir, spark_frame
 def split_by_load_time(spark, raw, out, parts):
     """Write the raw rows as ``parts`` files, newest loads first, so re-sends arrive
     before the copies they lose to."""
-    ranked = raw.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.col("created_at").desc(), "order_id")))
+    ranked = raw.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.col("created_at").desc(), "order_id")))
     paths = []
     for i in range(1, parts + 1):
         p = os.path.join(out, f"part-{i:03d}.parquet")
