@@ -76,8 +76,21 @@ class Warehouse:
     def exists(self, name: str, layer: str = MART) -> bool:
         return self.current_path(name, layer) is not None
 
-    def save(self, df: DataFrame, name: str, layer: str = MART, partition_by: list[str] | None = None) -> str:
-        """Overwrite table ``name``: write a new version; it becomes visible when committed."""
+    def save(
+        self,
+        df: DataFrame,
+        name: str,
+        layer: str = MART,
+        partition_by: list[str] | None = None,
+        timestamps_as_text: bool = False,
+    ) -> str:
+        """Overwrite table ``name``: write a new version; it becomes visible when committed.
+
+        ``timestamps_as_text`` writes timestamp columns as text (see ``storage_cast``)
+        for consumers that cannot read timestamps.
+        """
+        if timestamps_as_text:
+            df = storage_cast(df)
         path = f"{self.table_dir(name, layer)}/v={new_token()}"
         w = df.write.mode("overwrite").format(self.fmt)
         if partition_by:

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from orderstar.concurrent import run_together
 from orderstar.functions.money import mean_from_units, total_from_units, units
 from orderstar.operators import staging, star
 from orderstar.operators.dedup import keep_first
@@ -191,8 +192,8 @@ def _batch_dir(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch={batch_id:012d}"
 
 
-def committed(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Batch folders of ``table`` whose write committed."""
+def _committed(spark: SparkSession, root: str, table: str, prefix: str) -> list[tuple[int, str]]:
+    """(id, folder) of the ``prefix=<id>`` folders of ``table`` whose write committed."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}")
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -201,11 +202,21 @@ def committed(spark: SparkSession, root: str, table: str) -> list[str]:
     out = []
     for st in fs.listStatus(base):
         p = st.getPath()
-        if st.isDirectory() and p.getName().startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(p.toString())
+        name = p.getName()
+        if st.isDirectory() and name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            out.append((int(name.split("=", 1)[1]), p.toString()))
     return sorted(out)
 
 
+def committed(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Folders holding the current content of ``table``: the newest compacted base,
+    if any, and the committed batches after it."""
+    bases = _committed(spark, root, table, "base")
+    upto = bases[-1][0] if bases else -1
+    batches = [p for i, p in _committed(spark, root, table, "batch") if i > upto]
+    return ([bases[-1][1]] if bases else []) + batches
+
+
 def _read(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     dirs = committed(spark, root, table)
     if not dirs:
@@ -213,6 +224,42 @@ def _read(spark: SparkSession, root: str, table: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(*dirs)
 
 
+_KEY_FIELDS = [
+    T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType()),
+    T.StructField("region", T.StringType()),
+]
+_U = T.DecimalType(38, 0)
+DELTA_SCHEMAS = {
+    STATUS: T.StructType([T.StructField("status", T.StringType()), T.StructField("d", T.LongType())]),
+    REJECTIONS: T.StructType([T.StructField("reason", T.StringType()), T.StructField("d", T.LongType())]),
+    REVENUE: T.StructType(
+        _KEY_FIELDS + [T.StructField("d_orders", T.LongType()), T.StructField("d_net", _U),
+                       T.StructField("d_net_n", T.LongType()), T.StructField("d_profit", _U)]
+    ),
+    REVENUE_CUSTOMERS: T.StructType(
+        _KEY_FIELDS + [T.StructField("customer_id", T.StringType()), T.StructField("d", T.LongType())]
+    ),
+}
+
+
+_DELTA_COLUMNS = {"d", "d_orders", "d_net", "d_net_n", "d_profit"}
+
+
+def _fold(deltas: DataFrame, schema: T.StructType) -> DataFrame:
+    """Sum additive deltas per key (every column that is not a delta)."""
+    keys = [f.name for f in schema.fields if f.name not in _DELTA_COLUMNS]
+    return deltas.groupBy(*keys).agg(
+        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in _DELTA_COLUMNS]
+    )
+
+
+def _current_copies(changes: DataFrame) -> DataFrame:
+    """The current first copy of every order, as insertion records."""
+    inserted = changes.filter(F.col("sign") == 1).drop("seen")
+    first = keep_first(inserted, "order_id", order_by=_TS)
+    return first.withColumn("seen", F.lit(0).cast("long")).select(*[f.name for f in CHANGE_SCHEMA.fields])
+
+
 class OrderStream:
     """The order stream's outputs under one root folder."""
 
@@ -238,8 +285,10 @@ class OrderStream:
             REVENUE: parts,
             REVENUE_CUSTOMERS: customers,
         }
-        for table, df in outputs.items():
-            df.write.mode("overwrite").parquet(_batch_dir(self.root, table, batch_id))
+        run_together([
+            lambda t=table, d=df: d.write.mode("overwrite").parquet(_batch_dir(self.root, t, batch_id))
+            for table, df in outputs.items()
+        ])
 
     def start(self, source: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Stream every raw order file under ``source`` (available-now trigger).
@@ -273,34 +322,46 @@ class OrderStream:
         inserted = _raw_copies(self.changes()).filter(F.col("sign") == 1).drop("sign")
         return staging.clean_orders(keep_first(inserted, "order_id")).select(*STG_ORDERS_COLUMNS)
 
+    def compact(self) -> None:
+        """Fold every committed batch into a base version per table.
+
+        Readers then read one folder per table plus the batches after it, instead of
+        every batch since the stream started.  Earlier folders stay in place and are
+        no longer read.  Safe while the stream runs: each table is folded up to its
+        own newest committed batch, and later batches are read on top.
+        """
+        for table in (*DELTA_SCHEMAS, CHANGES):
+            self._compact(table)
+
+    def _compact(self, table: str) -> None:
+        batches = _committed(self.spark, self.root, table, "batch")
+        bases = _committed(self.spark, self.root, table, "base")
+        base_id = bases[-1][0] if bases else -1
+        if not batches or batches[-1][0] <= base_id:
+            return
+        upto = batches[-1][0]
+        dirs = ([bases[-1][1]] if bases else []) + [p for i, p in batches if i > base_id]
+        schema = CHANGE_SCHEMA if table == CHANGES else DELTA_SCHEMAS[table]
+        src = self.spark.read.schema(schema).parquet(*dirs)
+        out = _current_copies(src) if table == CHANGES else _fold(src, schema)
+        out.write.mode("overwrite").parquet(f"{self.root}/{table}/base={upto:012d}")
+
     def status_counts(self) -> DataFrame:
-        schema = T.StructType([T.StructField("status", T.StringType()), T.StructField("d", T.LongType())])
-        d = _read(self.spark, self.root, STATUS, schema)
+        d = _read(self.spark, self.root, STATUS, DELTA_SCHEMAS[STATUS])
         return d.groupBy("status").agg(F.sum("d").alias("order_count")).filter(F.col("order_count") > 0)
 
     def rejection_counts(self) -> DataFrame:
-        schema = T.StructType([T.StructField("reason", T.StringType()), T.StructField("d", T.LongType())])
-        d = _read(self.spark, self.root, REJECTIONS, schema)
+        d = _read(self.spark, self.root, REJECTIONS, DELTA_SCHEMAS[REJECTIONS])
         return d.groupBy("reason").agg(F.sum("d").alias("rejected_rows")).filter(F.col("rejected_rows") > 0)
 
     def monthly_revenue(self) -> DataFrame:
         keys = ["order_year", "order_month", "region"]
-        key_fields = [
-            T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType()),
-            T.StructField("region", T.StringType()),
-        ]
-        u = T.DecimalType(38, 0)
-        parts_schema = T.StructType(
-            key_fields + [T.StructField("d_orders", T.LongType()), T.StructField("d_net", u),
-                          T.StructField("d_net_n", T.LongType()), T.StructField("d_profit", u)]
-        )
-        cust_schema = T.StructType(key_fields + [T.StructField("customer_id", T.StringType()), T.StructField("d", T.LongType())])
-        parts = _read(self.spark, self.root, REVENUE, parts_schema).groupBy(*keys).agg(
+        parts = _read(self.spark, self.root, REVENUE, DELTA_SCHEMAS[REVENUE]).groupBy(*keys).agg(
             F.sum("d_orders").alias("total_orders"), F.sum("d_net").alias("_net"),
             F.sum("d_net_n").alias("_n"), F.sum("d_profit").alias("_profit"),
         ).filter(F.col("total_orders") > 0)
         cust = (
-            _read(self.spark, self.root, REVENUE_CUSTOMERS, cust_schema)
+            _read(self.spark, self.root, REVENUE_CUSTOMERS, DELTA_SCHEMAS[REVENUE_CUSTOMERS])
             .groupBy(*keys, "customer_id").agg(F.sum("d").alias("_c"))
             .filter(F.col("_c") > 0)
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("total_customers"))

@@ -91,3 +91,14 @@ def test_layer_roundtrip_and_partitioned_fact(spark, scratch_dir):
     assert same_rows(back, fact)
     plan = back.filter(F.col("order_year") == 2023)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan and "= 2023)" in plan
+
+
+def test_save_with_timestamps_as_text_keeps_nulls(spark, scratch_dir):
+    import datetime as dt
+
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    df = spark.createDataFrame([(1, dt.datetime(2023, 1, 15)), (2, None)], "k int, t timestamp_ntz")
+    wh.save(df, "t", PUBLISHED, timestamps_as_text=True)
+    back = sorted(tuple(r) for r in wh.load("t", PUBLISHED).collect())
+    assert back == [(1, "2023-01-15 00:00:00"), (2, None)]
+    assert wh.stats("t", PUBLISHED).row_count == 2 and len(wh.versions("t", PUBLISHED)) == 1

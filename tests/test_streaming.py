@@ -36,15 +36,19 @@ def test_stream_matches_batch_across_batches_and_restarts(spark, scratch_dir):
     for p in paths[:2]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
     stream.run(source, max_files_per_trigger=1)
+    # Compacting between runs must not change what readers see.
+    stream.compact()
     for p in paths[2:]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
     stream.run(source, max_files_per_trigger=1)
     stream.run(source, max_files_per_trigger=1)
-    assert_same_rows(stream.staged_orders(), spark_frame(b.stg_orders), rel=0)
-    assert_same_rows(stream.monthly_revenue(), spark_frame(b.mart_monthly_revenue), rel=0)
-    assert sorted(stream.status_counts().collect()) == sorted(analytics.status_distribution(b.fact_orders).collect())
     quarantine = staging.quarantine_orders(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    assert sorted(tuple(r) for r in stream.rejection_counts().collect()) == sorted(tuple(r) for r in quarantine.collect())
+    for _ in range(2):
+        assert_same_rows(stream.staged_orders(), spark_frame(b.stg_orders), rel=0)
+        assert_same_rows(stream.monthly_revenue(), spark_frame(b.mart_monthly_revenue), rel=0)
+        assert sorted(stream.status_counts().collect()) == sorted(analytics.status_distribution(b.fact_orders).collect())
+        assert sorted(tuple(r) for r in stream.rejection_counts().collect()) == sorted(tuple(r) for r in quarantine.collect())
+        stream.compact()
 
 
 def test_earlier_copy_arriving_later_replaces_the_first(spark, scratch_dir):
