@@ -59,6 +59,7 @@ def test_clean_name_title_cases_runs_of_letters(spark):
 
 
 def test_clean_email_lowers_then_strips(spark):
+    # Made-up address for the test.
     df = spark.createDataFrame([("  ALICE@EXAMPLE.TEST\t",), (None,)], "e string")
     assert [r[0] for r in df.select(clean_email(F.col("e"))).collect()] == ["alice@example.test", None]
 

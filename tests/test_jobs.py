@@ -26,7 +26,7 @@ def clean_raw(spark, scratch_dir):
     return out
 
 
-def test_full_refresh_publishes_contract_tables(spark, clean_raw, scratch_dir):
+def test_full_refresh_publishes_the_built_tables(spark, clean_raw, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     report = {r["stage"]: r["status"] for r in jobs.full_refresh(spark, clean_raw, wh).collect()}
     assert report == {"extract": "succeeded", "transform": "succeeded", "quality_gate": "succeeded", "load": "succeeded"}
