@@ -83,30 +83,40 @@ _SEEN = _SIGN + 1
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per order id: compare this batch's earliest copy with the one in state.
 
-    Rows arrive with ``sign`` 1 and ``seen`` 1 already set, so the common case, a
-    key with a single row, yields the input frame itself.
+    The key's rows arrive in chunks; only the running earliest row is kept, so an
+    order with millions of copies in one batch never sits in memory at once.  Rows
+    arrive with ``sign`` 1 and ``seen`` 1 already set, so the common case, a key
+    with a single row, yields the input frame itself.
     """
-    parts = list(batches)
-    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    seen = len(batch)
-    ts = batch[_TS].to_numpy()
-    i = int(ts.argmin())
+    best: pd.DataFrame | None = None
+    best_ts = 0
+    seen = 0
+    for chunk in batches:
+        n = len(chunk)
+        if n == 0:
+            continue
+        seen += n
+        ts = chunk[_TS].to_numpy()
+        i = int(ts.argmin())
+        if best is None or int(ts[i]) < best_ts:
+            best = chunk if n == 1 else chunk.iloc[[i]].copy()
+            best_ts = int(ts[i])
+    if best is None:
+        return
     if seen > 1:
-        batch = batch.iloc[[i]].copy()
-        batch.iat[0, _SEEN] = seen
-        i = 0
+        best.iat[0, _SEEN] = seen
     if not state.exists:
-        state.update(_state_row(batch, i))
-        yield batch
+        state.update(_state_row(best, 0))
+        yield best
         return
     old = tuple(state.get)
-    if int(ts.min()) < old[-1]:
-        state.update(_state_row(batch, i))
+    if best_ts < old[-1]:
+        state.update(_state_row(best, 0))
         yield pd.DataFrame([old + (-1, 0)], columns=[f.name for f in CHANGE_SCHEMA.fields])
-        yield batch
+        yield best
     else:
-        batch.iat[0, _SIGN] = 0
-        yield batch
+        best.iat[0, _SIGN] = 0
+        yield best
 
 
 def first_copy_changes(raw_orders: DataFrame) -> DataFrame:
