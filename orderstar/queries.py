@@ -38,51 +38,63 @@ def _build(spark: SparkSession, folder: str) -> StarBuild:
 
 # Staging, star schema and marts.
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders: first copy per order, money filled, negative amounts and unknown statuses dropped, dates parsed."""
     return _build(spark, folder).stg_orders
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customers: first record per customer, tidy names and e-mails, parsed signup date, active by default."""
     return _build(spark, folder).stg_customers
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged products: first record per product, clipped prices, filled costs, margin, available by default."""
     return _build(spark, folder).stg_products
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension with validity columns and the (name, city, segment) fingerprint."""
     return _build(spark, folder).dim_customers
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: the cleaned product attributes."""
     return _build(spark, folder).dim_products
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact: every staged order with customer and product attributes, date key and money measures."""
     return _build(spark, folder).fact_orders
 
 
 def fact_orders_discount_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact variant whose net revenue is the charged amount (discount taken once)."""
     return _build(spark, folder).fact_orders_discount_once
 
 
 def mart_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed orders per year, month and region: orders, revenue, profit, mean value, customers."""
     return _build(spark, folder).mart_monthly_revenue
 
 
 def mart_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed-order spend per customer with first and last order and lifetime-value bucket."""
     return _build(spark, folder).mart_customer_segments
 
 
 def mart_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed-order volume, revenue, profit and margin per product, with a global revenue rank."""
     return _build(spark, folder).mart_product_performance
 
 
 def quarantine_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw order row staging drops, unchanged, with the reason it was dropped."""
     return staging.quarantine_orders(read_table(spark, folder, ORDERS))
 
 
 # Dashboard.
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Business totals of the load: orders of any status, completed orders and revenue, distinct ids."""
     from orderstar.functions.money import money_mean, money_sum
 
     fact = _build(spark, folder).fact_orders
@@ -98,89 +110,110 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard headline figures of completed orders (no slicer set)."""
     return analytics.headline_kpis(_build(spark, folder).fact_orders)
 
 
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of all orders that were cancelled."""
     return analytics.cancellation_rate(_build(spark, folder).fact_orders)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly completed revenue and order count (no slicer set)."""
     return analytics.monthly_trend(_build(spark, folder).fact_orders)
 
 
 def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per region and its share of the total."""
     return analytics.revenue_by_region(_build(spark, folder).fact_orders)
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count per status over the whole fact."""
     return analytics.status_distribution(_build(spark, folder).fact_orders)
 
 
 def payment_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per payment method."""
     return analytics.payment_split(_build(spark, folder).fact_orders)
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, total and mean spend per segment of the customer value mart."""
     return analytics.segment_summary(_build(spark, folder).mart_customer_segments)
 
 
 def slicer_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Values and display order of the year, region and category slicers."""
     return analytics.slicer_options(_build(spark, folder).fact_orders)
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight categories with the most completed revenue."""
     return analytics.top_categories(_build(spark, folder).fact_orders)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the most completed revenue, from the product mart."""
     return analytics.top_products(_build(spark, folder).mart_product_performance)
 
 
 def top_products_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display labels of the top-products table."""
     return analytics.top_products_labels(top_products(spark, folder))
 
 
 def kpi_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display labels of the five headline tiles."""
     return analytics.kpi_labels(_build(spark, folder).fact_orders)
 
 
 def kpi_all_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures for every year, region and category slicer combination, in one pass."""
     return analytics.kpi_all_slices(_build(spark, folder).fact_orders)
 
 
 def monthly_trend_all_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trend for every region and category slicer combination, in one pass."""
     return analytics.monthly_trend_all_slices(_build(spark, folder).fact_orders)
 
 
 def top_categories_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Top eight categories by completed revenue within each region and overall."""
     return analytics.top_categories_per_region(_build(spark, folder).fact_orders)
 
 
 def status_mix_by_region_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts and shares by status within each region and category."""
     return analytics.status_mix_by_region_category(_build(spark, folder).fact_orders)
 
 
 def clv_bucket_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and spend per region and lifetime-value bucket."""
     return analytics.clv_bucket_distribution(_build(spark, folder).mart_customer_segments)
 
 
 def weekend_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed orders, revenue and mean value on weekends against weekdays."""
     return analytics.weekend_revenue_split(_build(spark, folder).fact_orders)
 
 
 def dashboard_panels_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard panel for the unsliced page, as one long table from one job."""
     b = _build(spark, folder)
     return analytics.dashboard_panels(b.fact_orders, b.mart_customer_segments, b.mart_product_performance)
 
 
 # Quality.
 def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table: missing and NULL-holding required columns, emptiness and verdict."""
     tables = {name: read_stored(spark, folder, name) for name in RAW_TABLES}
     return quality.required_column_verdicts(quality.validate_raw(spark, tables))
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared quality rule evaluated on the built tables, with violations and status."""
     b = _build(spark, folder)
     tables = {n: b.table(n) for n in ("fact_orders", "dim_customers", "dim_products", "dim_date", "mart_monthly_revenue")}
     rules = quality.load_rules(read_table(spark, folder, QUALITY_RULES))
@@ -188,27 +221,33 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass, fail, warning and skip counts of the quality suite per table and overall."""
     return quality.quality_summary(quality_suite(spark, folder))
 
 
 def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table: rows, distinct keys and rows the keep-first deduplication removes."""
     return jobs.dedup_audit(spark, folder)
 
 
 def unmatched_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact orders whose customer or product id is missing or unknown."""
     b = _build(spark, folder)
     return quality.unmatched_order_keys(b.fact_orders, b.stg_customers, b.stg_products)
 
 
 def orders_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact orders whose date key is missing or outside the calendar dimension."""
     return profiling.orders_outside_calendar(_build(spark, folder).fact_orders)
 
 
 def customer_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stored spellings of region, segment and city with canonical forms and counts."""
     return profiling.customer_attribute_profile(_build(spark, folder).stg_customers)
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month: how many orders reached the raw table late, and how late."""
     return profiling.late_arrival_profile(_build(spark, folder).stg_orders)
 
 
@@ -231,14 +270,17 @@ def utc_instant(text: str):
 
 # Approximate panels.
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mart groups with an HLL estimate of distinct customers."""
     return approx.approx_distinct_customers_monthly(_build(spark, folder).fact_orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of completed order value per month."""
     return approx.approx_order_value_quantiles(_build(spark, folder).fact_orders)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least about 1% of completed orders, from one-pass counters."""
     # Staged orders hold exactly the fact's rows, without the dimension joins.
     return approx.approx_top_products(_build(spark, folder).stg_orders)
 
@@ -249,6 +291,7 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 customer history from every snapshot, written as a new table version."""
     from orderstar.plans.history import CustomerHistory
 
     store = CustomerHistory(run_warehouse(spark, "customer_history"))
@@ -256,6 +299,7 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension with one row per history version and contact fields."""
     b = _build(spark, folder)
     wh = run_warehouse(spark, "dim_customers_history")
     wh.save(history.dim_customers_history(_history(spark, folder), b.stg_customers), "dim_customers_history", MART)
@@ -263,23 +307,28 @@ def dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_as_of(spark: SparkSession, folder: str, as_of: str = HISTORY_AS_OF) -> DataFrame:
+    """The version of each customer valid on ``as_of``."""
     return history.history_as_of(_history(spark, folder), as_of)
 
 
 def customer_as_of_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the customer's city, region and segment on the order date."""
     return history.enrich_as_of(_build(spark, folder).fact_orders, _history(spark, folder))
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of customers moving between segments across history versions."""
     return history.segment_migration(_history(spark, folder))
 
 
 # Storage and refresh jobs.
 def ingest_validate_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract stage: validate the raw tables and write processed copies only if all pass."""
     return jobs.extract(spark, folder, run_warehouse(spark, "ingest")).report
 
 
 def transform_star_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform stage: write staging, dimensions, fact and marts; report row counts."""
     wh = run_warehouse(spark, "transform")
     jobs.extract(spark, folder, wh, strict=False)
     return jobs.transform(spark, wh)
@@ -299,24 +348,29 @@ def _transformed(spark: SparkSession, folder: str, job: str):
 
 
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Row, column and file counts of every table the transform stage writes."""
     return jobs.table_stats(spark, _transformed(spark, folder, "table_stats"))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the written fact exists and is not empty, so the refresh may publish."""
     return jobs.quality_gate(spark, _transformed(spark, folder, "quality_gate"))
 
 
 def quality_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Load stage: run the declared rules and publish the seven tables whatever they say."""
     wh = _transformed(spark, folder, "quality_publish")
     suite, _summary = jobs.load(spark, wh, read_table(spark, folder, QUALITY_RULES))
     return suite
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily refresh, stage by stage, stopping at the first failed stage."""
     return jobs.full_refresh(spark, folder, run_warehouse(spark, "full_refresh"))
 
 
 def refresh_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A refresh stopped after the transform stage, run again to completion; published row counts."""
     # The feed carries a few NULL keys, which strict validation rejects; the
     # restartable run validates in report-only mode so it reaches publishing.
     wh = run_warehouse(spark, "refresh_rerun")
@@ -326,15 +380,18 @@ def refresh_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the fact partitioned by order year; rows per year read back."""
     wh = run_warehouse(spark, "publish_partitioned_fact")
     return jobs.publish_partitioned_fact(wh, _build(spark, folder).fact_orders)
 
 
 def storage_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with its order date written as text, NULLs kept."""
     return cast_for_storage(_build(spark, folder).fact_orders)
 
 
 def missing_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard loader report: which of its six tables exist and their row counts."""
     from orderstar.plans.dashboard import load_dashboard_tables
 
     wh = _transformed(spark, folder, "missing_table_scan")
@@ -343,6 +400,7 @@ def missing_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each raw table twice into the processed layer and read it back unchanged."""
     wh = run_warehouse(spark, "layer_roundtrip")
     schema = T.StructType(
         [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
@@ -371,24 +429,29 @@ def _order_stream(spark: SparkSession, folder: str, job: str):
 
 
 def stream_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders maintained from the raw order stream, written as a table."""
     wh, stream = _order_stream(spark, folder, "stream_order_ingest")
     wh.save(stream.staged_orders(), "stg_orders", MART)
     return wh.load("stg_orders", MART)
 
 
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged order count per status maintained from the raw order stream."""
     return _order_stream(spark, folder, "stream_status_counts")[1].status_counts()
 
 
 def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw order rows per reason maintained from the raw order stream."""
     return _order_stream(spark, folder, "stream_rejection_counts")[1].rejection_counts()
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly revenue mart maintained from the raw order stream, late rows included."""
     return _order_stream(spark, folder, "stream_monthly_revenue")[1].monthly_revenue()
 
 
 def upsert_order_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders kept by merging daily loads keyed by order id."""
     from orderstar.plans.upsert import StagedOrders, load_date
 
     raw = read_table(spark, folder, ORDERS)
