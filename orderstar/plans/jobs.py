@@ -8,6 +8,7 @@ taking a warehouse; any scheduler can call them.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -31,6 +32,8 @@ from orderstar.schemas import (
 from orderstar.sources.layers import MART, PROCESSED, PUBLISHED, STAGING, Warehouse
 from orderstar.sources.raw import read_stored, read_table
 
+log = logging.getLogger(__name__)
+
 ROW_COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 STAGES = ("extract", "transform", "quality_gate", "load")
 
@@ -152,17 +155,18 @@ def full_refresh(
 
     ``stop_after`` ends the run after the named stage, as an interrupted run would;
     running again completes it.  Returns one row per stage: succeeded, failed or
-    not_run.  A failed stage leaves earlier published tables untouched.
+    not_run.  A failed stage leaves earlier published tables untouched; an error
+    in a stage is logged and reported as that stage failing.
     ``strict_extract`` is passed to ``extract``.
     """
     statuses: dict[str, str] = {}
 
     def run(stage: str, fn) -> bool:
         try:
-            ok = fn()
+            ok = bool(fn())
         except Exception:
-            statuses[stage] = "failed"
-            raise
+            log.exception("refresh stage %s failed", stage)
+            ok = False
         statuses[stage] = "succeeded" if ok else "failed"
         return ok
 

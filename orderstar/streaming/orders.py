@@ -300,22 +300,23 @@ class OrderStream:
             for table, df in outputs.items()
         ])
 
-    def start(self, source: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-        """Stream every raw order file under ``source`` (available-now trigger).
-
-        ``source`` is a folder of Parquet files, a glob, or one Parquet file.
+    def start(
+        self, source: str, max_files_per_trigger: int | None = None, every: str | None = None
+    ) -> StreamingQuery:
+        """Stream the raw order files under ``source``.
+
+        ``source`` is a folder of Parquet files, a glob, or one Parquet file.  By
+        default the query processes what is there and stops (available-now); with
+        ``every`` (such as ``"5 minutes"``) it keeps running on that interval.
         """
         # Files in nested folders count too (a table written by Spark is a folder).
         reader = self.spark.readStream.schema(RAW).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         changes = first_copy_changes(reader.parquet(stream_source(self.spark, source)))
-        return (
-            changes.writeStream.foreachBatch(self.write_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        writer = changes.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.start()
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         q = self.start(source, max_files_per_trigger)

@@ -102,3 +102,13 @@ def test_save_with_timestamps_as_text_keeps_nulls(spark, scratch_dir):
     back = sorted(tuple(r) for r in wh.load("t", PUBLISHED).collect())
     assert back == [(1, "2023-01-15 00:00:00"), (2, None)]
     assert wh.stats("t", PUBLISHED).row_count == 2 and len(wh.versions("t", PUBLISHED)) == 1
+
+
+def test_a_failing_stage_is_reported_not_raised(spark, clean_raw, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    # A folder without the rules table makes the load stage fail.
+    broken = os.path.join(scratch_dir, "no_rules")
+    for name in RAW_TABLES:
+        read_table(spark, clean_raw, name).write.parquet(table_path(broken, name))
+    report = [(r["stage"], r["status"]) for r in jobs.full_refresh(spark, broken, wh).orderBy("position").collect()]
+    assert report == [("extract", "succeeded"), ("transform", "succeeded"), ("quality_gate", "succeeded"), ("load", "failed")]
