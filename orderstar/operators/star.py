@@ -3,9 +3,13 @@
 The fact joins staged orders to staged customers and products with plain
 equi-joins and lets the planner choose the strategy: both dimensions grow with
 the data, so neither is forced into a broadcast.  Adaptive execution turns a join
-into a broadcast only after measuring the dimension's shuffle output, and splits
-the partition of a hot customer (one wholesale account holds a tenth of all
-orders) through skew-join handling.
+into a broadcast only after measuring the dimension, and splits the partition of
+a hot customer (one wholesale account holds a tenth of all orders) when both join
+sides arrive through a shuffle, as they do when the staging tables are read
+back from storage (the refresh).  When the staged dimensions come straight from
+their deduplicating aggregate, that aggregate's partitioning feeds the join and
+no split is possible; ``hot_keys`` then routes the most frequent keys through a
+bounded broadcast instead (``hot_key_left_join``).
 """
 
 from __future__ import annotations
@@ -29,6 +33,31 @@ from orderstar.schemas import (
 )
 
 
+# How many of the most frequent join keys are joined by broadcast instead of by
+# shuffle; the broadcast side holds at most this many dimension rows.
+HOT_KEYS = 32
+
+
+def hot_key_left_join(facts: DataFrame, dim: DataFrame, key: str, hot: int = HOT_KEYS) -> DataFrame:
+    """Left join of ``facts`` to ``dim`` (unique on ``key``) that keeps hot keys out of
+    single tasks.
+
+    The ``hot`` most frequent non-NULL keys of ``facts`` (a bounded top-k, found by
+    a partially aggregated count) and NULL keys take a broadcast join against at most
+    ``hot`` dimension rows; every other row takes the ordinary shuffled join, where
+    no remaining key can dominate a partition.  A key holding a third of all facts
+    is then spread over every task that reads it.
+    """
+    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.col("_n").desc(), F.col(key)).limit(hot).select(key, F.lit(True).alias("_hot"))
+    marked = facts.join(F.broadcast(top), key, "left")
+    is_hot = F.col("_hot").isNotNull() | F.col(key).isNull()
+    hot_dim = dim.join(F.broadcast(top.select(key)), key, "left_semi")
+    hot_rows = marked.filter(is_hot).drop("_hot").join(F.broadcast(hot_dim), key, "left")
+    rest = marked.filter(~is_hot).drop("_hot").join(dim, key, "left")
+    return hot_rows.unionByName(rest)
+
+
 def tracked_hash(df: DataFrame) -> DataFrame:
     """Add ``record_hash``, the fingerprint of (customer_name, city, segment)."""
     return df.withColumn("record_hash", record_hash(F.col("customer_name"), F.col("city"), F.col("segment")))
@@ -81,6 +110,7 @@ def fact_orders(
     stg_products: DataFrame,
     discount_once: bool = False,
     extra: tuple[str, ...] = (),
+    hot_keys: int = 0,
 ) -> DataFrame:
     """Order fact: every staged order enriched with customer and product attributes,
     a date key and five money measures.
@@ -89,11 +119,17 @@ def fact_orders(
     (``net_revenue = amount - unit_price * quantity * discount``), matching the
     published figures.  With ``discount_once`` gross revenue is
     ``unit_price * quantity`` and net revenue is the charged amount.  ``extra``
-    columns of the staged orders pass through after the fact's own.
+    columns of the staged orders pass through after the fact's own.  ``hot_keys``
+    (0 = off) joins that many of the most frequent customer and product ids by
+    broadcast, for skewed data whose staged dimensions are not read from storage.
     """
     customers = stg_customers.select("customer_id", "city", "region", "segment")
     products = stg_products.select("product_id", "category", "brand", "cost")
-    joined = stg_orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    if hot_keys:
+        joined = hot_key_left_join(stg_orders, customers, "customer_id", hot_keys)
+        joined = hot_key_left_join(joined, products, "product_id", hot_keys)
+    else:
+        joined = stg_orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
     list_value = F.col("unit_price") * F.col("quantity")
     discount_amount = list_value * F.col("discount")
     if discount_once:

@@ -27,10 +27,13 @@ class StarBuild:
         products: DataFrame,
         calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
         first_orders: DataFrame | None = None,
+        hot_keys: int = 0,
     ):
         """``first_orders``, when given, are the already deduplicated raw orders
-        (see ``staging.first_order_copies``) and replace deduplicating ``orders``."""
+        (see ``staging.first_order_copies``) and replace deduplicating ``orders``.
+        ``hot_keys`` is passed to ``star.fact_orders``."""
         self.spark = spark
+        self.hot_keys = hot_keys
         self.orders = orders
         self._first_orders = first_orders
         self.customers = customers
@@ -74,11 +77,13 @@ class StarBuild:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.fact_orders(self.stg_orders, self.stg_customers, self.stg_products)
+        return star.fact_orders(self.stg_orders, self.stg_customers, self.stg_products, hot_keys=self.hot_keys)
 
     @cached_property
     def fact_orders_discount_once(self) -> DataFrame:
-        return star.fact_orders(self.stg_orders, self.stg_customers, self.stg_products, discount_once=True)
+        return star.fact_orders(
+            self.stg_orders, self.stg_customers, self.stg_products, discount_once=True, hot_keys=self.hot_keys
+        )
 
     @cached_property
     def mart_monthly_revenue(self) -> DataFrame:
