@@ -8,8 +8,8 @@ a hot customer (one wholesale account holds a tenth of all orders) when both joi
 sides arrive through a shuffle, as they do when the staging tables are read
 back from storage (the refresh).  When the staged dimensions come straight from
 their deduplicating aggregate, that aggregate's partitioning feeds the join and
-no split is possible; ``hot_keys`` then routes the most frequent keys through a
-bounded broadcast instead (``hot_key_left_join``).
+no split is possible; ``hot_keys`` then salts the most frequent keys so they
+spread over many tasks (``hot_key_left_join``).
 """
 
 from __future__ import annotations
@@ -38,24 +38,37 @@ from orderstar.schemas import (
 HOT_KEYS = 32
 
 
-def hot_key_left_join(facts: DataFrame, dim: DataFrame, key: str, hot: int = HOT_KEYS) -> DataFrame:
+def hot_key_left_join(
+    facts: DataFrame, dim: DataFrame, key: str, hot: int = HOT_KEYS, spread: int | None = None, salt_by: str = "order_id"
+) -> DataFrame:
     """Left join of ``facts`` to ``dim`` (unique on ``key``) that keeps hot keys out of
     single tasks.
 
-    The ``hot`` most frequent non-NULL keys of ``facts`` (a bounded top-k, found by
-    a partially aggregated count) and NULL keys take a broadcast join against at most
-    ``hot`` dimension rows; every other row takes the ordinary shuffled join, where
-    no remaining key can dominate a partition.  A key holding a third of all facts
-    is then spread over every task that reads it.
+    The ``hot`` most frequent non-NULL keys of ``facts`` (a bounded top-k from a
+    partially aggregated count) and NULL keys are salted: their fact rows get a salt
+    from a hash of ``salt_by``, and only those at most ``hot`` dimension rows are
+    repeated once per salt value.  The join on (key, salt) then spreads a key that
+    holds a third of all facts over ``spread`` tasks (default: the shuffle
+    partition count); every other key keeps salt 0 and joins as usual.
     """
+    if spread is None:
+        try:
+            spread = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        except ValueError:
+            spread = 200
+    s = max(1, spread)
     counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # At most ``hot`` rows, so the broadcasts below are bounded.
     top = counts.orderBy(F.col("_n").desc(), F.col(key)).limit(hot).select(key, F.lit(True).alias("_hot"))
-    marked = facts.join(F.broadcast(top), key, "left")
-    is_hot = F.col("_hot").isNotNull() | F.col(key).isNull()
-    hot_dim = dim.join(F.broadcast(top.select(key)), key, "left_semi")
-    hot_rows = marked.filter(is_hot).drop("_hot").join(F.broadcast(hot_dim), key, "left")
-    rest = marked.filter(~is_hot).drop("_hot").join(dim, key, "left")
-    return hot_rows.unionByName(rest)
+    salted_facts = facts.join(F.broadcast(top), key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot").isNotNull() | F.col(key).isNull(), F.pmod(F.xxhash64(F.col(salt_by)), F.lit(s)))
+        .otherwise(F.lit(0))
+        .cast("int"),
+    ).drop("_hot")
+    salts = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(s - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(F.broadcast(top), key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
+    return salted_facts.join(salted_dim, [key, "_salt"], "left").drop("_salt")
 
 
 def tracked_hash(df: DataFrame) -> DataFrame:
@@ -120,8 +133,8 @@ def fact_orders(
     published figures.  With ``discount_once`` gross revenue is
     ``unit_price * quantity`` and net revenue is the charged amount.  ``extra``
     columns of the staged orders pass through after the fact's own.  ``hot_keys``
-    (0 = off) joins that many of the most frequent customer and product ids by
-    broadcast, for skewed data whose staged dimensions are not read from storage.
+    (0 = off) salts that many of the most frequent customer and product ids, for
+    staged dimensions that come straight from their aggregate rather than storage.
     """
     customers = stg_customers.select("customer_id", "city", "region", "segment")
     products = stg_products.select("product_id", "category", "brand", "cost")

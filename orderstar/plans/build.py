@@ -27,11 +27,12 @@ class StarBuild:
         products: DataFrame,
         calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
         first_orders: DataFrame | None = None,
-        hot_keys: int = 0,
+        hot_keys: int = star.HOT_KEYS,
     ):
         """``first_orders``, when given, are the already deduplicated raw orders
         (see ``staging.first_order_copies``) and replace deduplicating ``orders``.
-        ``hot_keys`` is passed to ``star.fact_orders``."""
+        ``hot_keys`` is passed to ``star.fact_orders``: the staged dimensions here
+        come straight from their aggregate, so hot keys are salted by default."""
         self.spark = spark
         self.hot_keys = hot_keys
         self.orders = orders

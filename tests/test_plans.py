@@ -18,15 +18,23 @@ def test_core_plans_have_no_python_evaluation(spark):
 
 
 def test_unused_dimension_joins_are_removed(spark):
-    # Staged dimensions are unique on their key, so Catalyst drops a left join
-    # whose columns a query does not use.
+    # Staged dimensions are unique on their key, so Catalyst drops a plain left
+    # join whose columns a query does not use.
     b = StarBuild.from_folder(spark, data_dir("sf0.001"))
-    p = plan_of(analytics.payment_split(b.fact_orders))
+    plain = StarBuild(spark, b.orders, b.customers, b.products, hot_keys=0)
+    p = plan_of(analytics.payment_split(plain.fact_orders))
     assert "shop_customers" not in p and "shop_products" not in p and "Join" not in p
-    p = plan_of(analytics.top_categories(b.fact_orders))
+    p = plan_of(analytics.top_categories(plain.fact_orders))
     assert "shop_customers" not in p and "shop_products" in p
 
 
+def test_salted_joins_read_only_the_dimension_key_when_unused(spark):
+    b = StarBuild.from_folder(spark, data_dir("sf0.001"))
+    p = plan_of(analytics.payment_split(b.fact_orders))
+    scans = [line for line in p.split("\n") if "shop_customers" in line]
+    assert scans and all("ReadSchema: struct<customer_id:string>" in line for line in scans)
+
+
 def test_published_fact_scan_reads_only_needed_columns(spark, scratch_dir):
     import os
 

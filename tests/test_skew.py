@@ -80,12 +80,20 @@ def test_staging_read_back_lets_adaptive_execution_split_the_hot_customer(skew_s
     assert "SortMergeJoin(skew=true) [customer_id" in plan
 
 
-def test_hot_keys_take_the_broadcast_branch_with_the_same_rows(skew_session):
+def test_hot_keys_are_salted_with_the_same_rows(skew_session):
     spark = skew_session
     orders, customers, products = skewed_tables(spark)
     so, sc, sp = staging.stg_orders(orders), staging.stg_customers(customers), staging.stg_products(products)
     plain = star.fact_orders(so, sc, sp)
-    split = star.fact_orders(so, sc, sp, hot_keys=4)
-    assert_same_rows(split, spark_frame(plain), rel=0)
-    plan = final_plan(split.select("order_id", "customer_id", "city"))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    salted = star.fact_orders(so, sc, sp, hot_keys=4)
+    assert_same_rows(salted, spark_frame(plain), rel=0)
+    plan = final_plan(salted.select("order_id", "customer_id", "city"))
+    assert "SortMergeJoin" in plan and "_salt" in plan
+    # The hot customer's rows now spread over many join partitions.
+    spread = (
+        salted.filter(F.col("customer_id") == "CUST-HOT")
+        .select(F.spark_partition_id().alias("p"))
+        .distinct()
+        .count()
+    )
+    assert spread > 4
