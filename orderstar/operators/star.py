@@ -71,6 +71,28 @@ def hot_key_left_join(
     return salted_facts.join(salted_dim, [key, "_salt"], "left").drop("_salt")
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads (file-system metadata only)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def broadcastable(df: DataFrame) -> bool:
+    """Whether Spark would broadcast a side reading these files: their size is within
+    ``spark.sql.autoBroadcastJoinThreshold`` (a broadcast join has no skewed
+    partition, so hot keys need no salt)."""
+    spark = df.sparkSession
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    limit = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
+    return 0 <= input_bytes(df) <= limit
+
+
 def tracked_hash(df: DataFrame) -> DataFrame:
     """Add ``record_hash``, the fingerprint of (customer_name, city, segment)."""
     return df.withColumn("record_hash", record_hash(F.col("customer_name"), F.col("city"), F.col("segment")))
@@ -124,6 +146,7 @@ def fact_orders(
     discount_once: bool = False,
     extra: tuple[str, ...] = (),
     hot_keys: int = 0,
+    hot_products: int | None = None,
 ) -> DataFrame:
     """Order fact: every staged order enriched with customer and product attributes,
     a date key and five money measures.
@@ -133,16 +156,21 @@ def fact_orders(
     published figures.  With ``discount_once`` gross revenue is
     ``unit_price * quantity`` and net revenue is the charged amount.  ``extra``
     columns of the staged orders pass through after the fact's own.  ``hot_keys``
-    (0 = off) salts that many of the most frequent customer and product ids, for
-    staged dimensions that come straight from their aggregate rather than storage.
+    (0 = off) salts that many of the most frequent customer ids, and
+    ``hot_products`` (default: ``hot_keys``) product ids, for staged dimensions
+    that come straight from their aggregate rather than storage.
     """
     customers = stg_customers.select("customer_id", "city", "region", "segment")
     products = stg_products.select("product_id", "category", "brand", "cost")
+    hot_products = hot_keys if hot_products is None else hot_products
     if hot_keys:
         joined = hot_key_left_join(stg_orders, customers, "customer_id", hot_keys)
-        joined = hot_key_left_join(joined, products, "product_id", hot_keys)
     else:
-        joined = stg_orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
+        joined = stg_orders.join(customers, "customer_id", "left")
+    if hot_products:
+        joined = hot_key_left_join(joined, products, "product_id", hot_products)
+    else:
+        joined = joined.join(products, "product_id", "left")
     list_value = F.col("unit_price") * F.col("quantity")
     discount_amount = list_value * F.col("discount")
     if discount_once:

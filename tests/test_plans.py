@@ -30,7 +30,8 @@ def test_unused_dimension_joins_are_removed(spark):
 
 def test_salted_joins_read_only_the_dimension_key_when_unused(spark):
     b = StarBuild.from_folder(spark, data_dir("sf0.001"))
-    p = plan_of(analytics.payment_split(b.fact_orders))
+    salted = StarBuild(spark, b.orders, b.customers, b.products, hot_keys=32)
+    p = plan_of(analytics.payment_split(salted.fact_orders))
     scans = [line for line in p.split("\n") if "shop_customers" in line]
     assert scans and all("ReadSchema: struct<customer_id:string>" in line for line in scans)
 
@@ -69,3 +70,14 @@ def test_year_slicer_reaches_published_fact_scan(spark, scratch_dir):
     p = plan_of(analytics.headline_kpis(fact, year=2023, region="South"))
     assert "PartitionFilters: [isnotnull(order_year" in p
     assert "PushedFilters: [IsNotNull(status), IsNotNull(region), EqualTo(status,completed), EqualTo(region,South)]" in p
+
+
+def test_hot_keys_are_salted_only_for_dimensions_too_large_to_broadcast(spark):
+    b = StarBuild.from_folder(spark, data_dir("sf0.001"))
+    assert b._salting == {"hot_keys": 0, "hot_products": 0}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        assert StarBuild.from_folder(spark, data_dir("sf0.001"))._salting == {"hot_keys": 32, "hot_products": 32}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
