@@ -71,8 +71,12 @@ def hot_key_left_join(
     return salted_facts.join(salted_dim, [key, "_salt"], "left").drop("_salt")
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads (file-system metadata only)."""
+def input_bytes(df: DataFrame, stop_above: int | None = None) -> int:
+    """Total size of the files a DataFrame reads (file-system metadata only).
+
+    With ``stop_above``, counting stops once the total passes it, so a table of many
+    files costs only as many metadata calls as it takes to cross that size.
+    """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -80,6 +84,8 @@ def input_bytes(df: DataFrame) -> int:
     for f in df.inputFiles():
         p = jvm.org.apache.hadoop.fs.Path(f)
         total += p.getFileSystem(conf).getFileStatus(p).getLen()
+        if stop_above is not None and total > stop_above:
+            break
     return total
 
 
@@ -90,7 +96,7 @@ def broadcastable(df: DataFrame) -> bool:
     spark = df.sparkSession
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     limit = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
-    return 0 <= input_bytes(df) <= limit
+    return 0 <= limit and input_bytes(df, stop_above=limit) <= limit
 
 
 def tracked_hash(df: DataFrame) -> DataFrame:
