@@ -66,6 +66,11 @@ def test_transform_overwrites_and_reports(spark, scratch_dir):
     second = dict(jobs.transform(spark, wh).collect())
     b = StarBuild.from_folder(spark, data_dir("sf0.001"))
     assert first == second == {n: b.table(n).count() for n in first} and len(first) == 10
+    # Two runs on the same input leave identical tables (two versions each).
+    for name in first:
+        layer = jobs.table_layer(name)
+        older, newer = wh.versions(name, layer)[-2:]
+        assert same_rows(spark.read.parquet(older), spark.read.parquet(newer)), name
     stats = {r["table_name"]: r for r in jobs.table_stats(spark, wh).collect()}
     assert stats["fact_orders"]["column_count"] == 24 and stats["fact_orders"]["file_count"] >= 1
     tables, report = load_dashboard_tables(wh)
