@@ -117,3 +117,13 @@ def test_a_failing_stage_is_reported_not_raised(spark, clean_raw, scratch_dir):
         read_table(spark, clean_raw, name).write.parquet(table_path(broken, name))
     report = [(r["stage"], r["status"]) for r in jobs.full_refresh(spark, broken, wh).orderBy("position").collect()]
     assert report == [("extract", "succeeded"), ("transform", "succeeded"), ("quality_gate", "succeeded"), ("load", "failed")]
+
+
+def test_command_line_refresh(spark, clean_raw, scratch_dir, capsys):
+    from orderstar.__main__ import main
+
+    code = main(["refresh", "--raw", clean_raw, "--warehouse", os.path.join(scratch_dir, "wh")])
+    out = capsys.readouterr().out
+    assert code == 0 and "4. load: succeeded" in out
+    code = main(["refresh", "--raw", data_dir("sf0.001"), "--warehouse", os.path.join(scratch_dir, "wh2")])
+    assert code == 1 and "1. extract: failed" in capsys.readouterr().out
