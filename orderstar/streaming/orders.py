@@ -36,6 +36,7 @@ from orderstar.functions.money import mean_from_units, total_from_units, units
 from orderstar.operators import staging, star
 from orderstar.operators.dedup import keep_first
 from orderstar.schemas import MART_MONTHLY_REVENUE_COLUMNS, ORDERS, RAW_SCHEMAS, STG_ORDERS_COLUMNS
+from orderstar.sources.layers import Warehouse
 
 # The pandas functions below run in executor Python workers; shipping them by
 # value means executors need not have this package installed.
@@ -276,8 +277,24 @@ class OrderStream:
     def __init__(self, spark: SparkSession, root: str, stg_customers: DataFrame, stg_products: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stg_customers = stg_customers
-        self.stg_products = stg_products
+        self._dims = Warehouse(spark, f"{self.root}/_dimensions")
+        self._given = {"stg_customers": stg_customers, "stg_products": stg_products}
+
+    def _dimension(self, name: str) -> DataFrame:
+        """The staged dimension the stream joins, written once when the stream first
+        starts: every batch, and every restart, reads the same table instead of
+        deduplicating the raw dimension again."""
+        if not self._dims.exists(name):
+            self._dims.save(self._given[name], name)
+        return self._dims.load(name)
+
+    @property
+    def stg_customers(self) -> DataFrame:
+        return self._dimension("stg_customers")
+
+    @property
+    def stg_products(self) -> DataFrame:
+        return self._dimension("stg_products")
 
     @property
     def checkpoint(self) -> str:
@@ -288,7 +305,7 @@ class OrderStream:
         path = _batch_dir(self.root, CHANGES, batch_id)
         batch.write.mode("overwrite").parquet(path)
         changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(path)
-        parts, customers = revenue_deltas(changes, self.stg_customers, self.stg_products)
+        parts, customers = revenue_deltas(changes, self._customers, self._products)
         outputs = {
             STATUS: status_deltas(changes),
             REJECTIONS: rejection_deltas(changes),
@@ -313,6 +330,7 @@ class OrderStream:
         reader = self.spark.readStream.schema(RAW).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        self._customers, self._products = self.stg_customers, self.stg_products
         changes = first_copy_changes(reader.parquet(stream_source(self.spark, source)))
         writer = changes.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
