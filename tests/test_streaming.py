@@ -68,3 +68,15 @@ def test_earlier_copy_arriving_later_replaces_the_first(spark, scratch_dir):
     assert [r["order_id"] for r in stream.staged_orders().collect()] == ["B"]
     assert dict(stream.status_counts().collect()) == {"pending": 1}
     assert dict(stream.rejection_counts().collect()) == {"duplicate": 1, "negative_amount": 1}
+
+
+def test_command_line_stream(spark, scratch_dir, capsys):
+    from orderstar.__main__ import main
+    from orderstar.sources.raw import table_path
+
+    folder = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "stream")
+    assert main(["stream", "--source", table_path(folder, "shop_orders"), "--raw", folder, "--root", root, "--compact"]) == 0
+    printed = dict(line.split(": ") for line in capsys.readouterr().out.strip().splitlines())
+    expected = {r["status"]: str(r["order_count"]) for r in analytics.status_distribution(StarBuild.from_folder(spark, folder).fact_orders).collect()}
+    assert printed == expected
