@@ -13,8 +13,9 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for tables and stream checkpoints.
 
     ``orderstar.warehouse.dir`` when set; otherwise the cluster's checkpoint folder
-    (``spark.checkpoint.dir``), which every executor can reach; otherwise Spark's
-    SQL warehouse folder.
+    (``spark.checkpoint.dir``), which every executor can reach.  A local session
+    without either writes below Spark's SQL warehouse folder; on a cluster that
+    folder may be one machine's own disk, so there a setting is required.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
@@ -22,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     cp = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if cp:
         return cp.rstrip("/") + "/orderstar"
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderstar"
 
 
