@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.llm import byte_bpe, sharding, simhash, token_records
+from orderstar.llm import byte_bpe, contamination, quality_net, sharding, simhash, token_records
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,3 +37,13 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents placed in 40 shards by their ids."""
     return sharding.shard_layout(documents(spark, sf_dir))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document scored by a network that learns from the labelled ones."""
+    return quality_net.quality_scores(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return contamination.report(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
