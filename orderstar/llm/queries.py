@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.llm import byte_bpe, contamination, quality_net, sharding, simhash, token_records
+from orderstar.llm import boilerplate, byte_bpe, contamination, licences, quality_net, sharding, simhash, substrings, token_records
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,3 +47,18 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return contamination.report(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices found in every document."""
+    return licences.licence_notices(documents(spark, sf_dir))
+
+
+def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repetition measures of every document, and whether it stays without its site's common lines."""
+    return boilerplate.quality_rules(documents(spark, sf_dir))
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without long substrings that earlier documents hold."""
+    return substrings.report(documents(spark, sf_dir))
