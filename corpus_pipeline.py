@@ -4,17 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.llm import simhash
+from orderstar.llm import byte_bpe, contamination, quality_net, simhash, substrings
+from orderstar.llm.queries import tokenizer_file
 from orderstar.llm.tables import written
 
 
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality network rejects."""
+    return quality_net.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     return simhash.keep_one_each(docs)
 
 
+def first_copies_of_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that an earlier document holds out of the texts."""
+    return substrings.keep_first_copies(docs)
+
+
+def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage."""
+    return contamination.keep_clean(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the texts; ids and the end of each token's bytes are packed integers."""
+    return byte_bpe.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
 STAGES = [
+    ("quality classifier", good_quality),
     ("SimHash near-dedup", one_of_each_group),
+    ("suffix-array dedup", first_copies_of_passages),
+    ("benchmark decontamination", free_of_benchmarks),
+    ("byte-level BPE", token_ids),
 ]
 
 
