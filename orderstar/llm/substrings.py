@@ -58,7 +58,8 @@ def smallest_hashes(data: np.ndarray) -> np.ndarray:
         step = min(width, wanted - width)
         hashes = np.minimum(hashes[:-step], hashes[step:])
         width += step
-    return hashes
+    hashes *= np.uint64(0x9E3779B97F4A7C15)  # smallest hashes are small numbers; spread them again
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
