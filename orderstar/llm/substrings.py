@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -175,6 +176,11 @@ def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
+def sliced(data: bytes, at: np.ndarray) -> list[bytes]:
+    """The parts of ``data`` between neighbouring places."""
+    return [data[i:j] for i, j in pairwise(at.tolist())]
+
+
 def sorted_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """(segment, low, high, first): the smallest owner of each run of a segment's windows."""
     column = {c: np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("keys", "<i8"), ("owners", "<i8"), ("sizes", "<i8"), ("copies", "<i8"), ("bytes", "u1"))}
@@ -225,12 +231,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 bucket = (hashes[one] % np.uint64(buckets)).astype(np.int64)
                 by = np.argsort(bucket, kind="stable")
                 one, copies, bucket = one[by], copies[by], bucket[by]
-                for part in np.split(np.arange(len(one)), np.flatnonzero(np.diff(bucket)) + 1):
-                    mine = one[part]
-                    yield pd.DataFrame([{
-                        "bucket": bucket[part[0]], "keys": keys[mine].tobytes(), "owners": owners[mine].tobytes(), "sizes": sizes[mine].astype("<i8").tobytes(),
-                        "copies": copies[part].astype("<i8").tobytes(), "bytes": gathered(data, begin[mine], sizes[mine]).tobytes(),
-                    }])
+                new = np.flatnonzero(np.diff(bucket, prepend=-1))
+                whole = {"keys": keys[one], "owners": owners[one], "sizes": sizes[one].astype("<i8"), "copies": copies.astype("<i8")}
+                bytes_before = np.append(0, np.cumsum(sizes[one]))[np.append(new, len(one))]
+                rows = {c: sliced(v.tobytes(), 8 * np.append(new, len(one))) for c, v in whole.items()}
+                yield pd.DataFrame({"bucket": bucket[new], **rows, "bytes": sliced(gathered(data, begin[one], sizes[one]).tobytes(), bytes_before)})
                 yield pd.DataFrame({"bucket": -1, "doc": ids[text], "text_key": text_keys[text], "start": start, "segment": keys})
 
     schema = "bucket long, keys binary, owners binary, sizes binary, copies binary, bytes binary, doc long, text_key long, start long, segment long"
