@@ -1,11 +1,9 @@
 """Keep-first deduplication.
 
-One row per key: the copy with the earliest load time.  Expressed as a grouped
-``min`` over a struct led by the ordering column, so Spark combines copies on the
-map side before the shuffle: a key with millions of copies ships one row per map
-task instead of landing whole in one reducer, as a window would.  Copies equal in
-key and load time are identical, and the remaining struct fields make the choice
-deterministic anyway.
+One row per key: the copy with the earliest load time.  Each column is a grouped
+``min_by`` of its own, so Spark combines copies on the map side before the shuffle (a
+key with millions of copies ships one row per map task) and reads only the columns
+that a query uses.  Copies equal in key and load time are identical.
 """
 
 from __future__ import annotations
@@ -19,10 +17,9 @@ def keep_first(df: DataFrame, key: str, order_by: str = "created_at") -> DataFra
 
     Columns and their order are unchanged.  A NULL key forms one group.
     """
-    rest = [c for c in df.columns if c not in (key, order_by)]
-    first = F.min(F.struct(order_by, *rest)).alias("_first")
-    picked = df.groupBy(key).agg(first)
-    return picked.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in df.columns])
+    loaded = F.struct(order_by)  # a struct, since min_by passes over rows without an order value
+    rest = [F.min_by(c, loaded).alias(c) for c in df.columns if c != key]
+    return df.groupBy(key).agg(*rest).select(*df.columns)
 
 
 def duplicate_count(df: DataFrame, key: str) -> DataFrame:

@@ -119,7 +119,8 @@ def enrich_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
         "_day", F.to_date("order_date")
     )
     h = history.select(
-        F.col("customer_id").alias("_cid"), "valid_from", "valid_to",
+        # An expression of the key, so that adaptive execution may split a hot customer's partition.
+        F.concat("customer_id", F.lit("")).alias("_cid"), "valid_from", "valid_to",
         F.col("city").alias("city_at_order"), F.col("region").alias("region_at_order"),
         F.col("segment").alias("segment_at_order"),
     )

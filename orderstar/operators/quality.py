@@ -208,13 +208,19 @@ def unmatched_order_keys(fact: DataFrame, stg_customers: DataFrame, stg_products
 
     def report(dimension: str, key: str, dim: DataFrame) -> DataFrame:
         known = dim.select(key).distinct().withColumn("_known", F.lit(True))
-        joined = fact.select(key, "status").join(known, key, "left")
+        # Counted by id first, so that a hot id is one row in the join.
+        orders = fact.groupBy(key).agg(F.count("*").alias("n"), F.count_if(F.col("status") == "completed").alias("completed"))
+        joined = orders.join(known, key, "left")
         unknown = F.col(key).isNotNull() & F.col("_known").isNull()
+
+        def total(column: str, rows) -> Column:
+            return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
+
         return joined.agg(
-            F.count_if(F.col(key).isNull()).alias("null_key_orders"),
-            F.count_if(unknown).alias("unknown_key_orders"),
-            F.count_distinct(F.when(unknown, F.col(key))).alias("unknown_keys"),
-            F.count_if(unknown & (F.col("status") == "completed")).alias("completed_unknown_orders"),
+            total("n", F.col(key).isNull()).alias("null_key_orders"),
+            total("n", unknown).alias("unknown_key_orders"),
+            F.count_if(unknown).alias("unknown_keys"),
+            total("completed", unknown).alias("completed_unknown_orders"),
         ).select(F.lit(dimension).alias("dimension"), "*")
 
     return report("customer", "customer_id", stg_customers).unionByName(

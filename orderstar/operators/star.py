@@ -33,70 +33,15 @@ from orderstar.schemas import (
 )
 
 
-# How many of the most frequent join keys are joined by broadcast instead of by
-# shuffle; the broadcast side holds at most this many dimension rows.
-HOT_KEYS = 32
+def dimension_join(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left join of ``facts`` to ``dim``, which is unique on ``key``.
 
-
-def hot_key_left_join(
-    facts: DataFrame, dim: DataFrame, key: str, hot: int = HOT_KEYS, spread: int | None = None, salt_by: str = "order_id"
-) -> DataFrame:
-    """Left join of ``facts`` to ``dim`` (unique on ``key``) that keeps hot keys out of
-    single tasks.
-
-    The ``hot`` most frequent non-NULL keys of ``facts`` (a bounded top-k from a
-    partially aggregated count) and NULL keys are salted: their fact rows get a salt
-    from a hash of ``salt_by``, and only those at most ``hot`` dimension rows are
-    repeated once per salt value.  The join on (key, salt) then spreads a key that
-    holds a third of all facts over ``spread`` tasks (default: the shuffle
-    partition count); every other key keeps salt 0 and joins as usual.
+    The dimension joins on an expression of its key.  Its deduplication has already
+    partitioned it by the key itself; reusing that partitioning would keep adaptive
+    execution from splitting the partition of a key that holds many facts.
     """
-    if spread is None:
-        try:
-            spread = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        except ValueError:
-            spread = 200
-    s = max(1, spread)
-    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # At most ``hot`` rows, so the broadcasts below are bounded.
-    top = counts.orderBy(F.col("_n").desc(), F.col(key)).limit(hot).select(key, F.lit(True).alias("_hot"))
-    salted_facts = facts.join(F.broadcast(top), key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot").isNotNull() | F.col(key).isNull(), F.pmod(F.xxhash64(F.col(salt_by)), F.lit(s)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).drop("_hot")
-    salts = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(s - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.join(F.broadcast(top), key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
-    return salted_facts.join(salted_dim, [key, "_salt"], "left").drop("_salt")
-
-
-def input_bytes(df: DataFrame, stop_above: int | None = None) -> int:
-    """Total size of the files a DataFrame reads (file-system metadata only).
-
-    With ``stop_above``, counting stops once the total passes it, so a table of many
-    files costs only as many metadata calls as it takes to cross that size.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-        if stop_above is not None and total > stop_above:
-            break
-    return total
-
-
-def broadcastable(df: DataFrame) -> bool:
-    """Whether Spark would broadcast a side reading these files: their size is within
-    ``spark.sql.autoBroadcastJoinThreshold`` (a broadcast join has no skewed
-    partition, so hot keys need no salt)."""
-    spark = df.sparkSession
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    limit = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
-    return 0 <= limit and input_bytes(df, stop_above=limit) <= limit
+    keyed = dim.withColumn("_join_key", F.concat(F.col(key), F.lit(""))).drop(key)
+    return facts.join(keyed, F.col(key) == F.col("_join_key"), "left").drop("_join_key")
 
 
 def tracked_hash(df: DataFrame) -> DataFrame:
@@ -147,12 +92,10 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
 
 def fact_orders(
     stg_orders: DataFrame,
-    stg_customers: DataFrame,
-    stg_products: DataFrame,
+    stg_customers: DataFrame | None,
+    stg_products: DataFrame | None,
     discount_once: bool = False,
     extra: tuple[str, ...] = (),
-    hot_keys: int = 0,
-    hot_products: int | None = None,
 ) -> DataFrame:
     """Order fact: every staged order enriched with customer and product attributes,
     a date key and five money measures.
@@ -161,22 +104,18 @@ def fact_orders(
     (``net_revenue = amount - unit_price * quantity * discount``), matching the
     published figures.  With ``discount_once`` gross revenue is
     ``unit_price * quantity`` and net revenue is the charged amount.  ``extra``
-    columns of the staged orders pass through after the fact's own.  ``hot_keys``
-    (0 = off) salts that many of the most frequent customer ids, and
-    ``hot_products`` (default: ``hot_keys``) product ids, for staged dimensions
-    that come straight from their aggregate rather than storage.
+    columns of the staged orders pass through after the fact's own.  Without a
+    dimension (None) its join is left out, and so are the columns that need it.
     """
-    customers = stg_customers.select("customer_id", "city", "region", "segment")
-    products = stg_products.select("product_id", "category", "brand", "cost")
-    hot_products = hot_keys if hot_products is None else hot_products
-    if hot_keys:
-        joined = hot_key_left_join(stg_orders, customers, "customer_id", hot_keys)
+    joined, missing = stg_orders, set()
+    if stg_customers is None:
+        missing |= {"city", "region", "segment"}
     else:
-        joined = stg_orders.join(customers, "customer_id", "left")
-    if hot_products:
-        joined = hot_key_left_join(joined, products, "product_id", hot_products)
+        joined = dimension_join(joined, stg_customers.select("customer_id", "city", "region", "segment"), "customer_id")
+    if stg_products is None:
+        missing |= {"category", "brand", "cogs", "gross_profit"}
     else:
-        joined = joined.join(products, "product_id", "left")
+        joined = dimension_join(joined, stg_products.select("product_id", "category", "brand", "cost"), "product_id")
     list_value = F.col("unit_price") * F.col("quantity")
     discount_amount = list_value * F.col("discount")
     if discount_once:
@@ -185,16 +124,17 @@ def fact_orders(
     else:
         gross = F.col("amount")
         net = gross - discount_amount
-    cogs = F.col("cost") * F.col("quantity")
     measured = joined.select(
         "*",
         date_key(F.col("order_date")).alias("date_id"),
         discount_amount.alias("discount_amount"),
         gross.alias("gross_revenue"),
         net.alias("net_revenue"),
-        cogs.alias("cogs"),
-    ).withColumn("gross_profit", F.col("net_revenue") - F.col("cogs"))
-    return measured.select(*FACT_ORDERS_COLUMNS, *extra)
+    )
+    if stg_products is not None:
+        measured = measured.withColumn("cogs", F.col("cost") * F.col("quantity"))
+        measured = measured.withColumn("gross_profit", F.col("net_revenue") - F.col("cogs"))
+    return measured.select(*(c for c in FACT_ORDERS_COLUMNS if c not in missing), *extra)
 
 
 def _fact_sql(discount_once: bool) -> str:

@@ -27,17 +27,10 @@ class StarBuild:
         products: DataFrame,
         calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
         first_orders: DataFrame | None = None,
-        hot_keys: int | None = None,
     ):
         """``first_orders``, when given, are the already deduplicated raw orders
-        (see ``staging.first_order_copies``) and replace deduplicating ``orders``.
-        ``hot_keys`` is passed to ``star.fact_orders``.  The staged dimensions here
-        come straight from their aggregate, so adaptive execution cannot split a hot
-        key's partition; by default (``None``) the top ``star.HOT_KEYS`` keys of a
-        dimension are salted unless that dimension's raw files are small enough to
-        broadcast, when no partition can be skewed."""
+        (see ``staging.first_order_copies``) and replace deduplicating ``orders``."""
         self.spark = spark
-        self.hot_keys = hot_keys
         self.orders = orders
         self._first_orders = first_orders
         self.customers = customers
@@ -81,23 +74,16 @@ class StarBuild:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.fact_orders(self.stg_orders, self.stg_customers, self.stg_products, **self._salting)
+        return star.fact_orders(self.stg_orders, self.stg_customers, self.stg_products)
 
     @cached_property
     def fact_orders_discount_once(self) -> DataFrame:
-        return star.fact_orders(
-            self.stg_orders, self.stg_customers, self.stg_products, discount_once=True, **self._salting
-        )
+        return star.fact_orders(self.stg_orders, self.stg_customers, self.stg_products, discount_once=True)
 
     @cached_property
-    def _salting(self) -> dict[str, int]:
-        if self.hot_keys is not None:
-            return {"hot_keys": self.hot_keys, "hot_products": self.hot_keys}
-
-        def keys_for(raw: DataFrame) -> int:
-            return 0 if star.broadcastable(raw) else star.HOT_KEYS
-
-        return {"hot_keys": keys_for(self.customers), "hot_products": keys_for(self.products)}
+    def order_measures(self) -> DataFrame:
+        """The fact without dimension columns and costs, for reports that use none."""
+        return star.fact_orders(self.stg_orders, None, None)
 
     @cached_property
     def mart_monthly_revenue(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from orderstar.operators import analytics, approx, history, profiling, quality, staging
 from orderstar.plans import jobs
-from orderstar.plans.build import StarBuild
+from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
 from orderstar.schemas import (
     CUSTOMERS,
     ORDERS,
@@ -24,7 +24,7 @@ from orderstar.schemas import (
     SNAPSHOTS,
 )
 from orderstar.session import run_warehouse
-from orderstar.sources.layers import MART, PROCESSED, same_rows, storage_cast as cast_for_storage
+from orderstar.sources.layers import MART, PROCESSED, STAGING, same_rows, storage_cast as cast_for_storage
 from orderstar.sources.raw import read_raw, read_stored, read_table
 
 # Default parameters of the point-in-time queries.
@@ -88,8 +88,10 @@ def mart_product_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw order row staging drops, unchanged, with the reason it was dropped."""
-    return staging.quarantine_orders(read_table(spark, folder, ORDERS))
+    """Every raw order row staging drops, unchanged, with the reason it was dropped; written as a table."""
+    wh = run_warehouse(spark, "quarantine")
+    wh.save(staging.quarantine_orders(read_table(spark, folder, ORDERS)), "quarantine_orders", STAGING)
+    return wh.load("quarantine_orders", STAGING)
 
 
 # Dashboard.
@@ -111,12 +113,17 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard headline figures of completed orders (no slicer set)."""
-    return analytics.headline_kpis(_build(spark, folder).fact_orders)
+    return analytics.headline_kpis(_build(spark, folder).order_measures)
+
+
+def headline_kpis_sliced(spark: SparkSession, folder: str, year: int = 2023, region: str = "south", category: str = "Furniture") -> DataFrame:
+    """The headline figures of one year, region and category, each compared exactly as spelled."""
+    return analytics.headline_kpis(_build(spark, folder).fact_orders, year, region, category)
 
 
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Percent of all orders that were cancelled."""
-    return analytics.cancellation_rate(_build(spark, folder).fact_orders)
+    return analytics.cancellation_rate(_build(spark, folder).order_measures)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,12 +138,12 @@ def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Order count per status over the whole fact."""
-    return analytics.status_distribution(_build(spark, folder).fact_orders)
+    return analytics.status_distribution(_build(spark, folder).order_measures)
 
 
 def payment_split(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue per payment method."""
-    return analytics.payment_split(_build(spark, folder).fact_orders)
+    return analytics.payment_split(_build(spark, folder).order_measures)
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +203,7 @@ def clv_bucket_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekend_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
     """Completed orders, revenue and mean value on weekends against weekdays."""
-    return analytics.weekend_revenue_split(_build(spark, folder).fact_orders)
+    return analytics.weekend_revenue_split(_build(spark, folder).order_measures)
 
 
 def dashboard_panels_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +222,7 @@ def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared quality rule evaluated on the built tables, with violations and status."""
     b = _build(spark, folder)
-    tables = {n: b.table(n) for n in ("fact_orders", "dim_customers", "dim_products", "dim_date", "mart_monthly_revenue")}
+    tables = {n: b.table(n) for n in PUBLISHED_TABLES}
     rules = quality.load_rules(read_table(spark, folder, QUALITY_RULES))
     return quality.evaluate_rules(spark, rules, tables)
 
@@ -238,7 +245,7 @@ def unmatched_order_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Fact orders whose date key is missing or outside the calendar dimension."""
-    return profiling.orders_outside_calendar(_build(spark, folder).fact_orders)
+    return profiling.orders_outside_calendar(_build(spark, folder).order_measures)
 
 
 def customer_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,12 +278,12 @@ def utc_instant(text: str):
 # Approximate panels.
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mart groups with an HLL estimate of distinct customers."""
-    return approx.approx_distinct_customers_monthly(_build(spark, folder).fact_orders)
+    return approx.approx_distinct_customers_monthly(_build(spark, folder).order_measures)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of completed order value per month."""
-    return approx.approx_order_value_quantiles(_build(spark, folder).fact_orders)
+    return approx.approx_order_value_quantiles(_build(spark, folder).order_measures)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +320,7 @@ def customer_history_as_of(spark: SparkSession, folder: str, as_of: str = HISTOR
 
 def customer_as_of_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with the customer's city, region and segment on the order date."""
-    return history.enrich_as_of(_build(spark, folder).fact_orders, _history(spark, folder))
+    return history.enrich_as_of(_build(spark, folder).order_measures, _history(spark, folder))
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +337,7 @@ def ingest_validate_raw(spark: SparkSession, folder: str) -> DataFrame:
 def transform_star_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Transform stage: write staging, dimensions, fact and marts; report row counts."""
     wh = run_warehouse(spark, "transform")
-    jobs.extract(spark, folder, wh, strict=False)
+    _copy_raw(spark, folder, wh)
     return jobs.transform(spark, wh)
 
 

@@ -119,15 +119,16 @@ class Warehouse:
         return TableStats(name, df.count(), len(df.columns), len(files))
 
 
-def storage_cast(df: DataFrame, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Timestamp columns as text for consumers that cannot read timestamps.
+def storage_cast(df: DataFrame) -> DataFrame:
+    """Timestamp columns as ``yyyy-MM-dd HH:mm:ss`` text for consumers that cannot read timestamps.
 
     Column order is unchanged and NULL stays NULL (never text such as NaT).
     """
     out = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            out.append(F.date_format(F.col(f.name), timestamp_format).alias(f.name))
+            # A plain cast keeps a timestamp without time zone out of the session's zone.
+            out.append(F.substring(F.col(f.name).cast("string"), 1, 19).alias(f.name))
         else:
             out.append(F.col(f.name))
     return df.select(*out)

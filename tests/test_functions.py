@@ -94,3 +94,23 @@ def test_record_hash_separates_moved_values(spark):
     df = spark.createDataFrame([("a", None, "x"), (None, "a", "x"), ("a", None, "x"), (None, None, None)], "n string, c string, s string")
     h = [r[0] for r in df.select(record_hash(F.col("n"), F.col("c"), F.col("s"))).collect()]
     assert h[0] == h[2] and h[0] != h[1] and h[3] not in (h[0], h[1]) and all(h)
+
+
+def test_a_date_followed_by_a_line_break_is_no_date(spark):
+    from orderstar.functions.dates import parse_date, parse_order_timestamp
+
+    df = spark.createDataFrame([("2023-01-15\n",), ("2023-01-15",)], "s string")
+    rows = df.select(parse_date(F.col("s")).alias("d"), parse_order_timestamp(F.col("s")).alias("t")).collect()
+    assert [r.d is None and r.t is None for r in rows] == [True, False]
+
+
+def test_storage_text_of_local_times_ignores_the_session_zone(spark):
+    from orderstar.sources.layers import storage_cast
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # 02:30 did not exist in New York on this day
+        row = storage_cast(spark.sql("SELECT TIMESTAMP_NTZ'2023-03-12 02:30:00' AS t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row.t == "2023-03-12 02:30:00"

@@ -17,23 +17,17 @@ def test_core_plans_have_no_python_evaluation(spark):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "FlatMapGroupsInPandas" not in p
 
 
-def test_unused_dimension_joins_are_removed(spark):
-    # Staged dimensions are unique on their key, so Catalyst drops a plain left
-    # join whose columns a query does not use.
+def test_reports_without_dimensions_join_and_read_none(spark):
     b = StarBuild.from_folder(spark, data_dir("sf0.001"))
-    plain = StarBuild(spark, b.orders, b.customers, b.products, hot_keys=0)
-    p = plan_of(analytics.payment_split(plain.fact_orders))
+    p = plan_of(analytics.payment_split(b.order_measures))
     assert "shop_customers" not in p and "shop_products" not in p and "Join" not in p
-    p = plan_of(analytics.top_categories(plain.fact_orders))
-    assert "shop_customers" not in p and "shop_products" in p
 
 
-def test_salted_joins_read_only_the_dimension_key_when_unused(spark):
+def test_deduplication_reads_only_the_columns_in_use(spark):
     b = StarBuild.from_folder(spark, data_dir("sf0.001"))
-    salted = StarBuild(spark, b.orders, b.customers, b.products, hot_keys=32)
-    p = plan_of(analytics.payment_split(salted.fact_orders))
-    scans = [line for line in p.split("\n") if "shop_customers" in line]
-    assert scans and all("ReadSchema: struct<customer_id:string>" in line for line in scans)
+    p = plan_of(analytics.status_distribution(b.order_measures))
+    scan = next(line for line in p.split("\n") if "ReadSchema" in line)
+    assert "created_at" in scan and "status" in scan and "payment_method" not in scan and "unit_price" not in scan
 
 
 def test_published_fact_scan_reads_only_needed_columns(spark, scratch_dir):
@@ -70,14 +64,3 @@ def test_year_slicer_reaches_published_fact_scan(spark, scratch_dir):
     p = plan_of(analytics.headline_kpis(fact, year=2023, region="South"))
     assert "PartitionFilters: [isnotnull(order_year" in p
     assert "PushedFilters: [IsNotNull(status), IsNotNull(region), EqualTo(status,completed), EqualTo(region,South)]" in p
-
-
-def test_hot_keys_are_salted_only_for_dimensions_too_large_to_broadcast(spark):
-    b = StarBuild.from_folder(spark, data_dir("sf0.001"))
-    assert b._salting == {"hot_keys": 0, "hot_products": 0}
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    try:
-        assert StarBuild.from_folder(spark, data_dir("sf0.001"))._salting == {"hot_keys": 32, "hot_products": 32}
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

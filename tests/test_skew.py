@@ -6,10 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.operators import staging, star
+from orderstar.operators import history, staging, star
 from orderstar.schemas import ORDERS, RAW_SCHEMAS
 from orderstar.sources.layers import STAGING, Warehouse
-from tests.helpers import assert_same_rows, spark_frame
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,20 +79,18 @@ def test_staging_read_back_lets_adaptive_execution_split_the_hot_customer(skew_s
     assert "SortMergeJoin(skew=true) [customer_id" in plan
 
 
-def test_hot_keys_are_salted_with_the_same_rows(skew_session):
-    spark = skew_session
-    orders, customers, products = skewed_tables(spark)
-    so, sc, sp = staging.stg_orders(orders), staging.stg_customers(customers), staging.stg_products(products)
-    plain = star.fact_orders(so, sc, sp)
-    salted = star.fact_orders(so, sc, sp, hot_keys=4)
-    assert_same_rows(salted, spark_frame(plain), rel=0)
-    plan = final_plan(salted.select("order_id", "customer_id", "city"))
-    assert "SortMergeJoin" in plan and "_salt" in plan
-    # The hot customer's rows now spread over many join partitions.
-    spread = (
-        salted.filter(F.col("customer_id") == "CUST-HOT")
-        .select(F.spark_partition_id().alias("p"))
-        .distinct()
-        .count()
-    )
-    assert spread > 4
+def test_a_fact_built_from_raw_tables_splits_the_hot_customer(skew_session):
+    orders, customers, products = skewed_tables(skew_session)
+    fact = star.fact_orders(staging.stg_orders(orders), staging.stg_customers(customers), staging.stg_products(products))
+    assert fact.count() == 30_000
+    assert "SortMergeJoin(skew=true) [customer_id" in final_plan(fact.select("order_id", "customer_id", "city"))
+
+
+def test_as_of_enrichment_splits_the_hot_customer(skew_session):
+    orders, customers, products = skewed_tables(skew_session)
+    fact = star.fact_orders(staging.stg_orders(orders), None, staging.stg_products(products))
+    versions = staging.stg_customers(customers).select("customer_id", "city", "region", "segment")
+    versions = versions.selectExpr("*", "DATE'2022-01-01' AS valid_from", "DATE'9999-12-31' AS valid_to")
+    enriched = history.enrich_as_of(fact, versions)
+    assert enriched.where("city_at_order = 'c'").count() == 30_000
+    assert "SortMergeJoin(skew=true) [customer_id" in final_plan(enriched)
