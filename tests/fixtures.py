@@ -24,37 +24,38 @@ def products(spark, rows):
 
 
 def sample_orders(spark):
-    t = ts("2023-01-15 00:00:00")
+    """Three orders; the first is sent again later with other values, which must not count."""
+    t, later = ts("2024-08-01 06:00:00"), ts("2024-09-01 06:00:00")
     return orders(
         spark,
         [
-            ("ORD_001", "C1", "P1", "2023-01-15", 2, 500.0, 0.10, 900.0, "completed", "UPI", t),
-            ("ORD_002", "C2", "P2", "2023-02-20", 1, 1500.0, 0.0, 1500.0, "pending", "Credit Card", t),
-            ("ORD_003", "C3", "P1", "2023-03-10", 3, 200.0, 0.05, 570.0, "cancelled", "COD", t),
-            ("ORD_001", "C1", "P1", "2023-01-15", 2, 500.0, 0.10, 900.0, "completed", "UPI", t),
+            ("A-17", "C1", "P1", "2024-03-09", 4, 250.0, 0.2, 999.0, "cancelled", "COD", later),
+            ("A-17", "C1", "P1", "2024-03-09", 4, 250.0, 0.2, 800.0, "completed", "COD", t),
+            ("A-18", "C2", "P2", "2024-05-06", 3, 80.0, 0.0, 240.0, "refunded", "NetBanking", t),
+            ("A-19", "C2", "P3", "2024-07-11", 1, 64.0, 0.25, 48.0, "cancelled", "UPI", t),
         ],
     )
 
 
 def sample_customers(spark):
-    t = ts("2022-01-01 00:00:00")
+    t = ts("2021-12-01 00:00:00")
     return customers(
         spark,
         [
-            ("C1", "Alice Smith", "ALICE@EMAIL.COM", "Bangalore", "South", "VIP", "2022-01-01", True, t),
-            ("C2", "bob jones", "bob@email.com", "Mumbai", "West", "Regular", "2022-06-15", True, t),
-            ("C3", "CHARLIE K", "charlie@email.com", "Delhi", "North", "New", "2023-01-01", None, t),
+            ("C1", "mira OKAFOR", "Mira@Shop.Example", "Port Ana", "East", "Regular", "2020-02-29", True, t),
+            ("C2", "LEVENT arslan", "levent@shop.example", "Nordhaven", "West", "New", "2021-11-30", None, t),
+            ("C3", "ines", "INES@shop.example", "Port Ana", "Central", "VIP", "2019-07-04", True, t),
         ],
     )
 
 
 def sample_products(spark):
-    t = ts("2022-01-01 00:00:00")
+    t = ts("2021-12-01 00:00:00")
     return products(
         spark,
         [
-            ("P1", "Electronics_P1", "Electronics", 500.0, 300.0, "Brand_1", True, t),
-            ("P2", "Clothing_P2", "Clothing", 1500.0, None, "Brand_2", True, t),
-            ("P3", "Books_P3", "Books", 200.0, 80.0, "Brand_3", False, t),
+            ("P1", "Desk lamp", "Furniture", 200.0, 75.0, "Lumo", True, t),
+            ("P2", "Green tea", "Grocery", 90.0, None, "Verd", True, t),
+            ("P3", "Rubber ball", "Sports", 40.0, 30.0, "Orbi", False, t),
         ],
     )

@@ -15,12 +15,12 @@ def test_stg_orders_fixture(spark):
     out = staging.stg_orders(fx.sample_orders(spark))
     assert tuple(out.columns) == STG_ORDERS_COLUMNS
     rows = by_key(out, "order_id")
-    assert sorted(rows) == ["ORD_001", "ORD_002", "ORD_003"]
-    assert rows["ORD_001"]["order_date"] == dt.datetime(2023, 1, 15)
-    assert (rows["ORD_001"]["order_year"], rows["ORD_001"]["order_month"], rows["ORD_001"]["order_quarter"]) == (2023, 1, 1)
-    assert [rows[k]["order_dow"] for k in sorted(rows)] == ["Sunday", "Monday", "Friday"]
+    assert sorted(rows) == ["A-17", "A-18", "A-19"]
+    assert rows["A-17"]["order_date"] == dt.datetime(2024, 3, 9)
+    assert (rows["A-17"]["order_year"], rows["A-17"]["order_month"], rows["A-17"]["order_quarter"]) == (2024, 3, 1)
+    assert [rows[k]["order_dow"] for k in sorted(rows)] == ["Saturday", "Monday", "Thursday"]
     assert [rows[k]["is_weekend"] for k in sorted(rows)] == [True, False, False]
-    assert [rows[k]["profit"] for k in sorted(rows)] == [315.0, 525.0, 199.5]
+    assert [rows[k]["profit"] for k in sorted(rows)] == [280.0, 84.0, 48.0 * 0.35]
     assert all(r["status"] in staging.VALID_STATUSES for r in rows.values())
     assert all(r["amount"] >= 0 for r in rows.values())
 
@@ -85,10 +85,10 @@ def test_stg_customers_fixture(spark):
     out = staging.stg_customers(fx.sample_customers(spark))
     assert tuple(out.columns) == STG_CUSTOMERS_COLUMNS
     rows = by_key(out, "customer_id")
-    assert [rows[k]["customer_name"] for k in ("C1", "C2", "C3")] == ["Alice Smith", "Bob Jones", "Charlie K"]
+    assert [rows[k]["customer_name"] for k in ("C1", "C2", "C3")] == ["Mira Okafor", "Levent Arslan", "Ines"]
     assert all(r["email"] == r["email"].lower() for r in rows.values())
     assert all(r["is_active"] is True for r in rows.values())
-    assert rows["C2"]["signup_date"] == dt.date(2022, 6, 15)
+    assert rows["C2"]["signup_date"] == dt.date(2021, 11, 30)
 
 
 def test_stg_customers_keeps_first_record(spark):
@@ -109,8 +109,8 @@ def test_stg_products_fixture_and_edges(spark):
     out = staging.stg_products(fx.sample_products(spark))
     assert tuple(out.columns) == STG_PRODUCTS_COLUMNS
     rows = by_key(out, "product_id")
-    assert rows["P2"]["cost"] == 750.0
-    assert [rows[k]["margin"] for k in ("P1", "P2", "P3")] == [40.0, 50.0, 60.0]
+    assert rows["P2"]["cost"] == 45.0
+    assert [rows[k]["margin"] for k in ("P1", "P2", "P3")] == [62.5, 50.0, 25.0]
     t = fx.ts("2022-01-01 00:00:00")
     edge = fx.products(
         spark,

@@ -20,26 +20,26 @@ def test_fact_fixture_measures(spark):
         r["order_id"]: (r["date_id"], r["discount_amount"], r["gross_revenue"], r["net_revenue"], r["cogs"], r["gross_profit"])
         for r in fact.collect()
     }
-    assert got["ORD_001"] == (20230115, 100.0, 900.0, 800.0, 600.0, 200.0)
-    assert got["ORD_002"] == (20230220, 0.0, 1500.0, 1500.0, 750.0, 750.0)
-    assert got["ORD_003"][0] == 20230310 and abs(got["ORD_003"][1] - 30.0) < 1e-9
-    assert (got["ORD_003"][2], got["ORD_003"][4]) == (570.0, 900.0)
-    assert abs(got["ORD_003"][3] - 540.0) < 1e-9 and abs(got["ORD_003"][5] + 360.0) < 1e-9
+    assert got == {
+        "A-17": (20240309, 200.0, 800.0, 600.0, 300.0, 300.0),
+        "A-18": (20240506, 0.0, 240.0, 240.0, 135.0, 105.0),
+        "A-19": (20240711, 16.0, 48.0, 32.0, 30.0, 2.0),
+    }
 
 
 def test_fact_discount_once(spark):
-    r = sample_build(spark).fact_orders_discount_once.filter("order_id = 'ORD_001'").first()
-    assert (r["gross_revenue"], r["net_revenue"], r["gross_profit"]) == (1000.0, 900.0, 300.0)
+    r = sample_build(spark).fact_orders_discount_once.filter("order_id = 'A-17'").first()
+    assert (r["gross_revenue"], r["net_revenue"], r["gross_profit"]) == (1000.0, 800.0, 500.0)
 
 
 def test_marts_fixture(spark):
     b = sample_build(spark)
-    assert [tuple(r) for r in b.mart_monthly_revenue.collect()] == [(2023, 1, "South", 1, 800.0, 200.0, 800.0, 1)]
+    assert [tuple(r) for r in b.mart_monthly_revenue.collect()] == [(2024, 3, "East", 1, 600.0, 300.0, 600.0, 1)]
     assert [tuple(r) for r in b.mart_customer_segments.collect()] == [
-        ("C1", "VIP", "South", 1, 800.0, 800.0, dt.datetime(2023, 1, 15), dt.datetime(2023, 1, 15), "Low")
+        ("C1", "Regular", "East", 1, 600.0, 600.0, dt.datetime(2024, 3, 9), dt.datetime(2024, 3, 9), "Low")
     ]
     assert [tuple(r) for r in b.mart_product_performance.collect()] == [
-        ("P1", "Electronics", "Brand_1", 1, 2, 800.0, 200.0, 500.0, 0.1, 25.0, 1)
+        ("P1", "Furniture", "Lumo", 1, 4, 600.0, 300.0, 250.0, 0.2, 50.0, 1)
     ]
 
 
@@ -48,7 +48,7 @@ def test_run_metrics_and_cancellation_fixture(spark):
     c = analytics.cancellation_rate(b.fact_orders).first()
     assert (c["cancelled_orders"], c["total_orders"]) == (1, 3) and abs(c["cancellation_rate"] - 100 / 3) < 1e-12
     k = analytics.kpi_labels(b.fact_orders).first()
-    assert tuple(k) == ("1", "₹0.0M", "₹800", "1", "33.3%")
+    assert tuple(k) == ("1", "₹0.0M", "₹600", "1", "33.3%")
 
 
 def test_unknown_keys_stay_in_fact_but_leave_marts(spark):
