@@ -212,38 +212,43 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     bitmap, total = repeated_hashes(docs)
     shared, buckets = docs.sparkSession.sparkContext.broadcast(bitmap), max(8, total // SEGMENTS_A_BUCKET)
 
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for b in batches:
             ids = b["doc_id"].to_numpy(np.int64)
             text_keys = b["text_key"].to_numpy(np.int64)
             for data, text, start, begin, count, hashes in segments(encoded(b["text"])):
                 keep = in_bitmap(shared.value, hashes)
-                text, start, begin, sizes, hashes = text[keep], start[keep], begin[keep], count[keep] + LENGTH - 1, hashes[keep]
-                if not len(text):
-                    continue
-                flat = gathered(data, begin, sizes).tobytes()
-                stops = np.cumsum(sizes).tolist()
-                digests = b"".join([hashlib.blake2b(flat[i:j], digest_size=8).digest() for i, j in zip([0, *stops], stops, strict=False)])
-                keys, owners = np.frombuffer(digests, "<i8"), ids[text]
-                order = np.lexsort([owners, keys])
-                first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-                one, copies = order[first], np.diff(np.append(first, len(order)))
-                bucket = (hashes[one] % np.uint64(buckets)).astype(np.int64)
-                by = np.argsort(bucket, kind="stable")
-                one, copies, bucket = one[by], copies[by], bucket[by]
-                new = np.flatnonzero(np.diff(bucket, prepend=-1))
-                whole = {"keys": keys[one], "owners": owners[one], "sizes": sizes[one].astype("<i8"), "copies": copies.astype("<i8")}
-                bytes_before = np.append(0, np.cumsum(sizes[one]))[np.append(new, len(one))]
-                rows = {c: sliced(v.tobytes(), 8 * np.append(new, len(one))) for c, v in whole.items()}
-                yield pd.DataFrame({"bucket": bucket[new], **rows, "bytes": sliced(gathered(data, begin[one], sizes[one]).tobytes(), bytes_before)})
-                yield pd.DataFrame({"bucket": -1, "doc": ids[text], "text_key": text_keys[text], "start": start, "segment": keys})
-
-    schema = "bucket long, keys binary, owners binary, sizes binary, copies binary, bytes binary, doc long, text_key long, start long, segment long"
+                text, begin, sizes = text[keep], begin[keep], count[keep] + LENGTH - 1
+                if len(text):
+                    flat = gathered(data, begin, sizes).tobytes()
+                    stops = np.cumsum(sizes).tolist()
+                    digests = b"".join([hashlib.blake2b(flat[i:j], digest_size=8).digest() for i, j in zip([0, *stops], stops, strict=False)])
+                    yield data, ids[text], text_keys[text], start[keep], begin, sizes, hashes[keep], np.frombuffer(digests, "<i8")
+
+    def by_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for data, owners, _, _, begin, sizes, hashes, keys in repeated(batches):
+            order = np.lexsort([owners, keys])
+            first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+            one, copies = order[first], np.diff(np.append(first, len(order)))
+            bucket = (hashes[one] % np.uint64(buckets)).astype(np.int64)
+            by = np.argsort(bucket, kind="stable")
+            one, copies, bucket = one[by], copies[by], bucket[by]
+            new = np.flatnonzero(np.diff(bucket, prepend=-1))
+            whole = {"keys": keys[one], "owners": owners[one], "sizes": sizes[one].astype("<i8"), "copies": copies.astype("<i8")}
+            bytes_before = np.append(0, np.cumsum(sizes[one]))[np.append(new, len(one))]
+            rows = {c: sliced(v.tobytes(), 8 * np.append(new, len(one))) for c, v in whole.items()}
+            yield pd.DataFrame({"bucket": bucket[new], **rows, "bytes": sliced(gathered(data, begin[one], sizes[one]).tobytes(), bytes_before)})
+
+    def by_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, owners, text_keys, start, _, _, _, keys in repeated(batches):
+            yield pd.DataFrame({"doc": owners, "text_key": text_keys, "start": start, "segment": keys})
+
+    # Segments hold several times the bytes they cover, so finding them twice costs less than storing them.
     ordered = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
-    sent = written(ordered.mapInPandas(lambda batches: (p.reindex(columns=[c.split()[0] for c in schema.split(", ")]) for p in each(batches)), schema), "segments")
-    inside = sent.where("bucket >= 0").select("bucket", "keys", "owners", "sizes", "copies", "bytes")
+    inside = ordered.mapInPandas(by_bucket, "bucket long, keys binary, owners binary, sizes binary, copies binary, bytes binary")
     firsts = written(inside.groupBy("bucket").applyInPandas(sorted_bucket, "segment long, low long, high long, first long"), "first-owners")
-    hits = sent.where("bucket < 0").select("doc", "text_key", "start", "segment").join(firsts, "segment").where("first < doc")
+    places = ordered.mapInPandas(by_document, "doc long, text_key long, start long, segment long")
+    hits = places.join(firsts, "segment").where("first < doc")
     doc_id = F.when(F.col("doc") < LAST_ID, F.col("doc")).alias("doc_id")
     return hits.select(doc_id, "text_key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + LENGTH).alias("end"))
 
