@@ -57,6 +57,19 @@ def _zero_units() -> Column:
     return F.lit(0).cast(UNIT_TYPE)
 
 
+def run_metrics(fact: DataFrame) -> DataFrame:
+    """Orders of any status, completed orders and their revenue and mean, distinct customers and products."""
+    done = F.col("status") == COMPLETED
+    return fact.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(done).alias("completed_orders"),
+        money_sum(F.when(done, F.col("net_revenue"))).alias("completed_revenue"),
+        money_mean(F.when(done, F.col("net_revenue"))).alias("avg_order_value"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count_distinct("product_id").alias("unique_products"),
+    )
+
+
 def headline_kpis(fact: DataFrame, year=None, region=None, category=None) -> DataFrame:
     """Orders, revenue, mean order value and distinct customers of the sliced orders."""
     return sliced(fact, year, region, category).agg(

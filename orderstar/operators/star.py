@@ -4,12 +4,8 @@ The fact joins staged orders to staged customers and products with plain
 equi-joins and lets the planner choose the strategy: both dimensions grow with
 the data, so neither is forced into a broadcast.  Adaptive execution turns a join
 into a broadcast only after measuring the dimension, and splits the partition of
-a hot customer (one wholesale account holds a tenth of all orders) when both join
-sides arrive through a shuffle, as they do when the staging tables are read
-back from storage (the refresh).  When the staged dimensions come straight from
-their deduplicating aggregate, that aggregate's partitioning feeds the join and
-no split is possible; ``hot_keys`` then salts the most frequent keys so they
-spread over many tasks (``hot_key_left_join``).
+a hot customer (one wholesale account holds a tenth of all orders); see
+``dimension_join``.
 """
 
 from __future__ import annotations

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.concurrent import run_together
-from orderstar.operators import marts, quality, staging, star
+from orderstar.operators import analytics, marts, quality, staging, star
 from orderstar.plans.build import MART_TABLES, PUBLISHED_TABLES, STAGING_TABLES, STAR_TABLES
 from orderstar.schemas import (
     CALENDAR_END,
@@ -31,10 +32,20 @@ from orderstar.schemas import (
 )
 from orderstar.sources.layers import MART, PROCESSED, PUBLISHED, STAGING, Warehouse
 from orderstar.sources.raw import read_stored, read_table
+from orderstar.sources.releases import Releases
 
 log = logging.getLogger(__name__)
 
 ROW_COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
+LOAD_RECORDS = "load_records"
+LOAD_RECORD_SCHEMA = T.StructType(
+    [T.StructField("release", T.StringType()), T.StructField("loaded_at", T.TimestampType())]
+    + [T.StructField(c, T.LongType()) for c in ("checks_passed", "checks_failed", "checks_warned", "checks_skipped")]
+    + [T.StructField("verdict", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("total_orders", "completed_orders")]
+    + [T.StructField(c, T.DoubleType()) for c in ("completed_revenue", "avg_order_value")]
+    + [T.StructField(c, T.LongType()) for c in ("unique_customers", "unique_products")]
+)
 STAGES = ("extract", "transform", "quality_gate", "load")
 
 
@@ -128,16 +139,36 @@ def built_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def load(spark: SparkSession, wh: Warehouse, rules_df: DataFrame, fact_partition_by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run the declared rules on the built tables, publish the seven star and mart
-    tables whatever the checks say, and return the check report and its summary."""
+    """Run the declared rules on the built tables and publish the seven star and mart
+    tables whatever the checks say; returns the check report and the load's record.
+
+    The report and its summary are part of the release.  The record, which
+    outlives the release, is stored once the release is complete.
+    """
     rules = quality.load_rules(rules_df)
     tables = built_tables(wh)
     suite = quality.evaluate_rules(spark, rules, tables)
-    run_together([
-        lambda n=name: wh.save(tables[n], n, PUBLISHED, partition_by=fact_partition_by if n == "fact_orders" else None)
-        for name in PUBLISHED_TABLES
-    ])
-    return suite, quality.quality_summary(suite)
+    summary = quality.quality_summary(suite)
+    releases = Releases(wh)
+    release = releases.publish(
+        {n: tables[n] for n in PUBLISHED_TABLES} | {"quality_report": suite, "quality_summary": summary},
+        partition_by={"fact_orders": fact_partition_by} if fact_partition_by else None,
+    )
+    record = load_record(spark, release, summary, releases.load("fact_orders", release))
+    wh.append(record, LOAD_RECORDS, PUBLISHED)
+    return suite, record
+
+
+def load_record(spark: SparkSession, release: str, summary: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row on a load: its check totals and verdict, and the business metrics of its fact."""
+    checks = summary.filter(F.col("table_name") == "ALL").select("passed", "failed", "warned", "skipped", "verdict").first()
+    metrics = analytics.run_metrics(fact).first()
+    return spark.createDataFrame([(release, datetime.now(UTC), *checks, *metrics)], LOAD_RECORD_SCHEMA)
+
+
+def load_records(wh: Warehouse) -> DataFrame:
+    """The records of all loads so far."""
+    return wh.load_appended(LOAD_RECORDS, LOAD_RECORD_SCHEMA, PUBLISHED)
 
 
 def stage_report(spark: SparkSession, statuses: dict[str, str]) -> DataFrame:
@@ -184,11 +215,10 @@ def full_refresh(
     return stage_report(spark, statuses)
 
 
-def published_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Row count of every published table."""
-    counts = run_together([lambda n=n: wh.load(n, PUBLISHED).count() for n in PUBLISHED_TABLES])
-    rows = [Row(table_name=n, row_count=c) for n, c in zip(PUBLISHED_TABLES, counts)]
-    return spark.createDataFrame(rows, ROW_COUNTS_SCHEMA)
+def published_row_counts(wh: Warehouse) -> DataFrame:
+    """Row count of every table in the newest release."""
+    current = Releases(wh).contents(PUBLISHED_TABLES).filter("is_current")
+    return current.select("table_name", "row_count")
 
 
 def publish_partitioned_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:

@@ -1,22 +1,23 @@
 """Staged orders maintained by merging daily loads keyed by order id.
 
-The merged state is the earliest-loaded raw copy of every order seen so far,
-rejected or not, so an order whose first copy failed staging stays out even when
-a later load re-sends a valid copy.  Merging is a keep-first union of the state
-and the load: associative, commutative and idempotent.  Merging a load twice, or
-an older load again, therefore changes nothing, and a backfill of many loads in
-one job gives exactly the state of merging them one day at a time.
-
-Each merge writes a new version of the state table (see ``Warehouse``), so a
-merge stopped half-way leaves the previous state in place.  With a table format
-that supports MERGE, the rewrite becomes an in-place upsert of the touched keys;
-the keep-first rule is the same.
+The state holds the first copy of every order within each daily load, rejected or
+not.  It is partitioned by load month: a merge adds files and rewrites none, so
+smaller partitions would only mean more small files.  Reading keeps the earliest copy over all
+loads, so an order whose first copy failed staging stays out even when a later
+load re-sends a valid copy.
+
+A merge looks only at stored copies of the dates it brings.  Copies that
+are stored already are not stored again, so merging a load twice, or an older load
+once more, changes nothing, and neither does completing a merge that was stopped
+half-way.  A backfill of many loads in one job leaves the state of merging them
+one day at a time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderstar.functions.dates import utc_day_number
 from orderstar.operators import staging
@@ -25,6 +26,7 @@ from orderstar.schemas import ORDERS, RAW_SCHEMAS
 from orderstar.sources.layers import STAGING, Warehouse
 
 STATE_TABLE = "order_first_copies"
+STATE_SCHEMA = T.StructType([*RAW_SCHEMAS[ORDERS].fields, T.StructField("load_date", T.DateType()), T.StructField("load_month", T.StringType())])
 
 
 def load_date(orders: DataFrame) -> DataFrame:
@@ -32,12 +34,6 @@ def load_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("load_date", F.date_from_unix_date(utc_day_number(F.col("created_at"))))
 
 
-def merge_orders(state: DataFrame, load: DataFrame) -> DataFrame:
-    """The state after merging one or more loads: keep-first by order id over both."""
-    cols = [f.name for f in RAW_SCHEMAS[ORDERS].fields]
-    return keep_first(state.select(*cols).unionByName(load.select(*cols)), "order_id")
-
-
 class StagedOrders:
     """The first-copy state in a warehouse and the staged orders derived from it."""
 
@@ -46,14 +42,22 @@ class StagedOrders:
         self.name = name
 
     def state(self) -> DataFrame:
-        if self.wh.exists(self.name, STAGING):
-            return self.wh.load(self.name, STAGING)
-        return self.wh.spark.createDataFrame([], RAW_SCHEMAS[ORDERS])
+        return self.wh.load_appended(self.name, STATE_SCHEMA, STAGING)
 
     def merge(self, load: DataFrame) -> None:
-        """Merge one daily load (or several) and write the new state version."""
-        self.wh.save(merge_orders(self.state(), load), self.name, STAGING)
+        """Merge one daily load, or several."""
+        dated = load_date(load.select(*RAW_SCHEMAS[ORDERS].fieldNames()))
+        oldest, newest = dated.agg(F.min("load_date"), F.max("load_date")).first()
+        if oldest is None:
+            return
+        # An order's copies of one day share its load time's date: deduplicate by both.
+        first = keep_first(dated.withColumn("_copy", F.struct("order_id", "load_date")), "_copy").drop("_copy")
+        months = F.col("load_month").between(f"{oldest:%Y-%m}", f"{newest:%Y-%m}")
+        stored = self.state().filter(months & F.col("load_date").between(oldest, newest))
+        fresh = first.join(stored, ["load_date", "order_id", "created_at"], "left_anti")
+        fresh = fresh.withColumn("load_month", F.date_format("load_date", "yyyy-MM")).select(*STATE_SCHEMA.fieldNames())
+        self.wh.append(fresh.hint("rebalance", "load_month"), self.name, STAGING, partition_by=["load_month"])
 
     def staged(self) -> DataFrame:
         """The staged orders: staging rules on the first copy of every order."""
-        return staging.clean_orders(self.state())
+        return staging.clean_orders(staging.first_order_copies(self.state().drop("load_date", "load_month")))

@@ -26,10 +26,12 @@ from orderstar.schemas import (
 from orderstar.session import run_warehouse
 from orderstar.sources.layers import MART, PROCESSED, STAGING, same_rows, storage_cast as cast_for_storage
 from orderstar.sources.raw import read_raw, read_stored, read_table
+from orderstar.sources.releases import KEPT_RELEASES, Releases
 
 # Default parameters of the point-in-time queries.
 RESTATEMENT_CUTOFF = "2024-07-01 00:00:00"
 HISTORY_AS_OF = "2023-07-01"
+RELEASE_CUTOFFS = ("2023-01-01 00:00:00", "2024-01-01 00:00:00", "2025-01-01 00:00:00")
 
 
 def _build(spark: SparkSession, folder: str) -> StarBuild:
@@ -97,18 +99,7 @@ def quarantine_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
 # Dashboard.
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Business totals of the load: orders of any status, completed orders and revenue, distinct ids."""
-    from orderstar.functions.money import money_mean, money_sum
-
-    fact = _build(spark, folder).fact_orders
-    done = F.col("status") == "completed"
-    return fact.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(done).alias("completed_orders"),
-        money_sum(F.when(done, F.col("net_revenue"))).alias("completed_revenue"),
-        money_mean(F.when(done, F.col("net_revenue"))).alias("avg_order_value"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
-    )
+    return analytics.run_metrics(_build(spark, folder).fact_orders)
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,10 +332,12 @@ def transform_star_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.transform(spark, wh)
 
 
-def _copy_raw(spark: SparkSession, folder: str, wh) -> None:
-    """Processed copies written regardless of validation, so the transform can run."""
+def _copy_raw(spark: SparkSession, folder: str, wh, before: str | None = None) -> None:
+    """Processed copies written regardless of validation, so the transform can run;
+    only of rows loaded before an instant (UTC), if given."""
     for name in RAW_TABLES:
-        wh.save(read_stored(spark, folder, name), name, PROCESSED)
+        raw = read_stored(spark, folder, name)
+        wh.save(raw if before is None else raw.filter(F.col("created_at") < utc_instant(before)), name, PROCESSED)
 
 
 def _transformed(spark: SparkSession, folder: str, job: str):
@@ -367,8 +360,26 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 def quality_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Load stage: run the declared rules and publish the seven tables whatever they say."""
     wh = _transformed(spark, folder, "quality_publish")
-    suite, _summary = jobs.load(spark, wh, read_table(spark, folder, QUALITY_RULES))
-    return suite
+    return jobs.load(spark, wh, read_table(spark, folder, QUALITY_RULES))[0]
+
+
+def load_record(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting record of one load: check totals, verdict and business metrics."""
+    wh = _transformed(spark, folder, "load_record")
+    return jobs.load(spark, wh, read_table(spark, folder, QUALITY_RULES))[1].drop("release", "loaded_at")
+
+
+def release_retention(
+    spark: SparkSession, folder: str, cutoffs: tuple[str, ...] = RELEASE_CUTOFFS, keep: int = KEPT_RELEASES
+) -> DataFrame:
+    """One release of the rows loaded before each cutoff and one of all rows; tables of the releases still kept."""
+    wh = run_warehouse(spark, "release_retention")
+    releases = Releases(wh, keep)
+    for cutoff in (*cutoffs, None):
+        _copy_raw(spark, folder, wh, before=cutoff)
+        jobs.transform(spark, wh)
+        releases.publish(jobs.built_tables(wh))
+    return releases.contents(PUBLISHED_TABLES)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +394,7 @@ def refresh_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, "refresh_rerun")
     jobs.full_refresh(spark, folder, wh, stop_after="transform", strict_extract=False)
     jobs.full_refresh(spark, folder, wh, strict_extract=False)
-    return jobs.published_row_counts(spark, wh)
+    return jobs.published_row_counts(wh)
 
 
 def publish_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,8 @@ MART = "mart"
 PUBLISHED = "published"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, whichever store it names."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,7 +59,7 @@ class Warehouse:
 
     def versions(self, name: str, layer: str = MART) -> list[str]:
         """Committed versions of a table, oldest first."""
-        base, fs = _jvm_fs(self.spark, self.table_dir(name, layer))
+        base, fs = hadoop_path(self.spark, self.table_dir(name, layer))
         if not fs.exists(base):
             return []
         done = []
@@ -105,6 +106,20 @@ class Warehouse:
             raise FileNotFoundError(self.table_dir(name, layer))
         return self.spark.read.format(self.fmt).load(path)
 
+    def append(self, df: DataFrame, name: str, layer: str = MART, partition_by: list[str] | None = None) -> None:
+        """Add rows to a table that only grows; see ``load_appended``."""
+        w = df.write.mode("append").format(self.fmt)
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.save(f"{self.table_dir(name, layer)}/rows")
+
+    def load_appended(self, name: str, schema: T.StructType, layer: str = MART) -> DataFrame:
+        """All rows that ``append`` added to a table so far."""
+        path, fs = hadoop_path(self.spark, f"{self.table_dir(name, layer)}/rows")
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).format(self.fmt).load(path.toString())
+
     def load_or_empty(self, name: str, schema: T.StructType, layer: str = MART) -> tuple[DataFrame, bool]:
         """The table, or an empty one with ``schema`` when it does not exist."""
         try:

@@ -10,6 +10,7 @@ from orderstar.plans.dashboard import load_dashboard_tables
 from orderstar.schemas import RAW_TABLES, REQUIRED_COLUMNS
 from orderstar.sources.layers import PROCESSED, PUBLISHED, Warehouse, same_rows
 from orderstar.sources.raw import read_table, table_path
+from orderstar.sources.releases import Releases
 from tests.helpers import data_dir
 
 
@@ -32,30 +33,33 @@ def test_full_refresh_publishes_the_built_tables(spark, clean_raw, scratch_dir):
     assert report == {"extract": "succeeded", "transform": "succeeded", "quality_gate": "succeeded", "load": "succeeded"}
     b = StarBuild.from_folder(spark, clean_raw)
     for name in PUBLISHED_TABLES:
-        assert same_rows(wh.load(name, PUBLISHED), b.table(name)), name
+        assert same_rows(Releases(wh).load(name), b.table(name)), name
 
 
 def test_extract_failure_stops_the_refresh(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     report = [(r["stage"], r["status"]) for r in jobs.full_refresh(spark, data_dir("sf0.001"), wh).orderBy("position").collect()]
     assert report == [("extract", "failed"), ("transform", "not_run"), ("quality_gate", "not_run"), ("load", "not_run")]
-    assert not wh.exists("shop_orders", PROCESSED) and not wh.exists("fact_orders", PUBLISHED)
+    assert not wh.exists("shop_orders", PROCESSED) and not Releases(wh).complete()
 
 
 def test_rerun_after_stop_and_after_a_crashed_write(spark, clean_raw, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     jobs.full_refresh(spark, clean_raw, wh, stop_after="transform")
-    assert not wh.exists("fact_orders", PUBLISHED)
+    releases = Releases(wh)
+    assert not releases.complete()
     # A write that died half-way: files but no commit marker.
-    crashed = f"{wh.table_dir('fact_orders', PUBLISHED)}/v=99999999999999999999-dead"
+    crashed = f"{wh.table_dir('fact_orders')}/v=99999999999999999999-dead"
     spark.range(5).write.parquet(crashed)
-    os.remove(os.path.join(crashed.replace("file:", ""), "_SUCCESS"))
-    assert not wh.exists("fact_orders", PUBLISHED)
+    os.remove(os.path.join(crashed, "_SUCCESS"))
+    # So did a publication: one table, no marker of the release.
+    spark.range(5).write.parquet(f"{releases.root}/00000007-dead/fact_orders")
+    assert not releases.complete()
     jobs.full_refresh(spark, clean_raw, wh)
     jobs.full_refresh(spark, clean_raw, wh)
     b = StarBuild.from_folder(spark, clean_raw)
     for name in PUBLISHED_TABLES:
-        assert same_rows(wh.load(name, PUBLISHED), b.table(name)), name
+        assert same_rows(Releases(wh).load(name), b.table(name)), name
 
 
 def test_transform_overwrites_and_reports(spark, scratch_dir):

@@ -39,3 +39,15 @@ def test_merging_load_groups_in_order_equals_staging(spark, scratch_dir):
     target.merge(days.filter(F.col("_g") == 3).drop("load_date", "_g"))
     assert_same_rows(target.staged(), spark_frame(staging.stg_orders(raw)), rel=0)
     assert_same_rows(q.upsert_order_batches(spark, data_dir("sf0.001")), spark_frame(staging.stg_orders(raw)), rel=0)
+
+
+def test_merging_a_day_again_touches_no_other_day(spark, scratch_dir):
+    raw = load_date(read_table(spark, data_dir("odd"), "shop_orders"))
+    target = StagedOrders(Warehouse(spark, os.path.join(scratch_dir, "wh")))
+    target.merge(raw.drop("load_date"))
+    files = set(target.state().inputFiles())
+    day = raw.agg(F.min("load_date")).first()[0]
+    target.merge(raw.filter(F.col("load_date") == F.lit(day)).drop("load_date"))
+    assert set(target.state().inputFiles()) == files
+    target.merge(raw.limit(0).drop("load_date"))
+    assert target.state().groupBy("load_date", "order_id").count().filter("count > 1").isEmpty()
