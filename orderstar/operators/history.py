@@ -85,6 +85,13 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, tracked: tuple[str,
     return closed.unionByName(kept).unionByName(ended).unionByName(opened)
 
 
+def changed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys of the versions that only one of two histories holds, or that differ in any column."""
+    rows = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
+    uneven = rows.groupBy(*HISTORY_COLUMNS).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+    return uneven.select("customer_id", "valid_from").distinct()
+
+
 def empty_history(snapshots: DataFrame) -> DataFrame:
     """A history with no versions, typed like the snapshots."""
     return snapshot_history(snapshots.limit(0))

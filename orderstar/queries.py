@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.operators import analytics, approx, history, profiling, quality, staging
+from orderstar.operators import analytics, approx, customers, history, profiling, quality, staging, star
 from orderstar.plans import jobs
 from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
 from orderstar.schemas import (
@@ -31,6 +31,7 @@ from orderstar.sources.releases import KEPT_RELEASES, Releases
 # Default parameters of the point-in-time queries.
 RESTATEMENT_CUTOFF = "2024-07-01 00:00:00"
 HISTORY_AS_OF = "2023-07-01"
+FORECAST_CUTOFF = "2024-07-01"
 RELEASE_CUTOFFS = ("2023-01-01 00:00:00", "2024-01-01 00:00:00", "2025-01-01 00:00:00")
 
 
@@ -434,6 +435,36 @@ def layer_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# Customer behaviour.
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who keep buying in the months after their first order, and their spend, per month of first order."""
+    return customers.cohort_retention(_build(spark, folder).order_measures)
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that the same customers buy, and how much more often than by chance."""
+    return customers.product_affinity(_build(spark, folder).order_measures)
+
+
+def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and actual spend of every earlier customer in the half-year from the cutoff."""
+    return customers.spend_forecast(_build(spark, folder).order_measures, FORECAST_CUTOFF)
+
+
+def scd2_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions before and after applying each customer snapshot, and after applying it once more."""
+    from orderstar.plans.history import CustomerHistory
+
+    return CustomerHistory(run_warehouse(spark, "scd2_snapshot_replay")).replay_report(read_table(spark, folder, SNAPSHOTS))
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension, one row per day from the first order date to the last."""
+    day = F.col("order_date").cast("date").cast("string")
+    first, last = _build(spark, folder).stg_orders.agg(F.min(day), F.max(day)).first()
+    return star.dim_date(spark, first, last) if first else _build(spark, folder).dim_date.limit(0)
+
+
 # Streaming.
 def _order_stream(spark: SparkSession, folder: str, job: str):
     from orderstar.sources.raw import table_path
@@ -468,6 +499,11 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _order_stream(spark, folder, "stream_monthly_revenue")[1].monthly_revenue()
 
 
+def stream_late_month_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of the monthly revenue mart that each daily load of the order stream changes."""
+    return _order_stream(spark, folder, "stream_late_month_updates")[1].monthly_updates()
+
+
 def upsert_order_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders kept by merging daily loads keyed by order id."""
     from orderstar.plans.upsert import StagedOrders, load_date

@@ -1,56 +1,40 @@
-"""Order stream: keep-first state across micro-batches and the tables it feeds.
+"""Order stream: the first copy of every order across micro-batches, and the tables it feeds.
 
 Raw order rows arrive as a file stream in any split into micro-batches.  The
 copy of an order that counts is the one with the earliest ``created_at``, even
-when a later-loaded copy arrived in an earlier batch, so the state per
-``order_id`` is the best copy seen so far (``applyInPandasWithState``; use the
-RocksDB state store provider at scale).  When a batch brings an earlier copy,
-the operator emits a retraction (-1) of the old copy and an insertion (+1) of
-the new one; every other row of the batch is a duplicate.
-
-``foreachBatch`` writes the change records of batch ``n`` to ``changes/batch=n``
-and, from that written copy, the additive deltas of each derived table
-(``status``, ``rejections``, ``revenue``, ``revenue_customers``).  A replayed
-batch overwrites its own folder, so restarts from the checkpoint neither lose
-nor repeat rows, and readers take only batch folders whose write committed.
-Late rows need no special case: a delta lands in the month of its order date
-whenever it arrives.
+when a later-loaded copy arrived in an earlier batch.  A running aggregation keeps
+each order's earliest copy and its number of raw rows (use the RocksDB state store
+provider at scale) and passes on the orders that a batch touched.
+
+``foreachBatch`` joins these to what earlier batches stored about the same orders
+and writes signed change records to ``changes/batch=n``: +1 for an order's present
+state, -1 for the state it replaces.  From that written copy it derives the additive
+deltas of each table (``status``, ``rejections``, ``revenue``, ``revenue_customers``).
+A replayed batch looks only at batches before it and overwrites its own folder, so
+restarts from the checkpoint neither lose nor repeat rows, and readers take only
+batch folders whose write committed.  Late rows need no special case: a delta lands
+in the month of its order date whenever it arrives.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderstar.concurrent import run_together
 from orderstar.functions.money import mean_from_units, total_from_units, units
 from orderstar.operators import staging, star
-from orderstar.operators.dedup import keep_first
+from orderstar.operators.marts import completed, non_null
+from orderstar.plans.upsert import load_date
 from orderstar.schemas import MART_MONTHLY_REVENUE_COLUMNS, ORDERS, RAW_SCHEMAS, STG_ORDERS_COLUMNS
 from orderstar.sources.layers import Warehouse
 
-# The pandas functions below run in executor Python workers; shipping them by
-# value means executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RAW = RAW_SCHEMAS[ORDERS]
-# The operator handles load times as epoch microseconds, so no time-zone
-# conversion happens on the Python side.
-_TS = "_ts_us"
-_ROW_FIELDS = [f for f in RAW.fields if f.name != "created_at"] + [T.StructField(_TS, T.LongType())]
-STATE_SCHEMA = T.StructType(_ROW_FIELDS)
-CHANGE_SCHEMA = T.StructType(_ROW_FIELDS + [T.StructField("sign", T.IntegerType()), T.StructField("seen", T.LongType())])
-_NAMES = [f.name for f in _ROW_FIELDS]
-_LONGS = {f.name for f in _ROW_FIELDS if isinstance(f.dataType, T.LongType)}
+# A first copy with ``seen``, the raw rows of its order so far.
+COPY_COLUMNS = [*RAW.fieldNames(), "seen"]
+CHANGE_SCHEMA = T.StructType([*RAW.fields, T.StructField("seen", T.LongType()), T.StructField("sign", T.IntegerType())])
 
 # Type of the money deltas, in 1/10000 units.
 DELTA_TYPE = "decimal(38,0)"
@@ -60,113 +44,58 @@ CHANGES, STATUS, REJECTIONS, REVENUE, REVENUE_CUSTOMERS = (
 )
 
 
-def _plain(name: str, v):
-    if v is None or (isinstance(v, float) and np.isnan(v) and name in _LONGS):
-        return None
-    if isinstance(v, float) and np.isnan(v):
-        return float("nan")
-    if name in _LONGS:
-        return int(v)
-    if isinstance(v, np.generic):
-        return v.item()
-    return v
-
+def first_copies(raw_orders: DataFrame) -> DataFrame:
+    """Each order's earliest copy and its number of raw rows (streaming or static input)."""
+    rest = [c for c in RAW.fieldNames() if c not in ("order_id", "created_at")]
+    earliest = F.min(F.struct("created_at", *rest)).alias("copy")
+    counted = raw_orders.groupBy("order_id").agg(earliest, F.count(F.lit(1)).alias("seen"))
+    return counted.select("order_id", "copy.*", "seen").select(*COPY_COLUMNS)
 
-def _state_row(frame: pd.DataFrame, i: int) -> tuple:
-    values = frame.to_numpy(dtype=object)[i]
-    return tuple(_plain(n, v) for n, v in zip(_NAMES, values))
 
+def latest_copies(changes: DataFrame) -> DataFrame:
+    """The present first copy of every order: ``seen`` grows each time a batch touches the order."""
+    stored = changes.filter(F.col("sign") == 1).groupBy("order_id")
+    return stored.agg(F.max_by(F.struct(*COPY_COLUMNS), "seen").alias("copy")).select("copy.*")
 
-_SIGN = len(_NAMES)
-_SEEN = _SIGN + 1
 
+def copy_changes(touched: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Signed changes that a batch's ``touched`` orders make to the ``earlier`` change records.
 
-def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order id: compare this batch's earliest copy with the one in state.
-
-    The key's rows arrive in chunks; only the running earliest row is kept, so an
-    order with millions of copies in one batch never sits in memory at once.  Rows
-    arrive with ``sign`` 1 and ``seen`` 1 already set, so the common case, a key
-    with a single row, yields the input frame itself.
-    """
-    best: pd.DataFrame | None = None
-    best_ts = 0
-    seen = 0
-    for chunk in batches:
-        n = len(chunk)
-        if n == 0:
-            continue
-        seen += n
-        ts = chunk[_TS].to_numpy()
-        i = int(ts.argmin())
-        if best is None or int(ts[i]) < best_ts:
-            best = chunk if n == 1 else chunk.iloc[[i]].copy()
-            best_ts = int(ts[i])
-    if best is None:
-        return
-    if seen > 1:
-        best.iat[0, _SEEN] = seen
-    if not state.exists:
-        state.update(_state_row(best, 0))
-        yield best
-        return
-    old = tuple(state.get)
-    if best_ts < old[-1]:
-        state.update(_state_row(best, 0))
-        yield pd.DataFrame([old + (-1, 0)], columns=[f.name for f in CHANGE_SCHEMA.fields])
-        yield best
-    else:
-        best.iat[0, _SIGN] = 0
-        yield best
-
-
-def first_copy_changes(raw_orders: DataFrame) -> DataFrame:
-    """Signed changes of the per-order first copy (streaming or static input).
-
-    ``sign`` +1 inserts a row as its order's first copy, -1 retracts one; a record
-    with ``sign`` 0 changes nothing.  Each order touched by a batch has exactly one
-    record with ``seen``, its raw rows in that batch.
+    The batch is read once, and earlier records are cut down to its orders before
+    the latest of each is chosen.
     """
-    rows = raw_orders.select(
-        *[c for c in _NAMES if c != _TS],
-        F.unix_micros("created_at").alias(_TS),
-        F.lit(1).cast("int").alias("sign"),
-        F.lit(1).cast("long").alias("seen"),
-    )
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _keep_first, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _raw_copies(changes: DataFrame) -> DataFrame:
-    """Change records with real rows, back in the raw column layout plus ``sign``."""
-    return changes.filter(F.col("sign") != 0).select(
-        *[F.timestamp_micros(F.col(_TS)).alias("created_at") if f.name == "created_at" else F.col(f.name) for f in RAW.fields],
-        "sign",
+    copy = F.struct(*COPY_COLUMNS)
+    now = touched.select("order_id", copy.alias("now"))
+    stored = earlier.filter(F.col("sign") == 1).select(F.col("order_id").alias("stored_id"), copy.alias("before"))
+    both = now.join(stored, F.col("order_id").eqNullSafe(F.col("stored_id")), "left").groupBy("order_id")
+    both = both.agg(F.first("now").alias("now"), F.max_by("before", "before.seen").alias("before"))
+    signed = F.array(
+        F.struct(F.col("now").alias("copy"), F.lit(1).alias("sign")),
+        F.struct(F.col("before").alias("copy"), F.lit(-1).alias("sign")),
     )
+    return both.select(F.inline(signed)).filter(F.col("copy").isNotNull()).select("copy.*", "sign")
 
 
 def status_deltas(changes: DataFrame) -> DataFrame:
     """Change in staged order count per status."""
-    staged = staging.clean_orders(_raw_copies(changes), extra=("sign",))
+    staged = staging.clean_orders(changes, extra=("sign",))
     return staged.groupBy("status").agg(F.sum("sign").cast("long").alias("d"))
 
 
 def rejection_deltas(changes: DataFrame) -> DataFrame:
     """Change in rejected raw rows per reason: duplicates are every raw row that is
     not its order's first copy; a first copy may be rejected for its amount or status."""
-    dup = changes.agg((F.sum("seen") - F.sum("sign")).cast("long").alias("d")).select(
-        F.lit(staging.DUPLICATE).alias("reason"), "d"
-    )
-    copies = _raw_copies(changes).withColumn("reason", staging.order_rejection(F.col("amount"), F.col("status")))
-    first = copies.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.sum("sign").cast("long").alias("d"))
+    sign = F.col("sign")
+    dup = changes.agg(F.sum(sign * (F.col("seen") - 1)).cast("long").alias("d")).select(F.lit(staging.DUPLICATE).alias("reason"), "d")
+    copies = changes.withColumn("reason", staging.order_rejection(F.col("amount"), F.col("status")))
+    first = copies.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.sum(sign).cast("long").alias("d"))
     return dup.unionByName(first)
 
 
 def revenue_deltas(changes: DataFrame, stg_customers: DataFrame, stg_products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Changes in the monthly revenue mart's additive parts, and in each
     (month, region, customer) order count for the distinct-customer count."""
-    staged = staging.clean_orders(_raw_copies(changes), extra=("sign",))
+    staged = staging.clean_orders(changes, extra=("sign",))
     fact = star.fact_orders(staged, stg_customers, stg_products, extra=("sign",))
     keys = ["order_year", "order_month", "region"]
     rows = fact.filter(
@@ -219,17 +148,17 @@ def _committed(spark: SparkSession, root: str, table: str, prefix: str) -> list[
     return sorted(out)
 
 
-def committed(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Folders holding the current content of ``table``: the newest compacted base,
-    if any, and the committed batches after it."""
-    bases = _committed(spark, root, table, "base")
+def committed(spark: SparkSession, root: str, table: str, before: float = float("inf")) -> list[str]:
+    """Folders holding the content of ``table``: the newest compacted base, if any,
+    and the committed batches after it.  Only batches below ``before`` count."""
+    bases = [b for b in _committed(spark, root, table, "base") if b[0] < before]
     upto = bases[-1][0] if bases else -1
-    batches = [p for i, p in _committed(spark, root, table, "batch") if i > upto]
+    batches = [p for i, p in _committed(spark, root, table, "batch") if upto < i < before]
     return ([bases[-1][1]] if bases else []) + batches
 
 
-def _read(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    dirs = committed(spark, root, table)
+def _read(spark: SparkSession, root: str, table: str, schema: T.StructType, before: float = float("inf")) -> DataFrame:
+    dirs = committed(spark, root, table, before)
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*dirs)
@@ -264,13 +193,6 @@ def _fold(deltas: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def _current_copies(changes: DataFrame) -> DataFrame:
-    """The current first copy of every order, as insertion records."""
-    inserted = changes.filter(F.col("sign") == 1).drop("seen")
-    first = keep_first(inserted, "order_id", order_by=_TS)
-    return first.withColumn("seen", F.lit(0).cast("long")).select(*[f.name for f in CHANGE_SCHEMA.fields])
-
-
 class OrderStream:
     """The order stream's outputs under one root folder."""
 
@@ -303,7 +225,8 @@ class OrderStream:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write the change records of one micro-batch, then the deltas derived from them."""
         path = _batch_dir(self.root, CHANGES, batch_id)
-        batch.write.mode("overwrite").parquet(path)
+        earlier = _read(self.spark, self.root, CHANGES, CHANGE_SCHEMA, before=batch_id)
+        copy_changes(batch, earlier).write.mode("overwrite").parquet(path)
         changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(path)
         parts, customers = revenue_deltas(changes, self._customers, self._products)
         outputs = {
@@ -331,8 +254,8 @@ class OrderStream:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         self._customers, self._products = self.stg_customers, self.stg_products
-        changes = first_copy_changes(reader.parquet(stream_source(self.spark, source)))
-        writer = changes.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", self.checkpoint)
+        copies = first_copies(reader.parquet(stream_source(self.spark, source)))
+        writer = copies.writeStream.outputMode("update").foreachBatch(self.write_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start()
 
@@ -348,8 +271,7 @@ class OrderStream:
 
     def staged_orders(self) -> DataFrame:
         """The staged orders table: staging rules on the first copy of every order."""
-        inserted = _raw_copies(self.changes()).filter(F.col("sign") == 1).drop("sign")
-        return staging.clean_orders(keep_first(inserted, "order_id")).select(*STG_ORDERS_COLUMNS)
+        return staging.clean_orders(latest_copies(self.changes())).select(*STG_ORDERS_COLUMNS)
 
     def compact(self) -> None:
         """Fold every committed batch into a base version per table.
@@ -372,7 +294,7 @@ class OrderStream:
         dirs = ([bases[-1][1]] if bases else []) + [p for i, p in batches if i > base_id]
         schema = CHANGE_SCHEMA if table == CHANGES else DELTA_SCHEMAS[table]
         src = self.spark.read.schema(schema).parquet(*dirs)
-        out = _current_copies(src) if table == CHANGES else _fold(src, schema)
+        out = latest_copies(src).withColumn("sign", F.lit(1)) if table == CHANGES else _fold(src, schema)
         out.write.mode("overwrite").parquet(f"{self.root}/{table}/base={upto:012d}")
 
     def status_counts(self) -> DataFrame:
@@ -403,3 +325,22 @@ class OrderStream:
             mean_from_units(F.col("_net"), F.col("_n")).alias("avg_order_value"),
             F.coalesce(F.col("total_customers"), F.lit(0)).cast("long").alias("total_customers"),
         ).select(*MART_MONTHLY_REVENUE_COLUMNS)
+
+    def monthly_updates(self) -> DataFrame:
+        """Per daily load, the groups of the monthly revenue mart that it changes.
+
+        An order counts in the load of its first copy, so a load changes exactly the
+        groups it adds orders to.  ``total_orders`` is the group's size after the load;
+        ``is_late`` marks loads from a later calendar month than the group's.
+        """
+        keys = ["order_year", "order_month", "region"]
+        staged = load_date(self.staged_orders())
+        fact = star.fact_orders(staged, self.stg_customers, self.stg_products, extra=("load_date",))
+        added = non_null(completed(fact), *keys).groupBy("load_date", *keys).agg(F.count(F.lit(1)).alias("added_orders"))
+        so_far = Window.partitionBy(*keys).orderBy("load_date")
+        months = F.year("load_date") * 12 + F.month("load_date")
+        return added.select(
+            "load_date", *keys, "added_orders",
+            F.sum("added_orders").over(so_far).alias("total_orders"),
+            (months > F.col("order_year") * 12 + F.col("order_month")).alias("is_late"),
+        )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderstar.operators import analytics, staging
 from orderstar.plans.build import StarBuild
 from orderstar.sources.raw import read_table
-from orderstar.streaming.orders import OrderStream
+from orderstar.streaming.orders import CHANGE_SCHEMA, OrderStream, copy_changes, first_copies, latest_copies
 from tests import fixtures as fx
 from tests.helpers import assert_same_rows, data_dir, spark_frame
 
@@ -42,6 +42,11 @@ def test_stream_matches_batch_across_batches_and_restarts(spark, scratch_dir):
         os.rename(p, os.path.join(source, os.path.basename(p)))
     stream.run(source, max_files_per_trigger=1)
     stream.run(source, max_files_per_trigger=1)
+    updates = stream.monthly_updates()
+    added = updates.groupBy("order_year", "order_month", "region").agg(F.sum("added_orders").alias("n"), F.max("total_orders").alias("most"))
+    totals = b.mart_monthly_revenue.select("order_year", "order_month", "region", "total_orders", F.col("total_orders").alias("most"))
+    assert sorted(map(tuple, added.collect())) == sorted(map(tuple, totals.collect()))
+    assert {r.is_late for r in updates.collect()} == {True, False}
     quarantine = staging.quarantine_orders(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
     for _ in range(2):
         assert_same_rows(stream.staged_orders(), spark_frame(b.stg_orders), rel=0)
@@ -70,6 +75,18 @@ def test_earlier_copy_arriving_later_replaces_the_first(spark, scratch_dir):
     assert dict(stream.rejection_counts().collect()) == {"duplicate": 1, "negative_amount": 1}
 
 
+def test_a_replayed_batch_writes_the_same_changes(spark, scratch_dir):
+    early, late = fx.ts("2023-01-01 00:00:00"), fx.ts("2023-03-01 00:00:00")
+    resent = [("A", "C1", "P1", "2023-01-01", 1, 10.0, 0.0, 10.0, status, "UPI", at) for status, at in (("completed", late), ("pending", early))]
+    before = first_copies(fx.orders(spark, resent[:1]))
+    after = first_copies(fx.orders(spark, resent))
+    first = copy_changes(before, spark.createDataFrame([], CHANGE_SCHEMA))
+    assert [(r.status, r.seen, r.sign) for r in first.collect()] == [("completed", 1, 1)]
+    changes = copy_changes(after, first)
+    assert sorted((r.status, r.seen, r.sign) for r in changes.collect()) == [("completed", 1, -1), ("pending", 2, 1)]
+    assert [r.status for r in latest_copies(first.unionByName(changes)).collect()] == ["pending"]
+
+
 def test_command_line_stream(spark, scratch_dir, capsys):
     from orderstar.__main__ import main
     from orderstar.sources.raw import table_path
