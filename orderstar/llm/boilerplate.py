@@ -1,7 +1,7 @@
 """Quality rules on single texts, and removal of lines that recur across a host's documents.
 
 Lines are compared without case, digits and outer white space, by hash.  A line is boilerplate
-where more than COMMON_SHARE of a host's different texts hold it, and at least COMMON_TEXTS of them;
+where more than COMMON_TEXTS of a host's different texts hold it, however many texts the host has;
 copies of one text count once.  A document that has less than KEPT_SHARE of its characters left
 without such lines is depleted and rejected.
 
@@ -24,8 +24,7 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of a text's words
 WINDOW = 3
-COMMON_SHARE = 0.1
-COMMON_TEXTS = 20
+COMMON_TEXTS = 6
 KEPT_SHARE = 0.3
 
 
@@ -75,11 +74,9 @@ def measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Data
 
 def common_lines(rows: DataFrame) -> DataFrame:
     """(host, hash) of the lines that too many of a host's texts hold."""
-    texts = rows.groupBy("host").agg(F.count_distinct("text_key").alias("texts"))
     lines = rows.select("host", "text_key", F.explode(F.array_distinct(F.col("lines")["hash"])).alias("hash")).distinct()
-    held = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_TEXTS)
-    same = held["host"].eqNullSafe(texts["host"])
-    return held.join(texts, same).where(F.col("n") > COMMON_SHARE * F.col("texts")).select(held["host"].alias("on_host"), F.col("hash").alias("common"))
+    held = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > COMMON_TEXTS)
+    return held.select(F.col("host").alias("on_host"), F.col("hash").alias("common"))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

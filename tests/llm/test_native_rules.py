@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from orderstar.llm import boilerplate, licences
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -61,3 +63,14 @@ def test_documents_of_a_site_s_common_lines_are_depleted(texts):
     docs += [(100 + i, own[59]) for i in range(40)]  # copies of one text are no boilerplate
     got = {r.doc_id: r.kept for r in boilerplate.quality_rules(texts(*docs)).collect()}
     assert got == {i: i >= 30 for i, _ in docs}
+
+
+def test_a_line_is_common_by_the_number_of_texts_on_small_and_large_hosts(texts):
+    def site(first, n_texts, n_common):
+        own = [" ".join(f"{chr(200 + k)}{chr(300 + i)}" for k in range(60)) for i in range(n_texts)]
+        return [(first + i, text + ("\n" + "menu " * 200 if i < n_common else "")) for i, text in enumerate(own)]
+
+    small, large, few = site(0, 12, 7), site(1000, 900, 30), site(5000, 12, 6)
+    hosts = [texts(*docs).withColumn("source", F.lit(name)) for name, docs in (("small", small), ("large", large), ("few", few))]
+    got = boilerplate.quality_rules(hosts[0].union(hosts[1]).union(hosts[2])).where("share_left < 1").collect()
+    assert {r.doc_id for r in got} == {*range(7), *range(1000, 1030)}
