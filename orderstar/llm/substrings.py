@@ -6,6 +6,9 @@ neighbouring suffixes of a text mostly travel together as one segment.
 
 1. A first pass finds which of these smallest hashes occur more than once.  A bitmap of fixed size
    holds them; suffixes whose hash is not in it have no equal anywhere and go no further.
+   It also finds crowded hashes, those of many different segments: a short passage that many
+   documents share gives each of them a segment of its own.  Such segments are taken apart into
+   single windows, dealt by a hash of the whole window, so no bucket gets them all.
 2. Buckets are sorted one at a time.  Suffixes are first ordered by the COVER - 1 bytes at either
    end of their window.  Ties are resolved by ranks computed beforehand for a sample of places: those
    whose remainder by COVER lies in a difference cover.  Any two places then have a common distance,
@@ -39,6 +42,9 @@ PIECE = 1 << 22  # bytes worked on at once
 PARTS = 256  # of the bitmap, each made by one task
 PART_BITS = 1 << 20
 SEGMENTS_A_BUCKET = 100_000
+CROWD = 8192  # different segments of one hash, counted by a sample
+ONE_IN = 64  # segments in that sample
+WINDOWS = 1 << 18  # single windows worked on at once
 
 
 def words(data: np.ndarray, count: int) -> np.ndarray:
@@ -63,6 +69,17 @@ def smallest_hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
+def window_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of the window at each place."""
+    at = words(data, len(data) - 7)
+    hashes = np.zeros(len(places), np.uint64)
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        hashes ^= at[places + k]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """(bytes, text, start in text, start in bytes, windows, hash) of runs of windows with one smallest hash.
 
@@ -104,31 +121,46 @@ def encoded(texts: pd.Series) -> list[bytes]:
     return [(t or "").encode() for t in texts]
 
 
-def repeated_hashes(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The bitmap of smallest hashes that occur more than once, by parts, and the number of segments."""
+def by_part(hashes: np.ndarray, values: np.ndarray) -> list[bytes]:
+    """``values`` by the part of the bitmap that their hashes belong to."""
+    part = (hashes >> np.uint64(56)).astype(np.int64)
+    ends = np.cumsum(np.bincount(part, minlength=PARTS))
+    return [c.tobytes() for c in np.split(values[np.argsort(part, kind="stable")], ends[:-1])]
+
+
+def repeated_hashes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """The bitmap of smallest hashes that occur more than once, the first 40 bits of crowded ones in order, and the number of segments."""
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for *_, hashes in segments(encoded(b["text"])):
+            for data, _, _, begin, count, hashes in segments(encoded(b["text"])):
+                content = np.uint64(2) * window_hashes(data, begin) + window_hashes(data, begin + count - 1)
+                some = content % np.uint64(ONE_IN) == 0
+                sample = by_part(hashes[some], hashes[some] >> np.uint64(24) << np.uint64(32) | content[some] >> np.uint64(32))
                 values, count = np.unique(hashes >> np.uint64(24), return_counts=True)
                 values = np.repeat(values, np.minimum(count, 2))
                 ends = np.searchsorted(values, np.arange(1, PARTS + 1, dtype=np.uint64) << np.uint64(32))
                 cut = np.split(values.astype("<u4"), ends[:-1])
-                yield pd.DataFrame({"part": np.arange(PARTS), "hashes": [c.tobytes() for c in cut], "n": [len(c) for c in cut]})
+                yield pd.DataFrame({"part": np.arange(PARTS), "hashes": [c.tobytes() for c in cut], "sample": sample, "n": [len(c) for c in cut]})
 
     def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         values = np.sort(np.frombuffer(b"".join(rows["hashes"]), "<u4"))
         twice = values[1:][values[1:] == values[:-1]]
         bits = np.zeros(PART_BITS, bool)
         bits[twice >> np.uint32(12)] = True
-        return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()], "n": [rows["n"].sum()]})
-
-    parts = docs.select("text").mapInPandas(each, "part int, hashes binary, n long")
-    found = parts.groupBy("part").applyInPandas(join, "part int, bits binary, n long").toPandas()
+        sampled, count = np.unique(np.unique(np.frombuffer(b"".join(rows["sample"]), "<u8")) >> np.uint64(32), return_counts=True)
+        many = count >= CROWD // ONE_IN
+        crowded = np.uint64(key[0]) << np.uint64(32) | sampled[many]
+        n = rows["n"].sum() + ONE_IN * count[many].sum()
+        return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()], "crowded": [crowded.tobytes()], "n": [n]})
+
+    parts = docs.select("text").mapInPandas(each, "part int, hashes binary, sample binary, n long")
+    found = parts.groupBy("part").applyInPandas(join, "part int, bits binary, crowded binary, n long").toPandas()
     bitmap = np.zeros((PARTS, PART_BITS // 8), np.uint8)
     for part, bits in zip(found["part"], found["bits"], strict=True):
         bitmap[part] = np.frombuffer(bits, np.uint8)
-    return bitmap.reshape(-1), int(found["n"].sum())
+    crowded = np.sort(np.frombuffer(b"".join(found["crowded"]), "<u8"))
+    return bitmap.reshape(-1), crowded, int(found["n"].sum())
 
 
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -136,6 +168,18 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def taken_apart(data: np.ndarray, crowded: np.ndarray, text: np.ndarray, start: np.ndarray, begin: np.ndarray, count: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same segments, but those of crowded hashes as single windows, each with its own hash."""
+    many = np.isin(hashes >> np.uint64(24), crowded)
+    yield text[~many], start[~many], begin[~many], count[~many], hashes[~many]
+    n = count[many]
+    segment = np.repeat(np.flatnonzero(many), n)
+    inside = np.arange(len(segment)) - np.repeat(np.cumsum(n) - n, n)
+    for at in range(0, len(segment), WINDOWS):
+        of, low = segment[at : at + WINDOWS], inside[at : at + WINDOWS]
+        yield text[of], start[of] + low, begin[of] + low, np.ones_like(low), window_hashes(data, begin[of] + low)
+
+
 def ranks(keys: list[np.ndarray]) -> np.ndarray:
     """The rank of each row of ``keys``; equal rows share one."""
     order = np.lexsort(keys)
@@ -209,21 +253,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` has the columns doc_id, text_key and text.
     """
-    bitmap, total = repeated_hashes(docs)
-    shared, buckets = docs.sparkSession.sparkContext.broadcast(bitmap), max(8, total // SEGMENTS_A_BUCKET)
+    bitmap, crowded, total = repeated_hashes(docs)
+    shared, buckets = docs.sparkSession.sparkContext.broadcast((bitmap, crowded)), max(8, total // SEGMENTS_A_BUCKET)
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for b in batches:
             ids = b["doc_id"].to_numpy(np.int64)
             text_keys = b["text_key"].to_numpy(np.int64)
-            for data, text, start, begin, count, hashes in segments(encoded(b["text"])):
-                keep = in_bitmap(shared.value, hashes)
-                text, begin, sizes = text[keep], begin[keep], count[keep] + LENGTH - 1
-                if len(text):
+            for data, *found in segments(encoded(b["text"])):
+                keep = in_bitmap(shared.value[0], found[-1])
+                for text, start, begin, count, hashes in taken_apart(data, shared.value[1], *(x[keep] for x in found)):
+                    if not len(text):
+                        continue
+                    sizes = count + LENGTH - 1
                     flat = gathered(data, begin, sizes).tobytes()
                     stops = np.cumsum(sizes).tolist()
                     digests = b"".join([hashlib.blake2b(flat[i:j], digest_size=8).digest() for i, j in zip([0, *stops], stops, strict=False)])
-                    yield data, ids[text], text_keys[text], start[keep], begin, sizes, hashes[keep], np.frombuffer(digests, "<i8")
+                    yield data, ids[text], text_keys[text], start, begin, sizes, hashes, np.frombuffer(digests, "<i8")
 
     def by_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for data, owners, _, _, begin, sizes, hashes, keys in repeated(batches):

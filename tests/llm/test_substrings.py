@@ -59,3 +59,25 @@ def test_texts_keep_whole_characters(texts):
     passage = "é" * 30
     rows = substrings.keep_first_copies(texts((1, passage), (2, "x" + passage + "y"))).collect()
     assert {r.doc_id: (r.text, r.n_chars) for r in rows} == {1: (passage, 30), 2: ("xy", 2)}
+
+
+def test_a_short_passage_of_many_documents_is_spread_over_buckets(texts, monkeypatch):
+    rng = random.Random(7)
+    passage = "all rights reserved by the owners of this site"
+
+    def around(n):
+        return "".join(rng.choice("abcdefgh") for _ in range(n)) + "".join(rng.choice("xy") for _ in range(8))
+
+    docs = [(i, around(20) + passage + around(20)[::-1]) for i in range(12000)]
+    sort_bucket = substrings.sorted_bucket
+
+    def sort_small_bucket(rows):
+        windows = sum(int((np.frombuffer(sizes, "<i8") - 49).sum()) for sizes in rows["sizes"])
+        assert windows < 100_000, windows
+        return sort_bucket(rows)
+
+    monkeypatch.setattr(substrings, "sorted_bucket", sort_small_bucket)
+    got = [tuple(r) for r in substrings.report(texts(*docs).repartition(3)).collect()]
+    expected = list(by_brute_force(docs))
+    assert sorted(got) == sorted(expected)
+    assert sum(removed > 0 for _, _, removed, _, _ in expected) > 1000
