@@ -2,11 +2,11 @@
 
 Lines are compared without case, digits and outer white space, by hash.  A line is boilerplate
 where more than COMMON_TEXTS of a host's different texts hold it, however many texts the host has;
-copies of one text count once.  A document that has less than KEPT_SHARE of its characters left
-without such lines is depleted and rejected.
+copies of one text count once.  Such lines are cut out of the texts.  A document that has less than
+KEPT_SHARE of its characters left is depleted and rejected.
 
-Only built-in functions run on the texts.  Each text is read once: its measures and line hashes
-are stored, and later steps work on these.
+Only built-in functions run on the texts.  They are read twice: first for the hashes of their lines,
+which are stored, then to cut out the common ones and to measure the texts.
 
 Defined cases: null and empty texts have no words and fail the base rules; a null host is a host
 of its own; repeated rows are judged each; a table without rows gives a table without rows.
@@ -50,45 +50,56 @@ def span_words(starts: str) -> Column:
     return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
 
 
-def measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """One row of measures for each text, with the hash and size of each of its lines."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"), text.alias("text"), spaced_words(text).alias("words"))
-    lines = F.filter(F.split("text", "\n"), lambda line: without(line, WHITE_SPACE) != "")
-    rows = rows.select("doc_id", "host", "text", F.size("words").cast("long").alias("n_words"), repeated_starts("words").alias("windows"), lines.alias("lines"))
-    rows = rows.withColumn("repeated", repeated_words("windows"))
-    known = F.transform("lines", lambda line: F.struct(F.xxhash64(F.lower(F.trim(F.regexp_replace(line, "[0-9]+", "0")))).alias("hash"), F.length(line).alias("size")))
-    return rows.select(
+def compared(line: Column) -> Column:
+    """What two lines must share to count as the same."""
+    return F.lower(F.trim(F.regexp_replace(line, "[0-9]+", "0")))
+
+
+def common_lines(rows: DataFrame) -> DataFrame:
+    """Hashes of the lines that too many of a host's texts hold."""
+    lines = rows.select("text_key", F.explode(F.array_distinct("lines")).alias("hash")).where("hash IS NOT NULL").distinct()
+    return lines.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > COMMON_TEXTS).select("hash")
+
+
+def without_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """(doc_id, text, kept_text) of each document; ``kept_text`` lacks the lines that are common on its host."""
+    host = F.col(host_col).cast("string")
+    texts = docs.select(F.col(id_col).alias("doc_id"), host.alias("host"), F.col(text_col).alias("text"), F.xxhash64(host, text_col).alias("text_key"))
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.when(without(line, WHITE_SPACE) != "", F.xxhash64("host", compared(line))))
+    rows = written(texts.select("doc_id", "text_key", hashes.alias("lines")), "lines")
+    lines = rows.select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), F.posexplode("lines").alias("at", "hash"))
+    gone = lines.join(common_lines(rows), "hash").groupBy("of_doc", "of_text").agg(F.sort_array(F.collect_set("at")).alias("gone"))
+    gone = gone.select("of_doc", "of_text", F.concat(F.array(F.lit(-1)), "gone").alias("gone"))
+    joined = texts.join(gone, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")), "left")
+    joined = joined.select("doc_id", "text", "gone", F.when(F.col("gone").isNotNull(), F.split("text", "\n")).alias("lines"))
+    between = F.transform("gone", lambda at, i: F.slice("lines", at + 2, F.coalesce(F.get("gone", i + 1), F.size("lines")) - at - 1))
+    return joined.select("doc_id", "text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(between), "\n")).alias("kept_text"))
+
+
+def filled_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: without(line, WHITE_SPACE) != "")
+
+
+def characters(lines: Column | str) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
+
+
+def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """Measures of each document, whether it fails the base rules, whether it stays, its share of characters left, and the text left."""
+    text = F.coalesce("text", F.lit(""))
+    rows = without_common_lines(docs, id_col, text_col, host_col).select("doc_id", text.alias("text"), "kept_text", spaced_words(text).alias("words"))
+    rows = rows.select("doc_id", "text", "kept_text", F.size("words").cast("long").alias("n_words"), repeated_starts("words").alias("windows"), filled_lines(F.col("text")).alias("lines"))
+    rows = rows.withColumn("repeated", repeated_words("windows")).withColumn("size", characters("lines"))
+    rows = rows.select(
         "doc_id",
-        "host",
-        F.xxhash64("text").alias("text_key"),
         "n_words",
         F.length(without(F.col("text"), WHITE_SPACE)).cast("long").alias("word_chars"),
         (F.length("text") - F.length(without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         span_words("repeated").alias("n_repeat_words"),
-        known.alias("lines"),
-        F.monotonically_increasing_id().alias("row"),
+        F.when(F.col("size") == 0, 0.0).when(F.col("kept_text") == F.col("text"), 1.0).otherwise(characters(filled_lines(F.col("kept_text"))) / F.col("size")).alias("share_left"),
+        "kept_text",
     )
-
-
-def common_lines(rows: DataFrame) -> DataFrame:
-    """(host, hash) of the lines that too many of a host's texts hold."""
-    lines = rows.select("host", "text_key", F.explode(F.array_distinct(F.col("lines")["hash"])).alias("hash")).distinct()
-    held = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > COMMON_TEXTS)
-    return held.select(F.col("host").alias("on_host"), F.col("hash").alias("common"))
-
-
-def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Measures of each document, whether it fails the base rules, whether it stays, and its share of characters left."""
-    rows = written(measured(docs, id_col, text_col, host_col), "lines")
-    lines = rows.select("row", "host", F.inline("lines"))
-    common = common_lines(rows)
-    removed = lines.join(common, F.col("host").eqNullSafe(F.col("on_host")) & (F.col("hash") == F.col("common")))
-    removed = removed.groupBy("row").agg(F.sum("size").alias("removed"))
-    size = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["size"])
-    judged = rows.withColumn("size", size).drop("lines").join(removed, "row", "left")
-    left = F.when(F.col("size") > 0, 1 - F.coalesce("removed", F.lit(0)) / F.col("size")).otherwise(F.lit(0.0))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     measures = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select(*measures, failed.alias("base_failed"), (~failed & (left >= KEPT_SHARE)).alias("kept"), left.alias("share_left"))
+    return rows.select(*measures, failed.alias("base_failed"), (~failed & (F.col("share_left") >= KEPT_SHARE)).alias("kept"), "share_left", "kept_text")

@@ -56,7 +56,7 @@ def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repetition measures of every document, and whether it stays without its site's common lines."""
-    return boilerplate.quality_rules(documents(spark, sf_dir))
+    return boilerplate.quality_rules(documents(spark, sf_dir)).drop("kept_text")
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -74,3 +74,11 @@ def test_a_line_is_common_by_the_number_of_texts_on_small_and_large_hosts(texts)
     hosts = [texts(*docs).withColumn("source", F.lit(name)) for name, docs in (("small", small), ("large", large), ("few", few))]
     got = boilerplate.quality_rules(hosts[0].union(hosts[1]).union(hosts[2])).where("share_left < 1").collect()
     assert {r.doc_id for r in got} == {*range(7), *range(1000, 1030)}
+
+
+def test_common_lines_are_cut_out_of_the_texts(texts):
+    docs = [(i, f"Menu {i}\n\nown {chr(300 + i)}\nmenu 0\n{chr(400 + i)} own\nFooter") for i in range(8)]
+    docs += [docs[0], (8, "menu 1"), (9, None), (None, "Footer\nlast\n")]
+    got = [(r.doc_id, r.kept_text) for r in boilerplate.quality_rules(texts(*docs)).collect()]
+    left = [(i, f"\nown {chr(300 + i)}\n{chr(400 + i)} own") for i in (0, *range(8))]
+    assert sorted(got, key=str) == sorted([*left, (8, ""), (9, None), (None, "last\n")], key=str)
