@@ -52,7 +52,7 @@ def span_words(starts: str) -> Column:
 
 def compared(line: Column) -> Column:
     """What two lines must share to count as the same."""
-    return F.lower(F.trim(F.regexp_replace(line, "[0-9]+", "0")))
+    return F.lower(F.btrim(F.regexp_replace(line, "[0-9]+", "0"), F.lit(WHITE_SPACE)))
 
 
 def common_lines(rows: DataFrame) -> DataFrame:

@@ -82,3 +82,9 @@ def test_common_lines_are_cut_out_of_the_texts(texts):
     got = [(r.doc_id, r.kept_text) for r in boilerplate.quality_rules(texts(*docs)).collect()]
     left = [(i, f"\nown {chr(300 + i)}\n{chr(400 + i)} own") for i in (0, *range(8))]
     assert sorted(got, key=str) == sorted([*left, (8, ""), (9, None), (None, "last\n")], key=str)
+
+
+def test_lines_are_compared_without_any_outer_white_space(texts):
+    docs = [(i, f"{chr(300 + i)}\n{before}Footer{after}") for i, (before, after) in enumerate([("", ""), ("", "\r"), ("\t", ""), (" \t", "\r"), ("\f", " "), ("", "\x0b"), ("  ", "\t\r")])]
+    got = {r.doc_id: r.kept_text for r in boilerplate.quality_rules(texts(*docs)).collect()}
+    assert got == {i: chr(300 + i) for i in range(7)}
