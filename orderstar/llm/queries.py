@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderstar.llm import boilerplate, byte_bpe, contamination, licences, quality_net, sharding, simhash, substrings, token_records
+from orderstar.llm import boilerplate, byte_bpe, contamination, language_id, licences, quality_net, sharding, simhash, substrings, token_records, whitening
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,6 +40,17 @@ def shard_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.shard_layout(documents(spark, sf_dir))
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the eight widest components, scaled to unit variance."""
+    rows = whitening.whitened(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, predicted by a model of those whose language is known."""
+    return language_id.predicted_languages(documents(spark, sf_dir))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document scored by a network that learns from the labelled ones."""
     return quality_net.quality_scores(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
