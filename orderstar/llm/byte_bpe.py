@@ -18,8 +18,9 @@ gives a table without rows.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -33,8 +34,8 @@ FREE, IN_LETTERS, IN_DIGITS, IN_OTHERS, ATTACHING, IN_BLANKS, ONE_LEFT, TWO_LEFT
 STATES = 8
 END_OF_TEXT = "\ud800"  # a lone surrogate, which no valid text holds
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHARS_AT_ONCE = 2_000_000
-CACHED_PIECES = 600_000
+CHARS_AT_ONCE = 250_000
+CACHED_PIECES = 300_000
 CACHED_BYTES = 48
 HEAP_FROM = 128
 
@@ -244,22 +245,29 @@ def _groups(texts: pd.Series) -> Iterator[list[str]]:
         yield group
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids, ends) for each row: the ids and where each token ends, as packed integers."""
+def _each_text(docs: DataFrame, ranks_path: str, id_col: str, text_col: str, result: Callable[[PairMerger, bytes], tuple], schema: str) -> DataFrame:
+    """doc_id and the ``result`` of each text's ids, computed where the ids are, so that a task keeps one process."""
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    columns = [c.split()[0] for c in schema.split(", ")]
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = merger(ranks.value)
         for b in batches:
             at = 0
             for group in _groups(b["text"]):
-                ids = [bpe.encoded(p) for p in pieces(group)]
-                yield pd.DataFrame({"doc_id": b["doc_id"].iloc[at : at + len(ids)].array, "ids": ids, "ends": list(map(bpe.token_ends, ids))})
-                at += len(ids)
+                rows = pd.DataFrame([result(bpe, bpe.encoded(p)) for p in pieces(group)], columns=columns)
+                rows.insert(0, "doc_id", b["doc_id"].iloc[at : at + len(rows)].array)
+                at += len(rows)
+                yield rows
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(each, f"doc_id {dict(rows.dtypes)['doc_id']}, ids binary, ends binary")
+    return rows.mapInPandas(each, f"doc_id {dict(rows.dtypes)['doc_id']}, {schema}")
+
+
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids, ends) for each row: the ids and where each token ends, as packed integers."""
+    return _each_text(docs, ranks_path, id_col, text_col, lambda bpe, ids: (ids, bpe.token_ends(ids)), "ids binary, ends binary")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -277,6 +285,9 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Number of tokens and digests of the ids and of the decoded bytes, for each document."""
-    both = decode(encode(docs, ranks_path), ranks_path)
-    size = (F.octet_length("ids") / 4).cast("long")
-    return both.select("doc_id", size.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def digests(bpe: PairMerger, ids: bytes) -> tuple[int, str, str]:
+        back = bpe.decoded(ids, bpe.token_ends(ids))
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(back).hexdigest()
+
+    return _each_text(docs, ranks_path, "doc_id", "text", digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")

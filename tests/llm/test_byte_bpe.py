@@ -54,3 +54,5 @@ def test_every_row_has_its_digests(texts, tokenizer_dir, reference):
         want.append((i, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256((t or "").encode()).hexdigest()))
     assert sorted(got, key=str) == sorted(want, key=str)
     assert byte_bpe.round_trip(texts(), path).count() == 0
+    back = byte_bpe.decode(byte_bpe.encode(texts(*rows), path), path).collect()
+    assert sorted((str(r.doc_id), bytes(r.decoded).decode()) for r in back) == sorted((str(i), t or "") for i, t in rows)
