@@ -4,13 +4,13 @@ A record is framed as
 
     length of the payload      unsigned 64-bit
     masked crc32 of the length unsigned 32-bit
-    payload                    the ids, unsigned 32-bit each
+    payload                    one byte with the size of an id, then the ids, unsigned
     masked crc32 of the payload unsigned 32-bit
 
-all little-endian.  Checksums are rotated by 15 bits and shifted by a constant, so that a
+all little-endian.  Ids take two bytes where the whole vocabulary fits, else four.  Checksums are rotated by 15 bits and shifted by a constant, so that a
 checksum of data which itself holds checksums stays meaningful.  Documents lie in ascending
 id order within a file, and file after file.  The index is a Parquet table beside the files
-with one row for each record: its file, offset and number of ids.
+with one row for each record: its file, offset, size in bytes and number of ids.
 
 Defined cases: a null or empty text is a record with the end id alone; a null id sorts first;
 a repeated row has a record for each repeat; a table without rows gives an index without rows.
@@ -37,9 +37,10 @@ from tokenizers import Tokenizer
 from orderstar.llm.tables import run_folder
 
 MASK = 0xA282EAD8
-FRAME_BYTES = 16
 CACHED_WORDS = 600_000
 CACHED_CHARS = 48
+SEPARATOR = "|"  # joins words that are encoded together
+WORDS_AT_ONCE = 2000
 
 
 def masked_crc(data: bytes) -> int:
@@ -62,35 +63,62 @@ def unframed(record: bytes) -> bytes:
     return payload
 
 
+def packed_ids(payload: bytes) -> np.ndarray:
+    """The ids in a payload."""
+    return np.frombuffer(payload, f"<u{payload[0]}", offset=1)
+
+
 class WordCache:
     """Ids of whole texts, joined from those of their words.
 
     The tokenizer's pieces never span a space or line break, so each word is encoded once
-    and its ids are kept for later texts.
+    and its ids are kept for later texts.  New words are encoded together, with a separator of a
+    single id between them; words that hold the separator themselves are encoded alone.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
+        largest = max(end_id, *self.tokenizer.get_vocab().values())
+        self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        self.end = np.array([end_id], self.kind).tobytes()
+        self.separator = self.ids(SEPARATOR)
         self.known: dict[str, bytes] = {}
 
-    def encoded(self, texts: list[str]) -> Iterator[bytes]:
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode ``words``, none of which holds the separator."""
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i : i + WORDS_AT_ONCE]
+            found = self.ids(f" {SEPARATOR} ".join(part))
+            stops = np.flatnonzero(found == self.separator[0]) * self.kind.itemsize
+            raw = found.tobytes()
+            starts = [0, *(stops + self.kind.itemsize).tolist()]
+            self.known.update(zip(part, (raw[a:b] for a, b in zip(starts, [*stops.tolist(), len(raw)], strict=True)), strict=True))
+
+    def payloads(self, texts: list[str]) -> Iterator[bytes]:
+        """The payload of each text's record."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known = self.known
-        new = list({w for w in chain.from_iterable(split) if w not in known})
-        long = {}
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            (known if len(word) <= CACHED_CHARS else long)[word] = np.array(found.ids, "<u4").tobytes()
+        new = set(chain.from_iterable(split)).difference(self.known)
+        alone = [w for w in new if SEPARATOR in w or len(self.separator) > 1]
+        self.known.update((w, self.ids(w).tobytes()) for w in alone)
+        self.learn(list(new.difference(alone)))
+        width = bytes([self.kind.itemsize])
         for words in split:
-            yield b"".join([known[w] if w in known else long[w] for w in words])
+            yield b"".join([width, *map(self.known.__getitem__, words), self.end])
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self.known[word]
 
 
 @cache
-def word_cache(definition: str) -> WordCache:
+def word_cache(definition: str, end_id: int) -> WordCache:
     """One cache for each tokenizer and Python process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordCache(definition)
+    return WordCache(definition, end_id)
 
 
 def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -104,7 +132,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     folder = f"{path}/records"
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = word_cache(definition.value), struct.pack("<I", end_id)
+        words = word_cache(definition.value, end_id)
         part = TaskContext.get().partitionId()
         file = f"part-{part:05d}-{uuid.uuid4().hex[:12]}.rec"
         store, root = fs.FileSystem.from_uri(folder)
@@ -114,18 +142,18 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
             for b in batches:
                 rows = []
                 for i in range(0, len(b), 500):
-                    for ids in words.encoded([t or "" for t in b["text"].iloc[i : i + 500]]):
-                        record = framed(ids + end)
+                    for payload in words.payloads([t or "" for t in b["text"].iloc[i : i + 500]]):
+                        record = framed(payload)
                         out.write(record)
-                        n = len(ids) // 4 + 1
-                        rows.append((offset, n, start))
+                        n = len(payload) // words.kind.itemsize
+                        rows.append((offset, len(record), n, start))
                         offset, start = offset + len(record), start + n
-                index = pd.DataFrame(rows, columns=["offset", "n_tokens", "start_in_file"])
+                index = pd.DataFrame(rows, columns=["offset", "size", "n_tokens", "start_in_file"])
                 yield index.assign(doc_id=b["doc_id"].array, part=part, file=file)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, part int, file string, offset long, n_tokens long, start_in_file long"
+    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, part int, file string, offset long, size long, n_tokens long, start_in_file long"
     ordered.mapInPandas(each, schema).write.parquet(f"{path}/index")
 
 
@@ -138,7 +166,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, path: str) -> DataFrame:
-    """The rows of ``index`` with ``ids``, the payload of each record; shuffle or filter the index first as needed."""
+    """The rows of ``index`` with ``ids``, unsigned 32-bit integers; shuffle or filter the index first as needed."""
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(f"{path}/records")
@@ -146,8 +174,8 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
             ids = pd.Series(b"", index=b.index, dtype=object)
             for file, rows in b.groupby("file"):
                 with store.open_input_file(f"{root}/{file}") as f:
-                    for i, offset, n in zip(rows.index, rows["offset"], rows["n_tokens"], strict=True):
-                        ids[i] = unframed(f.read_at(4 * n + FRAME_BYTES, offset))
+                    for i, offset, size in zip(rows.index, rows["offset"], rows["size"], strict=True):
+                        ids[i] = packed_ids(unframed(f.read_at(size, offset))).astype("<u4").tobytes()
             yield b.assign(ids=ids)
 
     schema = ", ".join(f"`{c}` {kind}" for c, kind in index.dtypes)
