@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LEARNED_ROWS = 2000
+LEARNED_ROWS = 1000  # Spark drops further rows before the shuffle up to this number (spark.sql.optimizer.windowGroupLimitThreshold)
 KNOWN = 20_000
 SIZES = (5, 4, 3, 2, 1)
 WORD = 0  # the size under which whole words are kept
@@ -38,7 +38,7 @@ PENALTY = math.log(1e-7)
 LONGEST_WORD = 40  # longer ones are scored by n-grams alone
 PIECE = 1 << 20
 TEXTS_AT_ONCE = 500
-CACHED = 200_000
+KEPT_WORDS = 100_000
 
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 GAP = regex.compile(r"[^\p{L}\p{M}]")
@@ -64,56 +64,77 @@ def grams(word: str, size: int) -> list[str]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    known: dict[int, dict[str, np.ndarray]]  # size -> word or n-gram -> score in each language
-    by_size: np.ndarray  # languages from the most words learned to the fewest
-    cache: dict[str, np.ndarray | None] = field(default_factory=dict)
+    known: dict[int, dict[str, int]]  # size -> word or n-gram -> its row in ``scores``
+    scores: np.ndarray  # (row, language)
+    most_words: int  # the language with the most words learned
+    kept: dict[str, int] = field(default_factory=dict)  # unknown word -> its row in ``kept_scores``
+    kept_scores: np.ndarray | None = None
 
     @classmethod
     def from_counts(cls, counts: pd.DataFrame) -> LanguageModel:
         """From rows (lang, size, unit, n, total)."""
         languages = sorted(counts["lang"].unique())
-        place = {lang: i for i, lang in enumerate(languages)}
-        known: dict[int, dict[str, np.ndarray]] = {size: {} for size in (WORD, *SIZES)}
-        words = np.zeros(len(languages))
-        for lang, size, unit, n, total in counts[["lang", "size", "unit", "n", "total"]].itertuples(index=False):
-            if unit not in known[size]:
-                known[size][unit] = np.full(len(languages), PENALTY, np.float32)
-            known[size][unit][place[lang]] = max(PENALTY, math.log(n / total))
-            words[place[lang]] = total if size == WORD else words[place[lang]]
-        return cls(languages, known, np.argsort(-words, kind="stable"))
-
-    def backed_off(self, word: str) -> np.ndarray | None:
-        """The score of an unknown word; None if not even its characters are known."""
+        units = counts[["size", "unit"]].drop_duplicates().reset_index(drop=True)
+        known = {size: dict(zip(g["unit"], g.index.tolist(), strict=True)) for size, g in units.groupby("size")}
+        rows = [known[size][unit] for size, unit in zip(counts["size"], counts["unit"], strict=True)]
+        places = np.searchsorted(languages, counts["lang"]) if languages else []
+        scores = np.full((len(units), len(languages)), PENALTY)
+        scores[rows, places] = np.maximum(PENALTY, np.log(counts["n"].astype(float) / counts["total"].astype(float)))
+        words = counts[counts["size"] == WORD].groupby("lang")["total"].first()
+        most = languages.index(words.idxmax()) if len(words) else 0
+        return cls(languages, {size: known.get(size, {}) for size in (WORD, *SIZES)}, scores, most)
+
+    def known_grams(self, word: str) -> tuple[list[int], int]:
+        """Rows of the known n-grams of the longest size that has any, and how many of that size are unknown."""
         for size in SIZES:
-            found = [s for g in grams(word, size) if (s := self.known[size].get(g)) is not None]
+            rows = self.known[size]
+            parts = grams(word, size)
+            found = [rows[g] for g in parts if g in rows]
             if found:
-                missing = max(0, len(word) + (2 if size > 1 else 0) - size + 1 - len(found))
-                return (np.sum(found, axis=0, dtype=float) + PENALTY * missing) / (len(found) + missing)
-        return None
-
-    def word_score(self, word: str) -> np.ndarray | None:
-        scores = self.known[WORD].get(word)
-        if scores is not None:
-            return scores
-        if word not in self.cache:
-            if len(self.cache) >= CACHED:
-                self.cache.clear()
-            if len(word) > LONGEST_WORD:
-                return self.backed_off(word)
-            self.cache[word] = self.backed_off(word)
-        return self.cache[word]
+                return found, len(parts) - len(found)
+        return [], 0
+
+    def backed_off(self, words: list[str]) -> np.ndarray:
+        """Scores of unknown words; not a number where not even a character is known."""
+        found = [self.known_grams(w) for w in words]
+        out = np.full((len(words), len(self.languages)), np.nan)
+        some = [i for i, (rows, _) in enumerate(found) if rows]
+        if some:
+            sizes = np.array([len(found[i][0]) for i in some])
+            missing = np.array([found[i][1] for i in some])
+            sums = np.add.reduceat(self.scores[[r for i in some for r in found[i][0]]], np.cumsum(sizes) - sizes)
+            out[some] = (sums + PENALTY * missing[:, None]) / (sizes + missing)[:, None]
+        return out
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """One row for each word; scores of unknown words are kept for later texts."""
+        rows = self.known[WORD]
+        at = np.fromiter((rows.get(w, -1) for w in words), int, len(words))
+        out = self.scores[at]
+        unknown = np.flatnonzero(at < 0)
+        for i in range(0, len(unknown), KEPT_WORDS):
+            part = unknown[i : i + KEPT_WORDS]
+            new = [w for j in part if (w := words[j]) not in self.kept]
+            if self.kept_scores is None or len(self.kept) + len(new) > KEPT_WORDS:
+                self.kept, self.kept_scores = {}, np.empty((KEPT_WORDS, len(self.languages)))
+                new = [words[j] for j in part]
+            start = len(self.kept)
+            self.kept_scores[start : start + len(new)] = self.backed_off(new)
+            self.kept.update(zip(new, range(start, start + len(new)), strict=True))
+            out[part] = self.kept_scores[[self.kept[words[j]] for j in part]]
+        return out
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language, and its share among all at the mean score of a word."""
         counts = word_counts(text)
         if not counts or not self.languages:
             return UNDETERMINED, 0.0
-        scored = [(n, s) for word, n in counts.items() if (s := self.word_score(word)) is not None]
-        if not scored:
-            return self.languages[self.by_size[0]], 1 / len(self.languages)
-        weights = np.array([n for n, _ in scored], float)
-        means = weights @ np.array([s for _, s in scored]) / weights.sum()
-        best = max(self.by_size, key=means.__getitem__)
+        scores = self.word_scores(list(counts))
+        weights = np.fromiter(counts.values(), float, len(counts)) * ~np.isnan(scores[:, 0])
+        if not weights.any():
+            return self.languages[self.most_words], 1 / len(self.languages)
+        means = weights @ np.nan_to_num(scores) / weights.sum()
+        best = int(means.argmax())
         return self.languages[best], float(1 / np.exp(means - means[best]).sum())
 
 
@@ -147,12 +168,16 @@ def learned_counts(rows: DataFrame) -> DataFrame:
     return kept.join(totals, ["lang", "size"]).drop("at")
 
 
+def first_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = LEARNED_ROWS) -> DataFrame:
+    """(lang, text) of at most ``rows`` rows of each language that are not held out."""
+    known = docs.where(~held_out(id_col)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("_order"))
+    at = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
+    return known.where("lang is not null").withColumn("_at", at).where(F.col("_at") <= rows).select("lang", "text")
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = LEARNED_ROWS) -> LanguageModel:
     """A model of the texts that are not held out, at most ``rows`` of each language."""
-    known = docs.where(~held_out(id_col)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("_order"))
-    known = known.where("lang is not null")
-    first = known.withColumn("_at", F.row_number().over(Window.partitionBy("lang").orderBy("_order"))).where(F.col("_at") <= rows)
-    return LanguageModel.from_counts(learned_counts(first).toPandas())
+    return LanguageModel.from_counts(learned_counts(first_texts(docs, id_col, text_col, lang_col, rows)).toPandas())
 
 
 def with_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

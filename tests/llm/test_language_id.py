@@ -1,6 +1,8 @@
 import os
 from collections import Counter
 
+import numpy as np
+
 from orderstar.llm import language_id
 from orderstar.llm.language_id import LanguageModel
 
@@ -21,13 +23,28 @@ def model(spark, rows):
 def test_unknown_words_fall_back_to_shorter_parts(spark):
     _, m = model(spark, [("aa", "lolo lolo lipo")] * 40 + [("bb", "tekt tekt pikt lo")] * 40 + [(None, "zzz")] * 9)
     assert isinstance(m, LanguageModel) and m.languages == ["aa", "bb"]
-    assert m.word_score("tekt").argmax() == 1 and "tekt" not in m.cache
-    assert m.word_score("tektlo").argmax() == 1 and m.predict("lololipo")[0] == "aa"
-    assert m.word_score("ж") is None and m.word_score("к" * 99) is None
+    scores = m.word_scores(["tekt", "tektlo", "ж", "к" * 99, "lolo", "ж"])
+    assert scores.argmax(axis=1).tolist()[:2] == [1, 1] and "tekt" not in m.kept and "tektlo" in m.kept
+    assert np.isnan(scores[[2, 3, 5]]).all() and scores[4].argmax() == 0
+    assert m.predict("lololipo")[0] == "aa"
     assert m.predict("жжж") == ("bb", 0.5)
     assert m.predict("- 12 -") == m.predict(None) == ("und", 0.0)
 
 
+def test_kept_scores_are_bounded_and_do_not_change_results(spark, monkeypatch):
+    _, m = model(spark, [("aa", "abcde fghij klmno")] * 5 + [("bb", "edcba jihgf onmlk")] * 5)
+    words = [a + b for a in "abcdefg" for b in "hijklmno"] * 3
+    whole = m.word_scores(words)
+    monkeypatch.setattr(language_id, "KEPT_WORDS", 10)
+    m.kept_scores = None
+    assert np.array_equal(m.word_scores(words), whole) and len(m.kept) <= 10
+
+
+def test_only_the_first_rows_of_each_language_are_shuffled(spark):
+    docs = spark.createDataFrame([(1, "a", "aa")], "doc_id long, text string, lang string")
+    assert "WindowGroupLimit" in language_id.learned_counts(language_id.first_texts(docs))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nothing_learned_and_odd_rows(spark):
     docs, _ = model(spark, [(None, "word"), (None, None), (None, "word")])
     assert {(r.lang_pred, r.score) for r in language_id.predicted_languages(docs).collect()} == {("und", 0.0)}
