@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LEARNED_ROWS = 1000  # Spark drops further rows before the shuffle up to this number (spark.sql.optimizer.windowGroupLimitThreshold)
+LEARNED_ROWS = 1000
 KNOWN = 20_000
 SIZES = (5, 4, 3, 2, 1)
 WORD = 0  # the size under which whole words are kept
@@ -169,10 +169,17 @@ def learned_counts(rows: DataFrame) -> DataFrame:
 
 
 def first_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = LEARNED_ROWS) -> DataFrame:
-    """(lang, text) of at most ``rows`` rows of each language that are not held out."""
-    known = docs.where(~held_out(id_col)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("_order"))
+    """(lang, text) of at most ``rows`` rows of each language that are not held out.
+
+    Rows come in the order of a hash of their ids.  Hashes are spread evenly, so a language's first
+    rows lie below a bound that follows from its number of rows, and no others are shuffled.
+    """
+    order = F.shiftrightunsigned(F.xxhash64(id_col), 1).alias("_order")
+    known = docs.where(~held_out(id_col)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), order)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("_n"))
+    near = known.join(sizes, "lang").where(F.col("_order") * F.col("_n").cast("double") < (2 * rows + 100) * 2.0**63)
     at = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
-    return known.where("lang is not null").withColumn("_at", at).where(F.col("_at") <= rows).select("lang", "text")
+    return near.withColumn("_at", at).where(F.col("_at") <= rows).select("lang", "text")
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = LEARNED_ROWS) -> LanguageModel:

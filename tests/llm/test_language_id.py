@@ -40,9 +40,14 @@ def test_kept_scores_are_bounded_and_do_not_change_results(spark, monkeypatch):
     assert np.array_equal(m.word_scores(words), whole) and len(m.kept) <= 10
 
 
-def test_only_the_first_rows_of_each_language_are_shuffled(spark):
-    docs = spark.createDataFrame([(1, "a", "aa")], "doc_id long, text string, lang string")
-    assert "WindowGroupLimit" in language_id.learned_counts(language_id.first_texts(docs))._jdf.queryExecution().executedPlan().toString()
+def test_first_rows_are_those_with_the_smallest_hashes(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "string(id) as text", "if(id % 3 = 0, 'aa', if(id = 5, 'cc', 'bb')) as lang")
+    got = {(r.lang, r.text) for r in language_id.first_texts(docs, rows=50).collect()}
+    known = docs.where(~language_id.held_out("doc_id")).selectExpr("lang", "text", "shiftrightunsigned(xxhash64(doc_id), 1) as h").collect()
+    want = set()
+    for lang in ("aa", "bb", "cc"):
+        want |= {(lang, r.text) for r in sorted((r for r in known if r.lang == lang), key=lambda r: r.h)[:50]}
+    assert got == want
 
 
 def test_nothing_learned_and_odd_rows(spark):
