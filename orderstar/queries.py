@@ -8,11 +8,14 @@ fresh warehouse folder under the session's shared root (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.operators import analytics, approx, customers, history, profiling, quality, staging, star
+from orderstar.concurrent import run_together
+from orderstar.operators import analytics, approx, customers, history, periods, profiling, quality, staging, star
 from orderstar.plans import jobs
 from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
 from orderstar.schemas import (
@@ -26,12 +29,13 @@ from orderstar.schemas import (
 from orderstar.session import run_warehouse
 from orderstar.sources.layers import MART, PROCESSED, STAGING, same_rows, storage_cast as cast_for_storage
 from orderstar.sources.raw import read_raw, read_stored, read_table
-from orderstar.sources.releases import KEPT_RELEASES, Releases
+from orderstar.sources.releases import KEPT_RELEASES, Releases, release_number
 
 # Default parameters of the point-in-time queries.
 RESTATEMENT_CUTOFF = "2024-07-01 00:00:00"
 HISTORY_AS_OF = "2023-07-01"
 FORECAST_CUTOFF = "2024-07-01"
+INCREMENT_CUTOFF = "2024-07-01 00:00:00"
 RELEASE_CUTOFFS = ("2023-01-01 00:00:00", "2024-01-01 00:00:00", "2025-01-01 00:00:00")
 
 
@@ -173,6 +177,11 @@ def kpi_all_slices(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.kpi_all_slices(_build(spark, folder).fact_orders)
 
 
+def customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and exact distinct customers for every span of months, region and category."""
+    return periods.customers_any_period(_build(spark, folder).fact_orders)
+
+
 def monthly_trend_all_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly trend for every region and category slicer combination, in one pass."""
     return analytics.monthly_trend_all_slices(_build(spark, folder).fact_orders)
@@ -270,7 +279,7 @@ def utc_instant(text: str):
 # Approximate panels.
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mart groups with an HLL estimate of distinct customers."""
-    return approx.approx_distinct_customers_monthly(_build(spark, folder).order_measures)
+    return approx.approx_distinct_customers_monthly(_build(spark, folder).fact_orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,11 +392,43 @@ def release_retention(
     return releases.contents(PUBLISHED_TABLES)
 
 
+def concurrent_releases(spark: SparkSession, folder: str, cutoffs: tuple[str, ...] = RELEASE_CUTOFFS) -> DataFrame:
+    """One release of the rows loaded before each cutoff, all published at the same time; their tables as read back."""
+    raw = read_raw(spark, folder)
+    releases = Releases(run_warehouse(spark, "concurrent_releases"), keep=len(cutoffs))
+
+    def publish(cutoff: str) -> tuple[str, str]:
+        early = [raw[n].where(F.col("created_at") < utc_instant(cutoff)) for n in (ORDERS, CUSTOMERS, PRODUCTS)]
+        b = StarBuild(spark, *early)
+        return cutoff, releases.publish({n: b.table(n) for n in PUBLISHED_TABLES})
+
+    made = run_together([lambda c=c: publish(c) for c in cutoffs])
+    numbers = spark.createDataFrame([(c, release_number(r)) for c, r in made], "cutoff string, release int")
+    found = releases.contents(PUBLISHED_TABLES).join(numbers, "release")
+    return found.select(F.to_date("cutoff").alias("cutoff"), "table_name", "release", "row_count", "is_current")
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily refresh, stage by stage, stopping at the first failed stage."""
     return jobs.full_refresh(spark, folder, run_warehouse(spark, "full_refresh"))
 
 
+def incremental_refresh(spark: SparkSession, folder: str, cutoff: str = INCREMENT_CUTOFF) -> DataFrame:
+    """What the rows loaded from the cutoff (UTC) on add to and change in tables built from the earlier ones."""
+    from orderstar.plans.incremental import TABLE_KEYS, IncrementalStar, differences
+
+    raw = read_raw(spark, folder)
+    store = IncrementalStar(run_warehouse(spark, "incremental_refresh"))
+    late = F.col("created_at") >= utc_instant(cutoff)
+    store.apply(*(raw[n].where(~late) for n in (ORDERS, CUSTOMERS, PRODUCTS)))
+    before = store.tables().versions()[-1]
+    increment = [raw[n].where(late) for n in (ORDERS, CUSTOMERS, PRODUCTS)]
+    store.apply(*increment)
+    store.apply(*increment)  # a load that arrives again changes nothing
+    found = [differences(n, store.load(n, before), store.load(n)) for n in TABLE_KEYS]
+    return reduce(DataFrame.unionAll, found)
+
+
 def refresh_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A refresh stopped after the transform stage, run again to completion; published row counts."""
     # The feed carries a few NULL keys, which strict validation rejects; the

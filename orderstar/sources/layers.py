@@ -16,6 +16,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,25 @@ def hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def created(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists.  Of several callers at the same time one succeeds."""
+    p, fs = hadoop_path(spark, path)
+    if fs.getScheme() == "file":
+        # Hadoop's local file system looks first and creates then, which two callers can do at once.
+        try:
+            open(p.toUri().getPath(), "x").close()
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
 def new_token() -> str:
     """Version token that sorts by creation time and never repeats."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -3,7 +3,8 @@
 A release is a folder ``<root>/releases/<number>-<token>`` with one table in each subfolder.
 Its ``_COMPLETE`` marker is written after all of them, so readers get every table from one
 release or from the one before, never a mixture, and a publication that fails changes nothing
-for them.
+for them.  Each publication first claims its number by creating a file of that name, which only
+one can do, so publications at the same time get different numbers.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
 from orderstar.concurrent import run_together
-from orderstar.sources.layers import Warehouse, hadoop_path
+from orderstar.sources.layers import Warehouse, created, hadoop_path
 
 MARKER = "_COMPLETE"
 KEPT_RELEASES = 2
@@ -41,12 +42,23 @@ class Releases:
         self.wh = wh
         self.keep = keep
         self.root = f"{wh.root}/releases"
+        self.numbers = f"{wh.root}/release_numbers"
         self._made: set[str] = set()
 
     def _folders(self) -> list[str]:
         root, fs = hadoop_path(self.wh.spark, self.root)
         return sorted(s.getPath().getName() for s in fs.listStatus(root)) if fs.exists(root) else []
 
+    def _claimed_number(self) -> int:
+        """The next number that no other publication has."""
+        claims, fs = hadoop_path(self.wh.spark, self.numbers)
+        fs.mkdirs(claims)
+        taken = [int(s.getPath().getName()) for s in fs.listStatus(claims)] + [release_number(r) for r in self._folders()]
+        number = max(taken, default=0) + 1
+        while not created(self.wh.spark, f"{self.numbers}/{number:08d}"):
+            number += 1
+        return number
+
     def _is_complete(self, release: str) -> bool:
         marker, fs = hadoop_path(self.wh.spark, f"{self.root}/{release}/{MARKER}")
         return fs.exists(marker)
@@ -61,8 +73,7 @@ class Releases:
 
     def publish(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, list[str]] | None = None) -> str:
         """Write ``tables`` as the newest release and return its name."""
-        number = max((release_number(r) for r in self._folders()), default=0) + 1
-        release = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        release = f"{self._claimed_number():08d}-{uuid.uuid4().hex[:8]}"
         self._made.add(release)
 
         def write(name: str) -> None:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar import queries as q
+from orderstar.concurrent import run_together
 from orderstar.plans import jobs
 from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
 from orderstar.schemas import QUALITY_RULES
@@ -72,3 +73,22 @@ def test_release_retention_query(spark):
     assert len(rows) == 14 and {(r[0], r[3]) for r in rows} == {(3, False), (4, True)}
     b = StarBuild.from_folder(spark, data_dir("sf0.001"))
     assert {r[1]: r[2] for r in rows if r[0] == 4} == {n: b.table(n).count() for n in PUBLISHED_TABLES}
+
+
+def test_publications_at_the_same_time_get_numbers_of_their_own(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    # Each publisher has an object of its own, as separate jobs would.
+    names = run_together([lambda n=n: Releases(wh, keep=9).publish({"a": spark.range(n), "b": spark.range(n)}) for n in range(1, 7)])
+    assert sorted(int(n.split("-")[0]) for n in names) == [1, 2, 3, 4, 5, 6]
+    last = Releases(wh, keep=9)
+    assert all(last.load("a", name).count() == last.load("b", name).count() == n for n, name in enumerate(names, 1))
+    assert last.publish({"a": spark.range(0)}).startswith("00000007-")
+
+
+def test_concurrent_releases_query(spark):
+    rows = q.concurrent_releases(spark, data_dir("sf0.001")).collect()
+    assert len(rows) == 21 and {r["release"] for r in rows} == {1, 2, 3}
+    assert len({(r["cutoff"], r["release"]) for r in rows}) == 3
+    assert all(r["is_current"] == (r["release"] == 3) for r in rows)
+    facts = {r["cutoff"].year: r["row_count"] for r in rows if r["table_name"] == "fact_orders"}
+    assert facts[2023] < facts[2024] < facts[2025]
