@@ -95,7 +95,8 @@ def required_column_verdicts(report: DataFrame) -> DataFrame:
     return agg.withColumn("passed", passed)
 
 
-def _rule_expr(rule: Row, dtype: T.DataType | None) -> Column:
+def rule_violations(rule: Row, dtype: T.DataType | None) -> Column:
+    """Aggregate: how many rows violate a rule."""
     kind = rule["rule"]
     if kind == "row_count":
         return F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
@@ -146,7 +147,7 @@ def evaluate_rules(spark: SparkSession, rules: list[Row], tables: Mapping[str, D
             runnable = [r for r in table_rules if r["rule"] == "row_count" or r["column_name"] in types]
             if runnable:
                 got = df.agg(
-                    *[_rule_expr(r, types.get(r["column_name"])).alias(f"_r{i}") for i, r in enumerate(runnable)]
+                    *[rule_violations(r, types.get(r["column_name"])).alias(f"_r{i}") for i, r in enumerate(runnable)]
                 ).first()
                 values = {r["rule_id"]: got[f"_r{i}"] for i, r in enumerate(runnable)}
         return [

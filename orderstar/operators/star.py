@@ -45,21 +45,22 @@ def tracked_hash(df: DataFrame) -> DataFrame:
     return df.withColumn("record_hash", record_hash(F.col("customer_name"), F.col("city"), F.col("segment")))
 
 
-def dim_customers(stg_customers: DataFrame, valid_from: str = DIM_VALID_FROM) -> DataFrame:
-    """Customer dimension with validity columns and the tracked-attribute fingerprint."""
+def dim_customers(stg_customers: DataFrame, valid_from: str = DIM_VALID_FROM, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Customer dimension with validity columns and the tracked-attribute fingerprint; ``extra`` columns pass through."""
     out = stg_customers.select(
         "customer_id", "customer_name", "email", "city", "region", "segment", "signup_date",
         "is_active",
         F.lit(valid_from).cast("date").alias("valid_from"),
         F.lit(OPEN_VALID_TO).cast("date").alias("valid_to"),
         F.lit(True).alias("is_current"),
+        *extra,
     )
-    return tracked_hash(out).select(*DIM_CUSTOMERS_COLUMNS)
+    return tracked_hash(out).select(*DIM_CUSTOMERS_COLUMNS, *extra)
 
 
-def dim_products(stg_products: DataFrame) -> DataFrame:
-    """Product dimension: the cleaned product attributes."""
-    return stg_products.select(*DIM_PRODUCTS_COLUMNS)
+def dim_products(stg_products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Product dimension: the cleaned product attributes; ``extra`` columns pass through."""
+    return stg_products.select(*DIM_PRODUCTS_COLUMNS, *extra)
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:

@@ -18,6 +18,7 @@ from orderstar.concurrent import run_together
 from orderstar.operators import analytics, approx, customers, history, periods, profiling, quality, staging, star
 from orderstar.plans import jobs
 from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
+from orderstar.plans.upsert import load_date as with_load_date
 from orderstar.schemas import (
     CUSTOMERS,
     ORDERS,
@@ -233,6 +234,26 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_summary(quality_suite(spark, folder))
 
 
+def quality_suite_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared rules checked per daily load: what each load brought, and the state after it."""
+    from orderstar.plans.load_checks import LoadChecks
+
+    wh, b, loaded = run_warehouse(spark, "quality_suite_by_load"), _build(spark, folder), ("created_at",)
+    tables = {
+        "fact_orders": star.fact_orders(b.stg_orders, b.stg_customers, b.stg_products, extra=loaded),
+        "dim_customers": star.dim_customers(b.stg_customers, extra=loaded),
+        "dim_products": star.dim_products(b.stg_products, extra=loaded),
+    }
+    dated = {}
+    for name, df in tables.items():
+        wh.save(with_load_date(df).drop("created_at"), name, STAGING)
+        dated[name] = wh.load(name, STAGING)
+    checks, rules = LoadChecks(wh), quality.load_rules(read_table(spark, folder, QUALITY_RULES))
+    checks.check(dated, rules)
+    checks.check(dated, rules)  # checked loads add nothing
+    return checks.report()
+
+
 def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw table: rows, distinct keys and rows the keep-first deduplication removes."""
     return jobs.dedup_audit(spark, folder)
@@ -271,6 +292,19 @@ def monthly_revenue_restatement(spark: SparkSession, folder: str, cutoff: str =
     return profiling.revenue_restatement(early.mart_monthly_revenue, full.mart_monthly_revenue)
 
 
+def monthly_revenue_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of the monthly revenue mart after each daily load, with the days on which it was the current one."""
+    from orderstar.plans.reported import ReportedRevenue
+
+    wh, b = run_warehouse(spark, "monthly_revenue_as_reported"), _build(spark, folder)
+    fact = star.fact_orders(b.stg_orders, b.stg_customers, b.stg_products, extra=("created_at",))
+    wh.save(with_load_date(fact), "fact_orders", STAGING)
+    reported = ReportedRevenue(wh)
+    reported.apply(wh.load("fact_orders", STAGING))
+    reported.apply(wh.load("fact_orders", STAGING))  # applied loads change nothing
+    return reported.history()
+
+
 def utc_instant(text: str):
     """``yyyy-MM-dd HH:mm:ss`` UTC wall-clock text as an instant, whatever the session time zone."""
     return F.lit(text.strip().replace(" ", "T") + "Z").cast("timestamp")
