@@ -24,7 +24,7 @@ repeated rows are judged each; a table without rows gives a table without rows.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +38,7 @@ LENGTH = 50
 GRAM = 26
 COVER, SAMPLED = 13, (0, 1, 3, 9)
 LAST_ID = 2**63 - 1
-PIECE = 1 << 22  # bytes worked on at once
+PIECE = 1 << 20  # bytes worked on at once
 PARTS = 256  # of the bitmap, each made by one task
 PART_BITS = 1 << 20
 SEGMENTS_A_BUCKET = 100_000
@@ -80,7 +80,7 @@ def window_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+def segments(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """(bytes, text, start in text, start in bytes, windows, hash) of runs of windows with one smallest hash.
 
     Long texts come in pieces that overlap by a window less a byte, short ones together.
@@ -117,8 +117,8 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         yield cut()
 
 
-def encoded(texts: pd.Series) -> list[bytes]:
-    return [(t or "").encode() for t in texts]
+def encoded(texts: pd.Series) -> Iterator[bytes]:
+    return ((t or "").encode() for t in texts)
 
 
 def by_part(hashes: np.ndarray, values: np.ndarray) -> list[bytes]:
@@ -217,7 +217,9 @@ def smallest_owners(data: np.ndarray, places: np.ndarray, owners: np.ndarray) ->
 
 def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The bytes of all ranges, one after another."""
-    return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    at += np.arange(len(at))
+    return data[at]
 
 
 def sliced(data: bytes, at: np.ndarray) -> list[bytes]:
