@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.tables import written
+from orderstar.llm.tables import small_batches, written
 
 LENGTH = 50
 GRAM = 26
@@ -155,7 +155,9 @@ def repeated_hashes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
         return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()], "crowded": [crowded.tobytes()], "n": [n]})
 
     parts = docs.select("text").mapInPandas(each, "part int, hashes binary, sample binary, n long")
-    found = parts.groupBy("part").applyInPandas(join, "part int, bits binary, crowded binary, n long").toPandas()
+    joined = parts.groupBy("part").applyInPandas(join, "part int, bits binary, crowded binary, n long")
+    with small_batches(docs.sparkSession):
+        found = joined.toPandas()
     bitmap = np.zeros((PARTS, PART_BITS // 8), np.uint8)
     for part, bits in zip(found["part"], found["bits"], strict=True):
         bitmap[part] = np.frombuffer(bits, np.uint8)
@@ -294,11 +296,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Segments hold several times the bytes they cover, so finding them twice costs less than storing them.
     ordered = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
     inside = ordered.mapInPandas(by_bucket, "bucket long, keys binary, owners binary, sizes binary, copies binary, bytes binary")
-    firsts = written(inside.groupBy("bucket").applyInPandas(sorted_bucket, "segment long, low long, high long, first long"), "first-owners")
+    sorted_buckets = inside.groupBy("bucket").applyInPandas(sorted_bucket, "segment long, low long, high long, first long")
+    with small_batches(docs.sparkSession):
+        firsts = written(sorted_buckets, "first-owners")
     places = ordered.mapInPandas(by_document, "doc long, text_key long, start long, segment long")
     hits = places.join(firsts, "segment").where("first < doc")
     doc_id = F.when(F.col("doc") < LAST_ID, F.col("doc")).alias("doc_id")
-    return hits.select(doc_id, "text_key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + LENGTH).alias("end"))
+    spans = hits.select(doc_id, "text_key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + LENGTH).alias("end"))
+    with small_batches(docs.sparkSession):
+        return written(spans, "repeated-spans")
 
 
 def without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:

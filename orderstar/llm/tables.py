@@ -1,14 +1,34 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and the memory that tasks need to make them."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.session import shared_root
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_A_BATCH = 1000
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = TEXTS_A_BATCH) -> Iterator[None]:
+    """Jobs run inside hand at most ``rows`` rows at once to Python.
+
+    Spark's default of 10,000 suits numbers; as many whole texts take much of a worker's memory.
+    """
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def run_folder(df: DataFrame, label: str) -> str:
     """A new folder name under the shared root; nothing is created yet."""
     return f"{shared_root(df.sparkSession)}/llm/{label}-{uuid.uuid4().hex[:12]}"
