@@ -68,7 +68,10 @@ def without_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hashes = F.transform(F.split("text", "\n"), lambda line: F.when(without(line, WHITE_SPACE) != "", F.xxhash64("host", compared(line))))
     rows = written(texts.select("doc_id", "text_key", hashes.alias("lines")), "lines")
     lines = rows.select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), F.posexplode("lines").alias("at", "hash"))
-    gone = lines.join(common_lines(rows), "hash").groupBy("of_doc", "of_text").agg(F.sort_array(F.collect_set("at")).alias("gone"))
+    # Joined on an expression of the hash: reusing the partitioning by the hash itself would keep
+    # adaptive execution from splitting the partition of a line that very many texts hold.
+    common = common_lines(rows).select(F.bitwise_not("hash").alias("common"))
+    gone = lines.join(common, F.bitwise_not("hash") == F.col("common")).groupBy("of_doc", "of_text").agg(F.sort_array(F.collect_set("at")).alias("gone"))
     gone = gone.select("of_doc", "of_text", F.concat(F.array(F.lit(-1)), "gone").alias("gone"))
     joined = texts.join(gone, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")), "left")
     joined = joined.select("doc_id", "text", "gone", F.when(F.col("gone").isNotNull(), F.split("text", "\n")).alias("lines"))

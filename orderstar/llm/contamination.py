@@ -6,8 +6,9 @@ one that is rarest in the corpus.  These shingles are joined with the same shing
 a hit also tells where the window would begin.  Hits whose window would leave the document are
 dropped, and the rest are compared word by word.
 
-Before the join, a bitmap of fixed size drops most positions of documents that cannot match, so
-document words are never shuffled.  Only built-in functions run on the documents.
+Before the join, a bitmap drops most positions of documents that cannot match, so document words
+are never shuffled.  It grows with the number of benchmark shingles, up to 2 MB; beyond a million
+shingles it lets more positions through, which costs time but no hit.  Only built-in functions run on the documents.
 
 Defined cases: null and empty texts have no words and no hits; items without words are ignored; a
 null item id reads as an empty string; repeated rows are judged each; empty tables give no hits.
@@ -23,7 +24,8 @@ from orderstar.llm.words import alphanumeric_words
 
 WINDOW = 10
 SHINGLE = 3
-LONGS = 1 << 12  # 262,144 bits
+LEAST_LONGS, MOST_LONGS = 1 << 12, 1 << 18  # of the bitmap
+TOKENS_A_LONG = 4
 
 
 def shingle(words: str, i: Column, length: int) -> Column:
@@ -37,17 +39,23 @@ def shingles(words: str, length: int) -> Column:
     return F.slice(places, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
 
 
-def place(token: Column) -> tuple[Column, Column]:
-    """The long of the bitmap that a token falls in, and its bit there."""
-    return token.bitwiseAND(LONGS - 1).cast("int"), F.shiftright(token, 40).bitwiseAND(63).cast("int")
+def bitmap_size(n_tokens: int) -> int:
+    """Longs in the bitmap of so many tokens, a power of two."""
+    wanted = 1 << (n_tokens // TOKENS_A_LONG).bit_length()
+    return min(max(wanted, LEAST_LONGS), MOST_LONGS)
 
 
-def bitmap(tokens: DataFrame) -> Column:
-    """An array of LONGS longs in which each ``token`` has set its bit."""
-    at, bit = place(F.col("token"))
+def place(token: Column, longs: int) -> tuple[Column, Column]:
+    """The long of a bitmap of ``longs`` that a token falls in, and its bit there."""
+    return token.bitwiseAND(longs - 1).cast("int"), F.shiftright(token, 40).bitwiseAND(63).cast("int")
+
+
+def bitmap(tokens: DataFrame, longs: int) -> Column:
+    """An array of ``longs`` longs in which each ``token`` has set its bit."""
+    at, bit = place(F.col("token"), longs)
     own = tokens.select(at.alias("at"), bit.alias("bit")).withColumn("bits", F.expr("shiftleft(1L, bit)"))
-    longs = dict.fromkeys(range(LONGS), 0) | {r.at: r.bits for r in own.groupBy("at").agg(F.bit_or("bits").alias("bits")).collect()}
-    return F.split(F.lit(",".join(map(str, longs.values()))), ",").cast("array<bigint>")
+    filled = dict.fromkeys(range(longs), 0) | {r.at: r.bits for r in own.groupBy("at").agg(F.bit_or("bits").alias("bits")).collect()}
+    return F.split(F.lit(",".join(map(str, filled.values()))), ",").cast("array<bigint>")
 
 
 def found_tokens(words: str, tokens: DataFrame) -> Column:
@@ -55,15 +63,16 @@ def found_tokens(words: str, tokens: DataFrame) -> Column:
 
     Documents are shingled once for each shingle length, of which there are SHINGLE at most.
     """
-    bits = bitmap(tokens)
-    lengths = sorted(r.length for r in tokens.select("length").distinct().collect())
+    count = {r.length: r.n for r in tokens.groupBy("length").agg(F.count_distinct("token").alias("n")).collect()}
+    longs = bitmap_size(sum(count.values()))
+    bits = bitmap(tokens, longs)
 
     def passes(token: Column) -> Column:
-        at, bit = place(token["token"])
+        at, bit = place(token["token"], longs)
         return F.getbit(F.get(bits, at), bit) == 1
 
     empty = F.array().cast("array<struct<token:bigint,at:int>>")
-    return F.concat(empty, *(F.filter(shingles(words, n), passes) for n in lengths))
+    return F.concat(empty, *(F.filter(shingles(words, n), passes) for n in sorted(count)))
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:

@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from orderstar.llm import contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -44,3 +46,21 @@ def test_empty_tables(spark, texts):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination.report(texts((1, "a b c")), none).first().contaminated is False
     assert contamination.report(texts(), none).count() == 0
+
+
+def test_the_filter_grows_with_the_benchmark(spark, texts):
+    items = spark.createDataFrame([(i, " ".join(f"b{i}x{k}" for k in range(1000))) for i in range(100)], "item_id long, text string")
+    tokens = contamination.window_tokens(contamination.item_windows(items, 10)).select("token", "length").distinct()
+    n_tokens = tokens.count()
+    assert n_tokens == 100 * 998
+    docs = texts(*((i, " ".join(f"d{i}x{k}" for k in range(500))) for i in range(40))).select(F.split("text", " ").alias("words"))
+    passed = docs.select(F.sum(F.size(contamination.found_tokens("words", tokens)))).first()[0]
+    assert passed < 0.1 * 40 * 498
+    assert contamination.bitmap_size(10**6) * 64 > 10 * 10**6
+
+
+def test_a_large_benchmark_is_found_whole(spark, texts):
+    items = [(i, " ".join(f"b{i}x{k}" for k in range(400))) for i in range(60)]
+    docs = [(i, f"own words {i} " + " ".join(t.split()[i : i + 12]) + " and more") for i, t in items] + [(100, "no such words " * 20)]
+    got = contamination.report(texts(*docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r.n_items) for r in got} == {i: (12, 1) for i, _ in items} | {100: (0, 0)}

@@ -88,3 +88,26 @@ def test_lines_are_compared_without_any_outer_white_space(texts):
     docs = [(i, f"{chr(300 + i)}\n{before}Footer{after}") for i, (before, after) in enumerate([("", ""), ("", "\r"), ("\t", ""), (" \t", "\r"), ("\f", " "), ("", "\x0b"), ("  ", "\t\r")])]
     got = {r.doc_id: r.kept_text for r in boilerplate.quality_rules(texts(*docs)).collect()}
     assert got == {i: chr(300 + i) for i in range(7)}
+
+
+def test_a_line_of_very_many_texts_is_split_over_tasks(spark, texts):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        own = F.concat(F.lit("own "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+        docs = spark.range(0, 20000, 1, 8).select(F.col("id").alias("doc_id"), F.concat(own, F.lit("\nall rights reserved")).alias("text"), F.lit("site").alias("source"))
+        cut = boilerplate.without_common_lines(docs)
+        rows = cut.collect()
+        assert len(rows) == 20000 and not any("reserved" in r.kept_text for r in rows)
+        assert "SortMergeJoin(skew=true)" in cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
