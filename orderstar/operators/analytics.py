@@ -146,15 +146,13 @@ def clv_bucket_distribution(mart_customer_segments: DataFrame) -> DataFrame:
 
 def slicer_options(fact: DataFrame) -> DataFrame:
     """Values offered by the year, region and category slicers, with display position."""
-    years = fact.select(
-        F.lit("year").alias("kind"), F.col("order_year").cast("string").alias("value"),
-        (-F.col("order_year")).alias("_num"),
-    ).filter(F.col("value").isNotNull())
-    regions = fact.select(F.lit("region").alias("kind"), F.col("region").alias("value"), F.lit(None).cast("int").alias("_num"))
-    categories = fact.select(
-        F.lit("category").alias("kind"), F.col("category").alias("value"), F.lit(None).cast("int").alias("_num")
+    # The combinations are few, so the fact is read once and only they are taken apart.
+    combinations = fact.select("order_year", "region", "category").distinct()
+    found = F.array(
+        F.struct(F.lit("year").alias("kind"), F.col("order_year").cast("string").alias("value"), (-F.col("order_year")).alias("_num")),
+        *(F.struct(F.lit(c).alias("kind"), F.col(c).alias("value"), F.lit(None).cast("int").alias("_num")) for c in ("region", "category")),
     )
-    options = years.unionByName(regions).unionByName(categories).filter(F.col("value").isNotNull()).distinct()
+    options = combinations.select(F.inline(found)).filter(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("kind").orderBy(F.col("_num").asc_nulls_last(), F.col("value"))
     return options.select("kind", "value", F.row_number().over(w).cast("int").alias("position"))
 

@@ -1,7 +1,8 @@
-"""Customer behaviour over completed orders: retention, products bought together, spend forecast."""
+"""Customer behaviour over completed orders: retention, products bought together, spend forecast, groups of buyers."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.money import money_sum, sum_units, total_from_units
 from orderstar.operators.marts import completed, non_null
+from orderstar.operators.ranking import share_below
 
 AFFINITY_MIN_SHARE = "0.01"
 HORIZON_MONTHS = 6
+PURCHASE_GROUPS = 5
+SEEDS = 20
+PURCHASE_SCORES = ("recency_score", "orders_score", "spend_score")
 FORECAST_FEATURES = ("spend", "recent_spend", "orders", "recent_orders", "mean_order")
 
 
@@ -97,3 +102,42 @@ def spend_forecast(fact: DataFrame, cutoff: str) -> DataFrame:
         return now.select("customer_id", F.col("recent_spend").alias("predicted_spend"), "actual_spend")
     model = LinearRegression(labelCol="actual_spend", predictionCol="predicted_spend", regParam=0.1, solver="normal").fit(known)
     return model.transform(now).select("customer_id", "predicted_spend", "actual_spend")
+
+
+def purchase_scores(fact: DataFrame) -> DataFrame:
+    """Each customer's last order, orders and spend, and the share of customers with less of each."""
+    rows = non_null(completed(fact), "customer_id", "order_date")
+    bought = rows.groupBy("customer_id").agg(
+        F.max(F.col("order_date").cast("date")).alias("last_order"),
+        F.count(F.lit(1)).alias("orders"),
+        money_sum(F.col("net_revenue")).alias("spend"),
+    )
+    out = bought.withColumn("_day", F.unix_date("last_order"))
+    for value, score in zip(("_day", "orders", "spend"), PURCHASE_SCORES, strict=True):
+        out = share_below(out, value, score)
+    return out.drop("_day")
+
+
+def purchase_groups(scores: DataFrame, k: int = PURCHASE_GROUPS) -> DataFrame:
+    """``scores`` with ``group_id``, 1 to ``k``: customers alike in recency, orders and spend, by k-means.
+
+    ``scores`` is read once per iteration, so it should be a stored table.  Customers are
+    grouped by their different triples of scores, weighted by how many share them.  With no
+    more than ``k`` different triples, each is a group.
+    """
+    triples = scores.groupBy(*PURCHASE_SCORES).agg(F.count(F.lit(1)).alias("customers"))
+    few = triples.limit(k + 1).collect()
+    if len(few) <= k:
+        number = F.lit(None).cast("int")
+        for i, t in enumerate(sorted(few), 1):
+            same = [F.col(c) == t[c] for c in PURCHASE_SCORES]
+            number = F.when(same[0] & same[1] & same[2], i).otherwise(number)
+        return scores.withColumn("group_id", number)
+    vector = VectorAssembler(inputCols=list(PURCHASE_SCORES), outputCol="_scores")
+    means = KMeans(k=k, featuresCol="_scores", predictionCol="_group", weightCol="customers", initSteps=5, maxIter=200, tol=1e-5)
+    points = vector.transform(triples)
+    for seed in range(SEEDS):  # with hardly more triples than groups, a start may miss some groups
+        model = means.setSeed(seed).fit(points)
+        if len(model.clusterCenters()) == k and min(model.summary.clusterSizes) > 0:
+            break
+    return model.transform(vector.transform(scores)).withColumn("group_id", F.col("_group") + 1).drop("_scores", "_group")

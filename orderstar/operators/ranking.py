@@ -72,6 +72,24 @@ def average_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     return df.join(ranked, value, "left").select(*df.columns, out)
 
 
+def share_below(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: the share of all rows whose ``value``, never NULL or NaN, is lower.
+
+    Works like ``average_rank_desc``: different values are counted, and ordered bucket by bucket.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", _bucket(F.col(value).cast("double")))
+    totals = counts.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
+    # Bounded by the bucket function, as above.
+    offsets = totals.select(
+        "_bucket",
+        (F.sum("_bucket_n").over(Window.orderBy("_bucket")) - F.col("_bucket_n")).alias("_offset"),
+        F.sum("_bucket_n").over(Window.partitionBy()).alias("_all"),
+    )
+    lower = F.sum("_n").over(Window.partitionBy("_bucket").orderBy(value)) - F.col("_n") + F.col("_offset")
+    shares = counts.join(F.broadcast(offsets), "_bucket").select(value, (lower / F.col("_all")).alias(out))
+    return df.join(shares, value).select(*df.columns, out)
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], position: str = "position") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``position``.
 

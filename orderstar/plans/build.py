@@ -1,6 +1,6 @@
 """Lazy composition of the whole star build from the raw tables.
 
-Nothing here runs a Spark job: each property is a DataFrame plan, shared by the
+But for ``stored``, nothing here runs a Spark job: each property is a DataFrame plan, shared by the
 marts and reports that need it, so Catalyst sees the chain from the raw scans to
 the final aggregate and prunes columns and pushes filters all the way down.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.operators import marts, staging, star
 from orderstar.schemas import CALENDAR_END, CALENDAR_START, CUSTOMERS, ORDERS, PRODUCTS
+from orderstar.sources.layers import STAGING, Warehouse
 from orderstar.sources.raw import read_raw
 
 
@@ -97,6 +98,17 @@ class StarBuild:
     def mart_product_performance(self) -> DataFrame:
         return marts.mart_product_performance(self.fact_orders)
 
+    def stored(self, warehouse: Warehouse, *names: str) -> "StarBuild":
+        """This build with the named tables written once and read back.
+
+        For reports that use a table in several branches, each of which would
+        otherwise deduplicate and join the raw tables again.
+        """
+        for name in names:
+            warehouse.save(self.table(name), name, STAGING)
+            setattr(self, name, warehouse.load(name, STAGING))
+        return self
+
     def table(self, name: str) -> DataFrame:
         """A built table by name."""
         if name not in BUILT_TABLES:

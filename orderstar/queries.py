@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.concurrent import run_together
-from orderstar.operators import analytics, approx, customers, history, periods, profiling, quality, staging, star
+from orderstar.operators import analytics, approx, corrections, customers, history, periods, products, profiling, quality, staging, star
 from orderstar.plans import jobs
 from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
 from orderstar.plans.upsert import load_date as with_load_date
@@ -209,8 +209,8 @@ def weekend_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_panels_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dashboard panel for the unsliced page, as one long table from one job."""
-    b = _build(spark, folder)
+    """Every dashboard panel for the unsliced page, as one long table over a fact that is built once."""
+    b = _build(spark, folder).stored(run_warehouse(spark, "dashboard_panels"), "fact_orders")
     return analytics.dashboard_panels(b.fact_orders, b.mart_customer_segments, b.mart_product_performance)
 
 
@@ -223,7 +223,7 @@ def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared quality rule evaluated on the built tables, with violations and status."""
-    b = _build(spark, folder)
+    b = _build(spark, folder).stored(run_warehouse(spark, "quality_suite"), "fact_orders")
     tables = {n: b.table(n) for n in PUBLISHED_TABLES}
     rules = quality.load_rules(read_table(spark, folder, QUALITY_RULES))
     return quality.evaluate_rules(spark, rules, tables)
@@ -376,12 +376,10 @@ def transform_star_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.transform(spark, wh)
 
 
-def _copy_raw(spark: SparkSession, folder: str, wh, before: str | None = None) -> None:
-    """Processed copies written regardless of validation, so the transform can run;
-    only of rows loaded before an instant (UTC), if given."""
+def _copy_raw(spark: SparkSession, folder: str, wh) -> None:
+    """Processed copies written regardless of validation, so the transform can run."""
     for name in RAW_TABLES:
-        raw = read_stored(spark, folder, name)
-        wh.save(raw if before is None else raw.filter(F.col("created_at") < utc_instant(before)), name, PROCESSED)
+        wh.save(read_stored(spark, folder, name), name, PROCESSED)
 
 
 def _transformed(spark: SparkSession, folder: str, job: str):
@@ -417,12 +415,12 @@ def release_retention(
     spark: SparkSession, folder: str, cutoffs: tuple[str, ...] = RELEASE_CUTOFFS, keep: int = KEPT_RELEASES
 ) -> DataFrame:
     """One release of the rows loaded before each cutoff and one of all rows; tables of the releases still kept."""
-    wh = run_warehouse(spark, "release_retention")
+    raw, wh = read_raw(spark, folder), run_warehouse(spark, "release_retention")
     releases = Releases(wh, keep)
     for cutoff in (*cutoffs, None):
-        _copy_raw(spark, folder, wh, before=cutoff)
-        jobs.transform(spark, wh)
-        releases.publish(jobs.built_tables(wh))
+        loaded = F.lit(True) if cutoff is None else F.col("created_at") < utc_instant(cutoff)
+        b = StarBuild(spark, *(raw[n].where(loaded) for n in (ORDERS, CUSTOMERS, PRODUCTS))).stored(wh, "fact_orders")
+        releases.publish({n: b.table(n) for n in PUBLISHED_TABLES})
     return releases.contents(PUBLISHED_TABLES)
 
 
@@ -526,6 +524,47 @@ def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return customers.spend_forecast(_build(spark, folder).order_measures, FORECAST_CUTOFF)
 
 
+def customer_purchase_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped by how recently, how often and for how much they buy."""
+    wh = run_warehouse(spark, "customer_purchase_groups")
+    wh.save(customers.purchase_scores(_build(spark, folder).order_measures), "purchase_scores", MART)
+    return customers.purchase_groups(wh.load("purchase_scores", MART))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten popular products each earlier customer hadn't bought by the cutoff, and whether they bought them in the half-year after."""
+    b = _build(spark, folder)
+    return products.recommendations(b.order_measures, b.dim_products, FORECAST_CUTOFF)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and actual units of each product in the six months from the cutoff."""
+    b = _build(spark, folder)
+    return products.demand_forecast(b.order_measures, b.dim_products, FORECAST_CUTOFF)
+
+
+def order_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How re-sent orders change status, and the revenue published against that of their last copies."""
+    return corrections.correction_impact(read_table(spark, folder, ORDERS))
+
+
+def erase_customer_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and e-mail addresses of inactive customers erased from five stored tables, old versions included."""
+    from orderstar.plans.erasure import CustomerErasure
+
+    b, erasure = _build(spark, folder), CustomerErasure(run_warehouse(spark, "erase_customer_data"))
+    tables = {
+        CUSTOMERS: read_stored(spark, folder, CUSTOMERS),
+        SNAPSHOTS: read_stored(spark, folder, SNAPSHOTS),
+        "stg_customers": b.stg_customers,
+        "dim_customers": b.dim_customers,
+        "dim_customers_history": history.dim_customers_history(_history(spark, folder), b.stg_customers),
+    }
+    run_together([lambda n=n, df=df: erasure.store(df, n) for n, df in tables.items()])
+    asked = erasure.wh.load("stg_customers").where("NOT is_active AND customer_id IS NOT NULL")
+    return erasure.erase(tuple(tables), asked.select("customer_id"))
+
+
 def scd2_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Versions before and after applying each customer snapshot, and after applying it once more."""
     from orderstar.plans.history import CustomerHistory

@@ -3,7 +3,7 @@
 import pytest
 
 from orderstar import queries as q
-from orderstar.operators import analytics, history, marts, profiling, staging, star
+from orderstar.operators import analytics, corrections, history, marts, profiling, staging, star
 from tests.helpers import assert_same_rows, data_dir, duckdb_frame
 
 STATEMENTS = {
@@ -22,6 +22,7 @@ STATEMENTS = {
     "segment_migration": history.SEGMENT_MIGRATION_SQL,
     "customer_history_as_of": history.history_as_of_sql(q.HISTORY_AS_OF),
     "customer_as_of_enrichment": history.CUSTOMER_AS_OF_ENRICHMENT_SQL,
+    "order_correction_impact": corrections.ORDER_CORRECTION_IMPACT_SQL,
     **analytics.ANALYTICS_SQL,
 }
 CORE = ["stg_orders", "fact_orders", "mart_monthly_revenue", "mart_customer_segments", "mart_product_performance"]

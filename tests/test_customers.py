@@ -3,9 +3,13 @@
 import datetime as dt
 import os
 
+import numpy as np
+
 from orderstar.operators import customers
+from orderstar.plans.build import StarBuild
 from orderstar.plans.history import CustomerHistory
 from orderstar.sources.layers import Warehouse
+from tests.helpers import data_dir
 
 ORDER = "customer_id string, product_id string, order_date timestamp_ntz, net_revenue double, status string"
 
@@ -55,3 +59,31 @@ def test_replayed_snapshots_change_nothing(spark, scratch_dir):
     history = CustomerHistory(Warehouse(spark, os.path.join(scratch_dir, "wh")))
     report = history.replay_report(snapshots.selectExpr("*", "'name' as customer_name"))
     assert [tuple(r)[1:] for r in report.collect()] == [(0, 1, 0, 3, 3, 0), (1, 3, 1, 3, 3, 0)]
+
+
+def test_scores_are_shares_of_customers_with_less(spark):
+    bought = {"A": [("2024-01-01", 5.0)], "B": [("2024-01-01", 900.0), ("2023-01-01", None)], "C": [("2024-03-01", 5.0)] * 3, "D": [("2022-01-01", -20.0)]}
+    rows = [(c, "P", d, n, "completed") for c, orders in bought.items() for d, n in orders] + [("E", "P", "2024-01-01", 1.0, "pending")]
+    scores = {r[0]: tuple(r)[2:] for r in customers.purchase_scores(fact(spark, rows)).collect()}
+    assert scores == {"A": (1, 5.0, 0.25, 0.0, 0.25), "B": (2, 900.0, 0.25, 0.5, 0.75), "C": (3, 15.0, 0.75, 0.75, 0.5), "D": (1, -20.0, 0.0, 0.0, 0.0)}
+
+
+def test_groups_hold_similar_customers(spark):
+    rows = customers.purchase_scores(StarBuild.from_folder(spark, data_dir("sf0.001")).order_measures)
+    found = customers.purchase_groups(rows).toPandas()
+    points, group = found[list(customers.PURCHASE_SCORES)].to_numpy(), found["group_id"].to_numpy()
+    assert set(group) == {1, 2, 3, 4, 5}
+    centres = np.array([points[group == g].mean(axis=0) for g in range(1, 6)])
+    away = np.linalg.norm(points[:, None] - centres, axis=2)
+    own = away[np.arange(len(group)), group - 1]
+    assert (own - away.min(axis=1)).max() <= 0.01
+    assert (own**2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_few_different_customers_fill_every_group(spark):
+    schema = "customer_id string, recency_score double, orders_score double, spend_score double"
+    for different in (0, 1, 4, 5, 6, 8):
+        rows = [(f"{i}-{j}", i / 10, (i * i % 7) / 10, 0.0) for i in range(different) for j in range(3)]
+        found = customers.purchase_groups(spark.createDataFrame(rows, schema)).collect()
+        assert {r.group_id for r in found} == set(range(1, min(different, 5) + 1))
+        assert len({(r[1:4], r.group_id) for r in found}) == different
