@@ -39,12 +39,15 @@ GRAM = 26
 COVER, SAMPLED = 13, (0, 1, 3, 9)
 LAST_ID = 2**63 - 1
 PIECE = 1 << 20  # bytes worked on at once
-PARTS = 256  # of the bitmap, each made by one task
-PART_BITS = 1 << 20
+BITMAP_BITS = 28  # the bitmap has a bit for each value of this many leading bits of a hash
+FEWEST_PARTS, MOST_PARTS = 8, 20  # leading bits of a hash that name its part of the bitmap; a part is one group of rows
+PART_BYTES = 1 << 25  # of text for each part
 SEGMENTS_A_BUCKET = 100_000
 CROWD = 8192  # different segments of one hash, counted by a sample
+CROWDS = 1 << 27  # with more bytes of text than CROWD times this, a crowd is larger, so their list stays below 50 MB
 ONE_IN = 64  # segments in that sample
 WINDOWS = 1 << 18  # single windows worked on at once
+DIGEST = np.dtype([("key", "<i8"), ("more", "<i4")])  # names a segment; 64 bits alone would collide in a large corpus
 
 
 def words(data: np.ndarray, count: int) -> np.ndarray:
@@ -121,44 +124,48 @@ def encoded(texts: pd.Series) -> Iterator[bytes]:
     return ((t or "").encode() for t in texts)
 
 
-def by_part(hashes: np.ndarray, values: np.ndarray) -> list[bytes]:
-    """``values`` by the part of the bitmap that their hashes belong to."""
-    part = (hashes >> np.uint64(56)).astype(np.int64)
-    ends = np.cumsum(np.bincount(part, minlength=PARTS))
-    return [c.tobytes() for c in np.split(values[np.argsort(part, kind="stable")], ends[:-1])]
-
-
 def repeated_hashes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """The bitmap of smallest hashes that occur more than once, the first 40 bits of crowded ones in order, and the number of segments."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    part_bits = min(MOST_PARTS, max(FEWEST_PARTS, (size // PART_BYTES).bit_length()))
+    crowd = max(CROWD, size // CROWDS)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        to_part = np.uint64(40 - part_bits)
         for b in batches:
             for data, _, _, begin, count, hashes in segments(encoded(b["text"])):
                 content = np.uint64(2) * window_hashes(data, begin) + window_hashes(data, begin + count - 1)
-                some = content % np.uint64(ONE_IN) == 0
-                sample = by_part(hashes[some], hashes[some] >> np.uint64(24) << np.uint64(32) | content[some] >> np.uint64(32))
+                some = np.flatnonzero(content % np.uint64(ONE_IN) == 0)
+                some = some[np.argsort(hashes[some])]
+                sample = hashes[some] >> np.uint64(24) << np.uint64(32) | content[some] >> np.uint64(32)
                 values, count = np.unique(hashes >> np.uint64(24), return_counts=True)
                 values = np.repeat(values, np.minimum(count, 2))
-                ends = np.searchsorted(values, np.arange(1, PARTS + 1, dtype=np.uint64) << np.uint64(32))
-                cut = np.split(values.astype("<u4"), ends[:-1])
-                yield pd.DataFrame({"part": np.arange(PARTS), "hashes": [c.tobytes() for c in cut], "sample": sample, "n": [len(c) for c in cut]})
+                part, first = np.unique(values >> to_part, return_index=True)
+                ends = np.append(first, len(values))
+                sample_ends = np.append(np.searchsorted(hashes[some] >> np.uint64(24) >> to_part, part), len(some))
+                yield pd.DataFrame({
+                    "part": part.astype(np.int64),
+                    "hashes": sliced(values.astype("<u4").tobytes(), 4 * ends),
+                    "sample": sliced(sample.tobytes(), 8 * sample_ends),
+                    "n": np.diff(ends),
+                })
 
     def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         values = np.sort(np.frombuffer(b"".join(rows["hashes"]), "<u4"))
         twice = values[1:][values[1:] == values[:-1]]
-        bits = np.zeros(PART_BITS, bool)
-        bits[twice >> np.uint32(12)] = True
+        bits = np.zeros(1 << BITMAP_BITS - part_bits, bool)
+        bits[twice >> np.uint32(40 - BITMAP_BITS) & np.uint32(len(bits) - 1)] = True
         sampled, count = np.unique(np.unique(np.frombuffer(b"".join(rows["sample"]), "<u8")) >> np.uint64(32), return_counts=True)
-        many = count >= CROWD // ONE_IN
-        crowded = np.uint64(key[0]) << np.uint64(32) | sampled[many]
+        many = count >= crowd // ONE_IN
+        crowded = np.uint64(key[0] >> part_bits - 8) << np.uint64(32) | sampled[many]
         n = rows["n"].sum() + ONE_IN * count[many].sum()
         return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()], "crowded": [crowded.tobytes()], "n": [n]})
 
-    parts = docs.select("text").mapInPandas(each, "part int, hashes binary, sample binary, n long")
-    joined = parts.groupBy("part").applyInPandas(join, "part int, bits binary, crowded binary, n long")
+    parts = docs.select("text").mapInPandas(each, "part long, hashes binary, sample binary, n long")
+    joined = parts.groupBy("part").applyInPandas(join, "part long, bits binary, crowded binary, n long")
     with small_batches(docs.sparkSession):
         found = joined.toPandas()
-    bitmap = np.zeros((PARTS, PART_BITS // 8), np.uint8)
+    bitmap = np.zeros((1 << part_bits, (1 << BITMAP_BITS - part_bits) // 8), np.uint8)
     for part, bits in zip(found["part"], found["bits"], strict=True):
         bitmap[part] = np.frombuffer(bits, np.uint8)
     crowded = np.sort(np.frombuffer(b"".join(found["crowded"]), "<u8"))
@@ -166,7 +173,7 @@ def repeated_hashes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(36)
+    at = hashes >> np.uint64(64 - BITMAP_BITS)
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -217,6 +224,12 @@ def smallest_owners(data: np.ndarray, places: np.ndarray, owners: np.ndarray) ->
     return out
 
 
+def unlike(keys: np.ndarray, more: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by digest and owner, and where in it each digest begins."""
+    order = np.lexsort([owners, more, keys])
+    return order, np.flatnonzero(np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(more[order]) != 0)]))
+
+
 def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The bytes of all ranges, one after another."""
     at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
@@ -230,12 +243,10 @@ def sliced(data: bytes, at: np.ndarray) -> list[bytes]:
 
 
 def sorted_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """(segment, low, high, first): the smallest owner of each run of a segment's windows."""
-    column = {c: np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("keys", "<i8"), ("owners", "<i8"), ("sizes", "<i8"), ("copies", "<i8"), ("bytes", "u1"))}
+    """(segment, more, low, high, first): the smallest owner of each run of a segment's windows."""
+    column = {c: np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("keys", "<i8"), ("more", "<i4"), ("owners", "<i8"), ("sizes", "<i8"), ("copies", "<i8"), ("bytes", "u1"))}
     begins = np.cumsum(column["sizes"]) - column["sizes"]
-    order = np.lexsort([column["owners"], column["keys"]])
-    keys = column["keys"][order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    order, first = unlike(column["keys"], column["more"], column["owners"])
     copies = np.add.reduceat(column["copies"][order], first)
     one = order[first]
     sizes = column["sizes"][one]
@@ -249,7 +260,7 @@ def sorted_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     high = low[np.append(runs[1:], len(low)) - 1]
     of = segment[runs]
     useful = (copies[of] > 1) | (least[runs] < own[of])
-    return pd.DataFrame({"segment": keys[first][of], "low": low[runs], "high": high, "first": least[runs]})[useful]
+    return pd.DataFrame({"segment": column["keys"][one][of], "more": column["more"][one][of], "low": low[runs], "high": high, "first": least[runs]})[useful]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -272,35 +283,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     sizes = count + LENGTH - 1
                     flat = gathered(data, begin, sizes).tobytes()
                     stops = np.cumsum(sizes).tolist()
-                    digests = b"".join([hashlib.blake2b(flat[i:j], digest_size=8).digest() for i, j in zip([0, *stops], stops, strict=False)])
-                    yield data, ids[text], text_keys[text], start, begin, sizes, hashes, np.frombuffer(digests, "<i8")
+                    digests = b"".join([hashlib.blake2b(flat[i:j], digest_size=DIGEST.itemsize).digest() for i, j in zip([0, *stops], stops, strict=False)])
+                    digest = np.frombuffer(digests, DIGEST)
+                    yield data, ids[text], text_keys[text], start, begin, sizes, hashes, digest["key"], digest["more"]
 
     def by_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for data, owners, _, _, begin, sizes, hashes, keys in repeated(batches):
-            order = np.lexsort([owners, keys])
-            first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        for data, owners, _, _, begin, sizes, hashes, keys, more in repeated(batches):
+            order, first = unlike(keys, more, owners)
             one, copies = order[first], np.diff(np.append(first, len(order)))
             bucket = (hashes[one] % np.uint64(buckets)).astype(np.int64)
             by = np.argsort(bucket, kind="stable")
             one, copies, bucket = one[by], copies[by], bucket[by]
             new = np.flatnonzero(np.diff(bucket, prepend=-1))
-            whole = {"keys": keys[one], "owners": owners[one], "sizes": sizes[one].astype("<i8"), "copies": copies.astype("<i8")}
+            whole = {"keys": keys[one], "more": more[one], "owners": owners[one], "sizes": sizes[one].astype("<i8"), "copies": copies.astype("<i8")}
             bytes_before = np.append(0, np.cumsum(sizes[one]))[np.append(new, len(one))]
-            rows = {c: sliced(v.tobytes(), 8 * np.append(new, len(one))) for c, v in whole.items()}
+            rows = {c: sliced(v.tobytes(), v.itemsize * np.append(new, len(one))) for c, v in whole.items()}
             yield pd.DataFrame({"bucket": bucket[new], **rows, "bytes": sliced(gathered(data, begin[one], sizes[one]).tobytes(), bytes_before)})
 
     def by_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, owners, text_keys, start, _, _, _, keys in repeated(batches):
-            yield pd.DataFrame({"doc": owners, "text_key": text_keys, "start": start, "segment": keys})
+        for _, owners, text_keys, start, _, _, _, keys, more in repeated(batches):
+            yield pd.DataFrame({"doc": owners, "text_key": text_keys, "start": start, "segment": keys, "more": more})
 
     # Segments hold several times the bytes they cover, so finding them twice costs less than storing them.
     ordered = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
-    inside = ordered.mapInPandas(by_bucket, "bucket long, keys binary, owners binary, sizes binary, copies binary, bytes binary")
-    sorted_buckets = inside.groupBy("bucket").applyInPandas(sorted_bucket, "segment long, low long, high long, first long")
+    inside = ordered.mapInPandas(by_bucket, "bucket long, keys binary, more binary, owners binary, sizes binary, copies binary, bytes binary")
+    sorted_buckets = inside.groupBy("bucket").applyInPandas(sorted_bucket, "segment long, more int, low long, high long, first long")
     with small_batches(docs.sparkSession):
         firsts = written(sorted_buckets, "first-owners")
-    places = ordered.mapInPandas(by_document, "doc long, text_key long, start long, segment long")
-    hits = places.join(firsts, "segment").where("first < doc")
+    places = ordered.mapInPandas(by_document, "doc long, text_key long, start long, segment long, more int")
+    hits = places.join(firsts, ["segment", "more"]).where("first < doc")
     doc_id = F.when(F.col("doc") < LAST_ID, F.col("doc")).alias("doc_id")
     spans = hits.select(doc_id, "text_key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + LENGTH).alias("end"))
     with small_batches(docs.sparkSession):
@@ -319,13 +330,13 @@ def without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, i
     return b"".join(kept), len(begins)
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``kept_bytes``, what is left of the text's UTF-8 bytes, and ``n_spans``, the runs removed."""
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
-    rows = keyed.select(F.col(id_col).cast("long").alias("doc_id"), F.col("_text_key").alias("text_key"), F.col(text_col).alias("text"))
-    spans = repeated_spans(rows).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("s"))
-    spans = spans.select(F.col("doc_id").alias("_span_id"), F.col("text_key").alias("_span_key"), F.col("s.start").alias("_starts"), F.col("s.end").alias("_ends"))
-    joined = keyed.join(spans, F.col(id_col).cast("long").eqNullSafe(F.col("_span_id")) & (F.col("_text_key") == F.col("_span_key")), "left")
+def with_cuts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(row, cut) for each row of ``docs``: ``cut`` has ``kept_bytes`` and ``n_spans``."""
+    text = F.col("row").getField(text_col)
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("key"))
+    spans = repeated_spans(keyed.select(F.col("id").alias("doc_id"), F.col("key").alias("text_key"), text.alias("text")))
+    spans = spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("s"))
+    joined = keyed.join(spans, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
 
     @F.pandas_udf("kept_bytes binary, n_spans long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -333,7 +344,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows = [without(t, none if s is None else np.asarray(s), none if e is None else np.asarray(e)) for t, s, e in zip(encoded(texts), starts, ends, strict=True)]
         return pd.DataFrame(rows, columns=["kept_bytes", "n_spans"])
 
-    return joined.withColumn("_cut", cut(text_col, "_starts", "_ends")).select(*(F.col(f"`{c}`") for c in docs.columns), "_cut.*")
+    return joined.select("row", cut(text, "s.start", "s.end").alias("cut"))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``kept_bytes``, what is left of the text's UTF-8 bytes, and ``n_spans``, the runs removed.
+
+    They take the place of columns of these names in ``docs``.
+    """
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("kept_bytes", "n_spans")]
+    return with_cuts(docs, id_col, text_col).select(*others, "cut.*")
 
 
 def report(docs: DataFrame) -> DataFrame:
@@ -344,13 +364,17 @@ def report(docs: DataFrame) -> DataFrame:
     return cut.select("doc_id", size.alias("n_bytes"), removed, "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
-def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated substrings cut out of their texts; a character that a cut splits goes too."""
-    cut = without_repeats(docs)
+def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``docs`` with repeated substrings cut out of their texts; a character that a cut splits goes too.
+
+    ``length_col``, the number of characters, follows the text where ``docs`` has it.
+    """
 
     @F.pandas_udf("string")
-    def text(kept: pd.Series) -> pd.Series:
+    def decoded(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: b.decode(errors="ignore"))
 
-    changed = cut.withColumn("text", F.when(F.col("n_spans") > 0, text("kept_bytes")).otherwise(F.col("text")))
-    return changed.withColumn("n_chars", F.when(F.col("n_spans") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    old, is_cut = F.col("row").getField, F.col("cut.n_spans") > 0
+    rows = with_cuts(docs, id_col, text_col).select("row", "cut", F.when(is_cut, decoded("cut.kept_bytes")).otherwise(old(text_col)).alias("text"))
+    new = {length_col: F.when(is_cut, F.length("text")).otherwise(old(length_col)) if length_col in docs.columns else None, text_col: F.col("text")}
+    return rows.select(*(new.get(c, old(c)).alias(c) for c in docs.columns))

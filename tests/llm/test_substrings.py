@@ -61,6 +61,24 @@ def test_texts_keep_whole_characters(texts):
     assert {r.doc_id: (r.text, r.n_chars) for r in rows} == {1: (passage, 30), 2: ("xy", 2)}
 
 
+def test_other_columns_stay_whatever_their_names(texts):
+    passage = "é" * 30
+    odd = texts((1, passage), (2, "x" + passage + "y")).selectExpr("doc_id id", "text body", "'own' kept_bytes", "7 n_spans", "'own' key", "'own' row", "'own' doc_id")
+    rows = substrings.keep_first_copies(odd, "id", "body").collect()
+    assert sorted(map(tuple, rows)) == [(1, passage, "own", 7, "own", "own", "own"), (2, "xy", "own", 7, "own", "own", "own")]
+    cut = substrings.without_repeats(odd, "id", "body")
+    assert cut.columns == ["id", "body", "key", "row", "doc_id", "kept_bytes", "n_spans"]
+    assert sorted((r.id, bytes(r.kept_bytes), r.n_spans) for r in cut.collect()) == [(1, passage.encode(), 0), (2, b"xy", 1)]
+
+
+def test_parts_of_the_bitmap_follow_the_size_of_the_corpus(texts, monkeypatch):
+    docs = texts(*made_up_documents()).repartition(3)
+    few, crowded, total = substrings.repeated_hashes(docs)
+    monkeypatch.setattr(substrings, "PART_BYTES", 8)
+    many, also_crowded, same_total = substrings.repeated_hashes(docs)
+    assert few.any() and (few == many).all() and (crowded == also_crowded).all() and total == same_total
+
+
 def test_a_short_passage_of_many_documents_is_spread_over_buckets(texts, monkeypatch):
     rng = random.Random(7)
     passage = "all rights reserved by the owners of this site"
