@@ -1,14 +1,14 @@
 """Keep-first deduplication.
 
-One row per key: the copy with the earliest load time.  Each column is a grouped
-``min_by`` of its own, so Spark combines copies on the map side before the shuffle (a
-key with millions of copies ships one row per map task) and reads only the columns
-that a query uses.  Copies equal in key and load time are identical.
+One row per key: the copy with the earliest load time.  It is the first row of a window over the
+key, of which Spark looks for the first copies in each map task before the shuffle (a key with
+millions of copies ships one row per map task).  Rows are shuffled as they are, with only the
+columns that a query uses.  Copies equal in key and load time are identical.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,8 @@ def keep_first(df: DataFrame, key: str, order_by: str = "created_at") -> DataFra
 
     Columns and their order are unchanged.  A NULL key forms one group.
     """
-    loaded = F.struct(order_by)  # a struct, since min_by passes over rows without an order value
-    rest = [F.min_by(c, loaded).alias(c) for c in df.columns if c != key]
-    return df.groupBy(key).agg(*rest).select(*df.columns)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(order_by))
+    return df.withColumn("_copy_number", copy).where("_copy_number = 1").drop("_copy_number")
 
 
 def duplicate_count(df: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Physical plan checks: work stays in the JVM, filters and projections reach the scan."""
 
+import os
+
+from orderstar import queries as q
 from orderstar.operators import analytics
 from orderstar.plans.build import StarBuild
+from orderstar.sources.layers import MART, Warehouse
 from tests.helpers import data_dir
 
 
@@ -64,3 +68,8 @@ def test_year_slicer_reaches_published_fact_scan(spark, scratch_dir):
     p = plan_of(analytics.headline_kpis(fact, year=2023, region="South"))
     assert "PartitionFilters: [isnotnull(order_year" in p
     assert "PushedFilters: [IsNotNull(status), IsNotNull(region), EqualTo(status,completed), EqualTo(region,South)]" in p
+
+
+def test_copies_are_dropped_before_the_shuffle_and_rows_shuffled_as_they_are(spark):
+    p = plan_of(StarBuild.from_folder(spark, data_dir("sf0.001")).stg_orders)
+    assert "Partial" in p and "WindowGroupLimit" in p and "SortAggregate" not in p
