@@ -77,7 +77,7 @@ class Releases:
         self._made.add(release)
 
         def write(name: str) -> None:
-            writer = tables[name].write.format(self.wh.fmt)
+            writer = self.wh.writer(tables[name])
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.save(f"{self.root}/{release}/{name}")
