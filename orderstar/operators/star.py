@@ -101,18 +101,21 @@ def fact_orders(
     (``net_revenue = amount - unit_price * quantity * discount``), matching the
     published figures.  With ``discount_once`` gross revenue is
     ``unit_price * quantity`` and net revenue is the charged amount.  ``extra``
-    columns of the staged orders pass through after the fact's own.  Without a
-    dimension (None) its join is left out, and so are the columns that need it.
+    columns of the staged orders or dimensions pass through after the fact's own.  Without
+    a dimension (None) its join is left out, and so are the columns that need it.
     """
+    def attributes(dim: DataFrame, *columns: str) -> DataFrame:
+        return dim.select(*columns, *(c for c in extra if c in dim.columns and c not in stg_orders.columns))
+
     joined, missing = stg_orders, set()
     if stg_customers is None:
         missing |= {"city", "region", "segment"}
     else:
-        joined = dimension_join(joined, stg_customers.select("customer_id", "city", "region", "segment"), "customer_id")
+        joined = dimension_join(joined, attributes(stg_customers, "customer_id", "city", "region", "segment"), "customer_id")
     if stg_products is None:
         missing |= {"category", "brand", "cogs", "gross_profit"}
     else:
-        joined = dimension_join(joined, stg_products.select("product_id", "category", "brand", "cost"), "product_id")
+        joined = dimension_join(joined, attributes(stg_products, "product_id", "category", "brand", "cost"), "product_id")
     list_value = F.col("unit_price") * F.col("quantity")
     discount_amount = list_value * F.col("discount")
     if discount_once:

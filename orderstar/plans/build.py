@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderstar.operators import marts, staging, star
-from orderstar.schemas import CALENDAR_END, CALENDAR_START, CUSTOMERS, ORDERS, PRODUCTS
+from orderstar.schemas import CALENDAR_END, CALENDAR_START, CUSTOMERS, FACT_ORDERS_COLUMNS, LOAD_TIME, ORDERS, PRODUCTS
 from orderstar.sources.layers import STAGING, Warehouse
 from orderstar.sources.raw import read_raw
 
@@ -116,6 +117,41 @@ class StarBuild:
         return getattr(self, name)
 
 
+class StarByLoadTime:
+    """The star schema of the rows loaded before any given time, from one stored fact.
+
+    Staging keeps the earliest record of each order, customer and product, so rows loaded later add
+    keys and change none.  The fact over all rows, stored with the load times of each order, its
+    customer and its product, is therefore the fact of any earlier time once what came later is
+    left out.
+    """
+
+    CUSTOMER_COLUMNS = ("city", "region", "segment")
+    PRODUCT_COLUMNS = ("category", "brand", "cogs", "gross_profit")
+
+    def __init__(self, build: StarBuild, warehouse: Warehouse):
+        self.build = build
+        customers = build.stg_customers.withColumnRenamed(LOAD_TIME, "customer_loaded_at")
+        products = build.stg_products.withColumnRenamed(LOAD_TIME, "product_loaded_at")
+        fact = star.fact_orders(build.stg_orders, customers, products, extra=(LOAD_TIME, "customer_loaded_at", "product_loaded_at"))
+        warehouse.save(fact, "fact_orders", STAGING)
+        self.fact = warehouse.load("fact_orders", STAGING)
+
+    def before(self, time: Column | None) -> StarBuild:
+        """The build over the rows loaded before ``time``, or over all rows."""
+        b = self.build
+        if time is None:
+            early, fact = StarBuild(b.spark, b.orders, b.customers, b.products, b.calendar), self.fact
+        else:
+            loaded = F.col(LOAD_TIME) < time
+            early = StarBuild(b.spark, *(df.where(loaded) for df in (b.orders, b.customers, b.products)), b.calendar)
+            known = {c: F.col("customer_loaded_at") < time for c in self.CUSTOMER_COLUMNS}
+            known |= {c: F.col("product_loaded_at") < time for c in self.PRODUCT_COLUMNS}
+            fact = self.fact.where(loaded).withColumns({c: F.when(k, F.col(c)) for c, k in known.items()})
+        early.fact_orders = fact.select(*FACT_ORDERS_COLUMNS)
+        return early
+
+
 # Tables the transform stage writes, in build order.
 STAGING_TABLES = ("stg_orders", "stg_customers", "stg_products")
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_orders")

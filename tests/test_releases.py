@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderstar import queries as q
 from orderstar.concurrent import run_together
 from orderstar.plans import jobs
-from orderstar.plans.build import PUBLISHED_TABLES, StarBuild
+from orderstar.plans.build import PUBLISHED_TABLES, StarBuild, StarByLoadTime
 from orderstar.schemas import QUALITY_RULES
 from orderstar.sources.layers import MART, Warehouse, same_rows
 from orderstar.sources.raw import read_table
@@ -92,3 +92,15 @@ def test_concurrent_releases_query(spark):
     assert all(r["is_current"] == (r["release"] == 3) for r in rows)
     facts = {r["cutoff"].year: r["row_count"] for r in rows if r["table_name"] == "fact_orders"}
     assert facts[2023] < facts[2024] < facts[2025]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_stored_fact_gives_the_star_of_every_load_time(spark, scratch_dir, folder):
+    b = StarBuild.from_folder(spark, data_dir(folder))
+    loaded = StarByLoadTime(b, Warehouse(spark, os.path.join(scratch_dir, "wh")))
+    for time in (F.lit("2023-07-01 00:00:00").cast("timestamp"), None):
+        early = F.lit(True) if time is None else F.col("created_at") < time
+        expected = StarBuild(spark, *(df.where(early) for df in (b.orders, b.customers, b.products)))
+        got = loaded.before(time)
+        assert all(same_rows(got.table(n), expected.table(n)) for n in PUBLISHED_TABLES)
+    assert "shop_orders" not in got.mart_monthly_revenue._jdf.queryExecution().executedPlan().toString()
