@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.money import sum_units, total_from_units
@@ -20,6 +20,7 @@ from orderstar.operators.star import FACT_CTES_SQL
 from orderstar.schemas import CALENDAR_END, CALENDAR_START
 
 SLICERS = ("region", "category")
+MONTHS_A_WORD = 62
 
 
 def month_number(day: str) -> int:
@@ -27,6 +28,13 @@ def month_number(day: str) -> int:
     return 12 * d.year + d.month - 1
 
 
+def slices() -> Column:
+    """One row for each setting of the slicers that a row of the fact belongs to, in column ``s``."""
+    region, category, every = F.col("region").alias("region"), F.col("category").alias("category"), F.lit(None).cast("string")
+    settings = (F.struct(r.alias("region"), c.alias("category")) for r in (every, region) for c in (every, category))
+    return F.explode(F.array_distinct(F.array(*settings))).alias("s")
+
+
 def customers_any_period(fact: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Completed orders, revenue and distinct customers for every span of calendar months, region and category.
 
@@ -35,19 +43,26 @@ def customers_any_period(fact: DataFrame, start: str = CALENDAR_START, end: str
     first, last = month_number(start), month_number(end)
     month = 12 * F.year("order_date") + F.month("order_date") - 1
     rows = completed(fact).withColumn("month", month).where(F.col("month").between(first, last))
-    bought = rows.groupBy("month", "customer_id", *SLICERS).agg(F.count("*").alias("orders"), sum_units(F.col("net_revenue")).alias("units"))
-
-    region, category, every = F.col("region").alias("region"), F.col("category").alias("category"), F.lit(None).cast("string")
-    settings = F.array_distinct(F.array(*(
-        F.struct(r.alias("region"), c.alias("category")) for r in (every, region) for c in (every, category)
-    )))
-    sliced = bought.select("month", "customer_id", "orders", "units", F.explode(settings).alias("s"))
-    sliced = sliced.groupBy("month", "customer_id", "s").agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
-    earlier = F.lag("month", 1, first - 1).over(Window.partitionBy("customer_id", "s").orderBy("month"))
-    pairs = sliced.withColumn("previous", earlier).groupBy("s", "month", "previous").agg(
-        F.count("customer_id").alias("customers"), F.sum("orders").alias("orders"), F.sum("units").alias("units")
+    sums = rows.groupBy("month", *SLICERS).agg(F.count("*").alias("orders"), sum_units(F.col("net_revenue")).alias("units"))
+    sums = sums.select("month", "orders", "units", slices()).withColumn("previous", F.lit(None).cast("int"))
+
+    # A customer's months are the bits of a few integers, so each of them is one short row a slice.
+    place = F.col("month") - first
+    words = [f"months_{i}" for i in range((last - first) // MONTHS_A_WORD + 1)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % MONTHS_A_WORD).cast("int"))
+    seen = rows.where("customer_id IS NOT NULL").groupBy("customer_id", *SLICERS).agg(
+        *(F.bit_or(F.when(F.floor(place / MONTHS_A_WORD) == i, bit).otherwise(0)).alias(w) for i, w in enumerate(words))
     )
-
+    seen = seen.select("customer_id", *words, slices()).groupBy("customer_id", "s").agg(*(F.bit_or(w).alias(w) for w in words))
+    alike = seen.groupBy("s", *words).agg(F.count("*").alias("customers"))
+    held = F.filter(
+        F.sequence(F.lit(0), F.lit(last - first)),
+        lambda m: F.getbit(F.element_at(F.array(*words), (F.floor(m / MONTHS_A_WORD) + 1).cast("int")), m % MONTHS_A_WORD) == 1,
+    )
+    bought = alike.select("s", "customers", held.alias("held")).select("s", "customers", "held", F.posexplode("held").alias("i", "m"))
+    earlier = F.when(F.col("i") > 0, F.get("held", F.col("i") - 1)).otherwise(-1)
+    firsts = bought.groupBy("s", (F.col("m") + first).alias("month"), (earlier + first).alias("previous")).agg(F.sum("customers").alias("customers"))
+    pairs = sums.unionByName(firsts, allowMissingColumns=True)
     # For each first month of a span: what each later month adds, then the totals up to it.
     begun = pairs.withColumn("from", F.explode(F.sequence(F.lit(first), "month")))
     added = begun.groupBy("s", "from", "month").agg(
