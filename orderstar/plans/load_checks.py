@@ -84,8 +84,9 @@ class LoadChecks:
             if not own:
                 continue
             checked = done.where(F.col("table_name") == name).select(LOAD)
-            new, earlier = df.join(checked, LOAD, "left_anti"), df.join(checked, LOAD, "left_semi")
-            self.wh.append(violations_by_load(new, earlier, own).coalesce(1), self.name, MART)
+            # A row a day, so it is broadcast: otherwise all rows of the table would be shuffled by load.
+            new, earlier = df.join(F.broadcast(checked), LOAD, "left_anti"), df.join(F.broadcast(checked), LOAD, "left_semi")
+            self.wh.append(violations_by_load(new, earlier, own).repartition(1), self.name, MART)
 
     def report(self) -> DataFrame:
         """One row per rule and load, with the violations up to it and the status they give."""

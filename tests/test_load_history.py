@@ -72,3 +72,21 @@ def test_every_past_report_can_be_repeated(spark, scratch_dir):
         early = fact.where(F.col("load_date") <= F.lit(day).cast("date"))
         assert_same_rows(reported.as_of(day), spark_frame(mart_monthly_revenue(early)), rel=0)
     assert_same_rows(q.monthly_revenue_as_reported(spark, data_dir("odd")), spark_frame(reported.history()), rel=0)
+
+
+def test_checks_do_not_gather_a_table_in_one_task(spark, scratch_dir):
+    plans = []
+
+    class Watched(Warehouse):
+        def append(self, df, *args, **kwargs):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().append(df, *args, **kwargs)
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables of any size
+    try:
+        LoadChecks(Watched(spark, os.path.join(scratch_dir, "wh"))).check({"t": dated_fact(spark, data_dir("sf0.001"))[1]}, [rule(1, "not_null", "customer_id")])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert len(plans) == 1 and "Coalesce" not in plans[0]
+    assert not [line for line in plans[0].split("\n") if "SortMergeJoin" in line and "load_date" in line]
