@@ -117,6 +117,9 @@ class Warehouse:
         """
         if timestamps_as_text:
             df = storage_cast(df)
+        if partition_by:
+            # Rows are sorted by partition to be written; after a shuffle of their own, in tasks of even size.
+            df = df.hint("rebalance", *partition_by)
         path = f"{self.table_dir(name, layer)}/v={new_token()}"
         w = self.writer(df).mode("overwrite")
         if partition_by:

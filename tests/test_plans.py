@@ -73,3 +73,10 @@ def test_year_slicer_reaches_published_fact_scan(spark, scratch_dir):
 def test_copies_are_dropped_before_the_shuffle_and_rows_shuffled_as_they_are(spark):
     p = plan_of(StarBuild.from_folder(spark, data_dir("sf0.001")).stg_orders)
     assert "Partial" in p and "WindowGroupLimit" in p and "SortAggregate" not in p
+
+
+def test_partitioned_tables_have_few_files(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.save(spark.range(0, 1000, 1, 8).selectExpr("id", "id % 2 AS half"), "numbers", MART, partition_by=["half"])
+    files = wh.load("numbers").inputFiles()
+    assert len(files) == 2 and all(f.endswith(".zstd.parquet") for f in files)
