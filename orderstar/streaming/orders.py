@@ -29,7 +29,7 @@ from orderstar.operators import staging, star
 from orderstar.operators.marts import completed, non_null
 from orderstar.plans.upsert import load_date
 from orderstar.schemas import MART_MONTHLY_REVENUE_COLUMNS, ORDERS, RAW_SCHEMAS, STG_ORDERS_COLUMNS
-from orderstar.sources.layers import Warehouse
+from orderstar.sources.layers import COMPRESSION, Warehouse
 
 RAW = RAW_SCHEMAS[ORDERS]
 # A first copy with ``seen``, the raw rows of its order so far.
@@ -225,8 +225,11 @@ class OrderStream:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write the change records of one micro-batch, then the deltas derived from them."""
         path = _batch_dir(self.root, CHANGES, batch_id)
-        earlier = _read(self.spark, self.root, CHANGES, CHANGE_SCHEMA, before=batch_id)
-        copy_changes(batch, earlier).write.mode("overwrite").parquet(path)
+        if committed(self.spark, self.root, CHANGES, before=batch_id):
+            made = copy_changes(batch, _read(self.spark, self.root, CHANGES, CHANGE_SCHEMA, before=batch_id))
+        else:  # nothing that these copies could replace
+            made = batch.select(*COPY_COLUMNS, F.lit(1).alias("sign"))
+        made.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(path)
         parts, customers = revenue_deltas(changes, self._customers, self._products)
         outputs = {
@@ -271,7 +274,10 @@ class OrderStream:
 
     def staged_orders(self) -> DataFrame:
         """The staged orders table: staging rules on the first copy of every order."""
-        return staging.clean_orders(latest_copies(self.changes())).select(*STG_ORDERS_COLUMNS)
+        copies = self.changes()
+        if len(committed(self.spark, self.root, CHANGES)) > 1:  # a single batch or base has each order once
+            copies = latest_copies(copies)
+        return staging.clean_orders(copies).select(*STG_ORDERS_COLUMNS)
 
     def compact(self) -> None:
         """Fold every committed batch into a base version per table.

@@ -97,3 +97,13 @@ def test_command_line_stream(spark, scratch_dir, capsys):
     printed = dict(line.split(": ") for line in capsys.readouterr().out.strip().splitlines())
     expected = {r["status"]: str(r["order_count"]) for r in analytics.status_distribution(StarBuild.from_folder(spark, folder).fact_orders).collect()}
     assert printed == expected
+
+
+def test_a_single_batch_is_read_without_looking_for_newer_copies(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    b = StarBuild.from_folder(spark, folder)
+    stream = OrderStream(spark, os.path.join(scratch_dir, "stream"), b.stg_customers, b.stg_products)
+    stream.run(os.path.join(folder, "shop_orders.parquet"))
+    staged = stream.staged_orders()
+    assert "Exchange" not in staged._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(staged, spark_frame(b.stg_orders))
