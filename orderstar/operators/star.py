@@ -124,9 +124,12 @@ def fact_orders(
     else:
         gross = F.col("amount")
         net = gross - discount_amount
-    measured = joined.select(
+    # Date parts are taken from the date again here, so the joins don't shuffle them.
+    day = F.col("order_date")
+    parts = {"order_year": F.year(day), "order_month": F.month(day), "order_quarter": F.quarter(day), "is_weekend": is_weekend(day)}
+    measured = joined.withColumns(parts).select(
         "*",
-        date_key(F.col("order_date")).alias("date_id"),
+        date_key(day).alias("date_id"),
         discount_amount.alias("discount_amount"),
         gross.alias("gross_revenue"),
         net.alias("net_revenue"),

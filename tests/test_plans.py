@@ -85,3 +85,10 @@ def test_partitioned_tables_have_few_files(spark, scratch_dir):
     wh.save(spark.range(0, 1000, 1, 8).selectExpr("id", "id % 2 AS half"), "numbers", MART, partition_by=["half"])
     files = wh.load("numbers").inputFiles()
     assert len(files) == 2 and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_joins_of_the_fact_shuffle_no_date_parts(spark, scratch_dir):
+    b = StarBuild.from_folder(spark, data_dir("sf0.001")).stored(Warehouse(spark, scratch_dir), "stg_orders")
+    plan = plan_of(b.fact_orders)
+    assert "order_date:timestamp_ntz" in plan
+    assert not any(f"{c}:" in plan for c in ("order_year", "order_month", "order_quarter", "is_weekend"))
