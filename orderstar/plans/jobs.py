@@ -12,6 +12,7 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +32,13 @@ from orderstar.schemas import (
     REQUIRED_COLUMNS,
 )
 from orderstar.sources.layers import MART, PROCESSED, PUBLISHED, STAGING, Warehouse
-from orderstar.sources.raw import read_stored, read_table
+from orderstar.sources.raw import read_stored, read_table, table_path
 from orderstar.sources.releases import Releases
 
 log = logging.getLogger(__name__)
 
 ROW_COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
+PROGRESS = "refresh_progress"
 LOAD_RECORDS = "load_records"
 LOAD_RECORD_SCHEMA = T.StructType(
     [T.StructField("release", T.StringType()), T.StructField("loaded_at", T.TimestampType())]
@@ -47,6 +49,7 @@ LOAD_RECORD_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType()) for c in ("unique_customers", "unique_products")]
 )
 STAGES = ("extract", "transform", "quality_gate", "load")
+RESUMABLE = STAGES[:2]  # their tables are what a stopped refresh goes on from
 
 
 @dataclass
@@ -179,13 +182,36 @@ def stage_report(spark: SparkSession, statuses: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def raw_state(spark: SparkSession, raw_folder: str) -> str | None:
+    """A digest of the raw tables' files: their names, sizes and times of change.  None if a table is missing."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(raw_folder, n) for n in RAW_TABLES])
+    except AnalysisException:
+        return None
+    listed = F.sort_array(F.collect_list(F.struct("path", "length", "modificationTime")))
+    return files.agg(F.sha2(F.to_json(F.struct(listed.alias("files"))), 256)).first()[0]
+
+
+def save_progress(spark: SparkSession, wh: Warehouse, source: str, finished: int) -> None:
+    """Note how many stages a refresh of ``source`` finished; 0 makes the next one start anew."""
+    wh.save(spark.createDataFrame([(source, finished)], "source string, finished int"), PROGRESS, PROCESSED)
+
+
+def finished_stages(wh: Warehouse, source: str) -> int:
+    """How many stages a refresh of ``source`` finished before it was stopped."""
+    last = wh.load(PROGRESS, PROCESSED).first() if wh.exists(PROGRESS, PROCESSED) else None
+    return last["finished"] if last and last["source"] == source else 0
+
+
 def full_refresh(
     spark: SparkSession, raw_folder: str, wh: Warehouse, stop_after: str | None = None, strict_extract: bool = True
 ) -> DataFrame:
     """Extract, transform, gate and load in order, stopping at the first failed stage.
 
     ``stop_after`` ends the run after the named stage, as an interrupted run would;
-    running again completes it.  Returns one row per stage: succeeded, failed or
+    running again completes it.  It goes on after the last of extract and transform that
+    was finished, if the raw files are still the same ones; otherwise, and after a complete or
+    failed run, it starts anew.  Returns one row per stage: succeeded, failed or
     not_run.  A failed stage leaves earlier published tables untouched; an error
     in a stage is logged and reported as that stage failing.
     ``strict_extract`` is passed to ``extract``.
@@ -207,10 +233,15 @@ def full_refresh(
         ("quality_gate", lambda: bool(quality_gate(spark, wh).first()["gate_passed"])),
         ("load", lambda: load(spark, wh, read_table(spark, raw_folder, QUALITY_RULES))[0] is not None),
     ]
-    for stage, fn in steps:
-        if not run(stage, fn):
-            break
-        if stage == stop_after:
+    source = f"{raw_state(spark, raw_folder)}, strict: {strict_extract}"
+    finished = finished_stages(wh, source)
+    if not finished:
+        save_progress(spark, wh, source, 0)
+    for i, (stage, fn) in enumerate(steps):
+        ok = run(stage, fn if i >= finished else lambda: True)
+        if i >= finished and (not ok or stage in RESUMABLE or stage == STAGES[-1]):
+            save_progress(spark, wh, source, i + 1 if ok and stage in RESUMABLE else 0)
+        if not ok or stage == stop_after:
             break
     return stage_report(spark, statuses)
 

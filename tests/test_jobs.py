@@ -62,6 +62,20 @@ def test_rerun_after_stop_and_after_a_crashed_write(spark, clean_raw, scratch_di
         assert same_rows(Releases(wh).load(name), b.table(name)), name
 
 
+def test_rerun_goes_on_after_the_last_finished_stage(spark, clean_raw, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    jobs.full_refresh(spark, clean_raw, wh, stop_after="transform")
+    report = jobs.full_refresh(spark, clean_raw, wh).collect()
+    assert {r["status"] for r in report} == {"succeeded"} and Releases(wh).complete()
+    assert len(wh.versions("fact_orders")) == 1
+    jobs.full_refresh(spark, clean_raw, wh, stop_after="transform")  # the run before was complete
+    assert len(wh.versions("fact_orders")) == 2
+    orders = table_path(clean_raw, "shop_orders")
+    spark.read.parquet(orders).limit(5).write.mode("append").parquet(orders)
+    jobs.full_refresh(spark, clean_raw, wh, stop_after="transform")  # the raw orders are others now
+    assert len(wh.versions("fact_orders")) == 3
+
+
 def test_transform_overwrites_and_reports(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     for name in RAW_TABLES:
