@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, key: str, order_by: str = "created_at") -> DataFrame:
-    """One row per ``key`` value, the one with the smallest ``order_by``.
+def keep_first(df: DataFrame, key: str | list[str], order_by: str = "created_at") -> DataFrame:
+    """One row per value of ``key``, one column or several: the one with the smallest ``order_by``.
 
     Columns and their order are unchanged.  A NULL key forms one group.
     """

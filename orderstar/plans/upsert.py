@@ -34,6 +34,11 @@ def load_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("load_date", F.date_from_unix_date(utc_day_number(F.col("created_at"))))
 
 
+def in_months(copies: DataFrame) -> DataFrame:
+    """Dated copies as the state stores them."""
+    return copies.withColumn("load_month", F.date_format("load_date", "yyyy-MM")).select(*STATE_SCHEMA.fieldNames())
+
+
 class StagedOrders:
     """The first-copy state in a warehouse and the staged orders derived from it."""
 
@@ -51,12 +56,15 @@ class StagedOrders:
         if oldest is None:
             return
         # An order's copies of one day share its load time's date: deduplicate by both.
-        first = keep_first(dated.withColumn("_copy", F.struct("order_id", "load_date")), "_copy").drop("_copy")
+        copy = ["load_date", "order_id"]
         months = F.col("load_month").between(f"{oldest:%Y-%m}", f"{newest:%Y-%m}")
         stored = self.state().filter(months & F.col("load_date").between(oldest, newest))
-        fresh = first.join(stored, ["load_date", "order_id", "created_at"], "left_anti")
-        fresh = fresh.withColumn("load_month", F.date_format("load_date", "yyyy-MM")).select(*STATE_SCHEMA.fieldNames())
-        self.wh.append(fresh.hint("rebalance", "load_month"), self.name, STAGING, partition_by=["load_month"])
+        if stored.isEmpty():
+            # Shuffled once, by date, rows are both deduplicated and written from there: a task has few months.
+            fresh = in_months(keep_first(dated.repartitionByRange(*copy), copy))
+        else:
+            fresh = in_months(keep_first(dated, copy).join(stored, [*copy, "created_at"], "left_anti")).hint("rebalance", "load_month")
+        self.wh.append(fresh, self.name, STAGING, partition_by=["load_month"])
 
     def staged(self) -> DataFrame:
         """The staged orders: staging rules on the first copy of every order."""

@@ -51,3 +51,18 @@ def test_merging_a_day_again_touches_no_other_day(spark, scratch_dir):
     assert set(target.state().inputFiles()) == files
     target.merge(raw.limit(0).drop("load_date"))
     assert target.state().groupBy("load_date", "order_id").count().filter("count > 1").isEmpty()
+
+
+def test_first_merge_shuffles_rows_once(spark, scratch_dir):
+    plans = []
+
+    class Watched(Warehouse):
+        def append(self, df, *args, **kwargs):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().append(df, *args, **kwargs)
+
+    raw = read_table(spark, data_dir("sf0.001"), "shop_orders")
+    target = StagedOrders(Watched(spark, os.path.join(scratch_dir, "wh")))
+    target.merge(raw)
+    assert plans[0].count("Exchange") == 1
+    assert_same_rows(target.staged(), spark_frame(staging.stg_orders(raw)), rel=0)
