@@ -13,6 +13,21 @@ from orderstar.session import shared_root
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_A_BATCH = 1000
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside delete their shuffle files when they end, not when the driver next collects its garbage."""
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
 
 
 @contextmanager
@@ -39,8 +54,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
     Later steps then start from the stored rows: a lost executor costs a reread
     instead of the whole computation, and steps that read the rows twice do not
-    compute them twice.
+    compute them twice.  What was shuffled to make them is no longer needed.
     """
     path = run_folder(df, label)
-    df.write.parquet(path)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,9 +1,13 @@
 import hashlib
+import os
 import random
+import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orderstar.llm import substrings
+from orderstar.llm.tables import written
 
 
 def by_brute_force(docs):
@@ -99,3 +103,19 @@ def test_a_short_passage_of_many_documents_is_spread_over_buckets(texts, monkeyp
     expected = list(by_brute_force(docs))
     assert sorted(got) == sorted(expected)
     assert sum(removed > 0 for _, _, removed, _, _ in expected) > 1000
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").splitlines() if "shuffle_" in f}
+
+    before = shuffled()
+    made = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    assert len(written(made, "counts").collect()) == 10
+    made_files = {f for f in shuffled() - before if f.endswith(".data")}
+    for _ in range(100):  # they are deleted in the background
+        if not any(map(os.path.exists, made_files)):
+            return
+        time.sleep(0.1)
+    raise AssertionError(made_files)
