@@ -19,6 +19,8 @@ a repeated row has a record for each repeat; a table without rows gives an index
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import uuid
 import zlib
@@ -41,6 +43,7 @@ CACHED_WORDS = 600_000
 CACHED_CHARS = 48
 SEPARATOR = "|"  # joins words that are encoded together
 WORDS_AT_ONCE = 2000
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # ASCII letters, then marks but no apostrophe
 
 
 def masked_crc(data: bytes) -> int:
@@ -74,6 +77,9 @@ class WordCache:
     The tokenizer's pieces never span a space or line break, so each word is encoded once
     and its ids are kept for later texts.  New words are encoded together, with a separator of a
     single id between them; words that hold the separator themselves are encoded alone.
+
+    Most tokenizers hand a run of ASCII letters to their model as one piece in lower case, and marks
+    after it apart.  Words are then put together from both: "word", "Word" and "word," share their letters' ids.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -83,11 +89,36 @@ class WordCache:
         self.end = np.array([end_id], self.kind).tobytes()
         self.separator = self.ids(SEPARATOR)
         self.known: dict[str, bytes] = {}
+        self.marks_apart = self.pieces(string.ascii_letters + "!?") == [string.ascii_letters.lower(), "!?"]
+
+    def pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: set[str]) -> None:
+        """Encode ``words``."""
+        plain = [(w, *m.groups()) for w in words if (m := PLAIN_WORD.fullmatch(w))] if self.marks_apart else []
+        others = words.difference(w for w, _, _ in plain).union({marks for _, _, marks in plain}.difference(self.known))
+        alone = [w for w in others if SEPARATOR in w or len(self.separator) > 1]
+        self.known.update((w, self.ids(w).tobytes()) for w in alone)
+        self.learn_together(list(others.difference(alone)))
+        known, tokenize = self.known, self.tokenizer.model.tokenize
+        for word, letters, marks in plain:
+            letters = letters.lower()
+            ids = known.get(letters)
+            if ids is None:
+                found = [t.id for t in tokenize(letters)]
+                ids = struct.pack(f"<{len(found)}{self.kind.char}", *found)
+                if len(letters) <= CACHED_CHARS:
+                    known[letters] = ids
+            known[word] = ids + known[marks]
+
+    def learn_together(self, words: list[str]) -> None:
         """Encode ``words``, none of which holds the separator."""
         for i in range(0, len(words), WORDS_AT_ONCE):
             part = words[i : i + WORDS_AT_ONCE]
@@ -103,9 +134,7 @@ class WordCache:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = set(chain.from_iterable(split)).difference(self.known)
-        alone = [w for w in new if SEPARATOR in w or len(self.separator) > 1]
-        self.known.update((w, self.ids(w).tobytes()) for w in alone)
-        self.learn(list(new.difference(alone)))
+        self.learn(new)
         width = bytes([self.kind.itemsize])
         for words in split:
             yield b"".join([width, *map(self.known.__getitem__, words), self.end])

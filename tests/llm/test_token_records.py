@@ -31,5 +31,18 @@ def test_files_hold_all_ids_in_order_and_can_be_read_shuffled(spark, texts, toke
     assert [r.start for r in got] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
 
 
+def test_words_that_differ_in_case_and_marks_are_encoded_once(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        words = token_records.WordCache(f.read(), 1)
+    whole, encoded = Tokenizer.from_file(path), []
+    words.learn_together = lambda new, learn=words.learn_together: encoded.extend(new) or learn(new)
+    texts = ["Zorbly zorbly, ZORBLY... (zorbly) it's We'll don't, a|b c| d|| <|endoftext|> x'' y'!", "zorbly?! " + "Ab" * 40 + ". " + "q" * 60, "`` _z z_ i~ \x7f\x7f i\x7f"]
+    got = [token_records.packed_ids(p).tolist() for p in words.payloads(texts)]
+    assert got == [[*whole.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [w for w in encoded if "zorbly" in w.lower()] == ["(zorbly)"]
+    assert max(map(len, words.known)) <= token_records.CACHED_CHARS
+
+
 def test_an_empty_table_has_no_records(texts, tokenizer_dir):
     assert token_records.token_file_digests(texts(), os.path.join(tokenizer_dir, "word_bpe_49k.json")).count() == 0
