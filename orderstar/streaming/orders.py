@@ -341,7 +341,8 @@ class OrderStream:
         """
         keys = ["order_year", "order_month", "region"]
         staged = load_date(self.staged_orders())
-        fact = star.fact_orders(staged, self.stg_customers, self.stg_products, extra=("load_date",))
+        # Products add no column that is used here, and a join to them would shuffle every order.
+        fact = star.fact_orders(staged, self.stg_customers, None, extra=("load_date",))
         added = non_null(completed(fact), *keys).groupBy("load_date", *keys).agg(F.count(F.lit(1)).alias("added_orders"))
         so_far = Window.partitionBy(*keys).orderBy("load_date")
         months = F.year("load_date") * 12 + F.month("load_date")

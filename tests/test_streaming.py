@@ -56,6 +56,18 @@ def test_stream_matches_batch_across_batches_and_restarts(spark, scratch_dir):
         stream.compact()
 
 
+def test_monthly_updates_do_not_join_products(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    loaded = fx.ts("2023-03-01 00:00:00")
+    fx.orders(spark, [("A", "C1", "P1", "2023-01-01", 1, 10.0, 0.0, 10.0, "completed", "UPI", loaded)]).write.parquet(source)
+    b = StarBuild(spark, None, fx.sample_customers(spark), fx.sample_products(spark))
+    stream = OrderStream(spark, os.path.join(scratch_dir, "stream"), b.stg_customers, b.stg_products)
+    stream.run(source)
+    files = stream.monthly_updates().inputFiles()
+    assert any("/stg_customers/" in f for f in files)
+    assert not any("/stg_products/" in f for f in files)
+
+
 def test_earlier_copy_arriving_later_replaces_the_first(spark, scratch_dir):
     early, late = fx.ts("2023-01-01 00:00:00"), fx.ts("2023-03-01 00:00:00")
     first_batch = fx.orders(spark, [("A", "C1", "P1", "2023-01-01", 1, 10.0, 0.0, 10.0, "completed", "UPI", late)])
