@@ -92,9 +92,9 @@ def rejection_deltas(changes: DataFrame) -> DataFrame:
     return dup.unionByName(first)
 
 
-def revenue_deltas(changes: DataFrame, stg_customers: DataFrame, stg_products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Changes in the monthly revenue mart's additive parts, and in each
-    (month, region, customer) order count for the distinct-customer count."""
+def customer_revenue_deltas(changes: DataFrame, stg_customers: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Change in each (month, region, customer)'s order count ``d``, for the distinct-customer
+    count, and in its share of the monthly revenue mart's additive parts."""
     staged = staging.clean_orders(changes, extra=("sign",))
     fact = star.fact_orders(staged, stg_customers, stg_products, extra=("sign",))
     keys = ["order_year", "order_month", "region"]
@@ -104,16 +104,12 @@ def revenue_deltas(changes: DataFrame, stg_customers: DataFrame, stg_products: D
     )
     s = F.col("sign")
     net, profit = units(F.col("net_revenue")), units(F.col("gross_profit"))
-    parts = rows.groupBy(*keys).agg(
-        F.sum(s).cast("long").alias("d_orders"),
+    return rows.groupBy(*keys, "customer_id").agg(
+        F.sum(s).cast("long").alias("d"),
         F.coalesce(F.sum(net * s), F.lit(0)).cast(DELTA_TYPE).alias("d_net"),
         F.sum(F.when(net.isNotNull(), s).otherwise(0)).cast("long").alias("d_net_n"),
         F.coalesce(F.sum(profit * s), F.lit(0)).cast(DELTA_TYPE).alias("d_profit"),
     )
-    customers = rows.filter(F.col("customer_id").isNotNull()).groupBy(*keys, "customer_id").agg(
-        F.sum(s).cast("long").alias("d")
-    )
-    return parts, customers
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -181,6 +177,10 @@ DELTA_SCHEMAS = {
     ),
 }
 
+# What a batch writes for ``revenue_customers``; readers of customers take the columns above.
+SHARES_SCHEMA = T.StructType(
+    [*DELTA_SCHEMAS[REVENUE_CUSTOMERS].fields, *(f for f in DELTA_SCHEMAS[REVENUE].fields if f.name in ("d_net", "d_net_n", "d_profit"))]
+)
 
 _DELTA_COLUMNS = {"d", "d_orders", "d_net", "d_net_n", "d_profit"}
 
@@ -231,16 +231,22 @@ class OrderStream:
             made = batch.select(*COPY_COLUMNS, F.lit(1).alias("sign"))
         made.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(path)
-        parts, customers = revenue_deltas(changes, self._customers, self._products)
-        outputs = {
-            STATUS: status_deltas(changes),
-            REJECTIONS: rejection_deltas(changes),
-            REVENUE: parts,
-            REVENUE_CUSTOMERS: customers,
-        }
+
+        def write(table: str, deltas: DataFrame) -> str:
+            out = _batch_dir(self.root, table, batch_id)
+            deltas.write.mode("overwrite").parquet(out)
+            return out
+
+        def write_revenue() -> None:
+            """The mart's parts are summed from the written customers' shares, so orders are joined once for both."""
+            shares = write(REVENUE_CUSTOMERS, customer_revenue_deltas(changes, self._customers, self._products))
+            parts = self.spark.read.schema(SHARES_SCHEMA).parquet(shares).withColumnRenamed("d", "d_orders")
+            write(REVENUE, _fold(parts.drop("customer_id"), DELTA_SCHEMAS[REVENUE]))
+
         run_together([
-            lambda t=table, d=df: d.write.mode("overwrite").parquet(_batch_dir(self.root, t, batch_id))
-            for table, df in outputs.items()
+            lambda: write(STATUS, status_deltas(changes)),
+            lambda: write(REJECTIONS, rejection_deltas(changes)),
+            write_revenue,
         ])
 
     def start(
@@ -319,6 +325,7 @@ class OrderStream:
         ).filter(F.col("total_orders") > 0)
         cust = (
             _read(self.spark, self.root, REVENUE_CUSTOMERS, DELTA_SCHEMAS[REVENUE_CUSTOMERS])
+            .filter(F.col("customer_id").isNotNull())
             .groupBy(*keys, "customer_id").agg(F.sum("d").alias("_c"))
             .filter(F.col("_c") > 0)
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("total_customers"))

@@ -68,6 +68,20 @@ def test_monthly_updates_do_not_join_products(spark, scratch_dir):
     assert not any("/stg_products/" in f for f in files)
 
 
+def test_a_batch_joins_its_orders_once(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    loaded = fx.ts("2023-03-01 00:00:00")
+    rows = [(i, c, "P1", "2023-01-01", 1, 10.0, 0.0, 10.0, "completed", "UPI", loaded) for i, c in (("A", "C1"), ("B", "C1"), ("C", None))]
+    fx.orders(spark, rows).write.parquet(source)
+    b = StarBuild(spark, fx.orders(spark, rows), fx.sample_customers(spark), fx.sample_products(spark))
+    stream = OrderStream(spark, os.path.join(scratch_dir, "stream"), b.stg_customers, b.stg_products)
+    stream.run(source)
+    assert_same_rows(stream.monthly_revenue(), spark_frame(b.mart_monthly_revenue), rel=0)
+    parts = spark.read.parquet(f"{stream.root}/revenue")
+    shares = spark.read.parquet(f"{stream.root}/revenue_customers")
+    assert shares.agg(F.sum("d"), F.sum("d_net"), F.sum("d_profit")).first() == parts.agg(F.sum("d_orders"), F.sum("d_net"), F.sum("d_profit")).first()
+
+
 def test_earlier_copy_arriving_later_replaces_the_first(spark, scratch_dir):
     early, late = fx.ts("2023-01-01 00:00:00"), fx.ts("2023-03-01 00:00:00")
     first_batch = fx.orders(spark, [("A", "C1", "P1", "2023-01-01", 1, 10.0, 0.0, 10.0, "completed", "UPI", late)])
