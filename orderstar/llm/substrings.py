@@ -330,19 +330,20 @@ def without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, i
     return b"".join(kept), len(begins)
 
 
-def with_cuts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(row, cut) for each row of ``docs``: ``cut`` has ``kept_bytes`` and ``n_spans``."""
+def with_cuts(docs: DataFrame, id_col: str, text_col: str, as_text: bool = False) -> DataFrame:
+    """(row, cut) for each row of ``docs``: ``cut`` has ``n_spans`` and ``kept_bytes``, or else ``kept_text`` without split characters."""
+    kept = "kept_text" if as_text else "kept_bytes"
     text = F.col("row").getField(text_col)
     keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("key"))
     spans = repeated_spans(keyed.select(F.col("id").alias("doc_id"), F.col("key").alias("text_key"), text.alias("text")))
     spans = spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("s"))
     joined = keyed.join(spans, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
 
-    @F.pandas_udf("kept_bytes binary, n_spans long")
+    @F.pandas_udf(f"{kept} {'string' if as_text else 'binary'}, n_spans long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         none = np.empty(0, np.int64)
         rows = [without(t, none if s is None else np.asarray(s), none if e is None else np.asarray(e)) for t, s, e in zip(encoded(texts), starts, ends, strict=True)]
-        return pd.DataFrame(rows, columns=["kept_bytes", "n_spans"])
+        return pd.DataFrame([(b.decode(errors="ignore"), n) for b, n in rows] if as_text else rows, columns=[kept, "n_spans"])
 
     return joined.select("row", cut(text, "s.start", "s.end").alias("cut"))
 
@@ -369,12 +370,7 @@ def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     ``length_col``, the number of characters, follows the text where ``docs`` has it.
     """
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode(errors="ignore"))
-
     old, is_cut = F.col("row").getField, F.col("cut.n_spans") > 0
-    rows = with_cuts(docs, id_col, text_col).select("row", "cut", F.when(is_cut, decoded("cut.kept_bytes")).otherwise(old(text_col)).alias("text"))
+    rows = with_cuts(docs, id_col, text_col, as_text=True).select("row", "cut", F.when(is_cut, F.col("cut.kept_text")).otherwise(old(text_col)).alias("text"))
     new = {length_col: F.when(is_cut, F.length("text")).otherwise(old(length_col)) if length_col in docs.columns else None, text_col: F.col("text")}
     return rows.select(*(new.get(c, old(c)).alias(c) for c in docs.columns))

@@ -65,6 +65,12 @@ def test_texts_keep_whole_characters(texts):
     assert {r.doc_id: (r.text, r.n_chars) for r in rows} == {1: (passage, 30), 2: ("xy", 2)}
 
 
+def test_texts_pass_through_python_once(texts):
+    passage = "é" * 30
+    rows = substrings.keep_first_copies(texts((1, passage), (2, "x" + passage + "y")))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_other_columns_stay_whatever_their_names(texts):
     passage = "é" * 30
     odd = texts((1, passage), (2, "x" + passage + "y")).selectExpr("doc_id id", "text body", "'own' kept_bytes", "7 n_spans", "'own' key", "'own' row", "'own' doc_id")
