@@ -24,9 +24,8 @@ import string
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -39,11 +38,12 @@ from tokenizers import Tokenizer
 from orderstar.llm.tables import run_folder
 
 MASK = 0xA282EAD8
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 CACHED_CHARS = 48
 SEPARATOR = "|"  # joins words that are encoded together
 WORDS_AT_ONCE = 2000
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # ASCII letters, then marks but no apostrophe
+LETTERS = range(0x41, 0x530)  # Latin, Greek and Cyrillic
+MARKS = string.punctuation.replace("'", "")  # some tokenizers take an apostrophe and letters after it together
 
 
 def masked_crc(data: bytes) -> int:
@@ -71,15 +71,26 @@ def packed_ids(payload: bytes) -> np.ndarray:
     return np.frombuffer(payload, f"<u{payload[0]}", offset=1)
 
 
+class Words(dict):
+    """Ids by word; a word that isn't there is handed to ``learn``."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        return self.learn(word)
+
+
 class WordCache:
     """Ids of whole texts, joined from those of their words.
 
-    The tokenizer's pieces never span a space or line break, so each word is encoded once
-    and its ids are kept for later texts.  New words are encoded together, with a separator of a
-    single id between them; words that hold the separator themselves are encoded alone.
+    The tokenizer's pieces never span a space or line break, so each word is encoded when it is first
+    looked up, and its ids are kept for later texts.  A full cache is emptied, but words still in use
+    come back from what it held.
 
-    Most tokenizers hand a run of ASCII letters to their model as one piece in lower case, and marks
-    after it apart.  Words are then put together from both: "word", "Word" and "word," share their letters' ids.
+    Most tokenizers hand a run of letters to their model as one piece, changed letter by letter, and marks
+    after it apart.  Such words go to the model directly.  Without that, a text's new words are encoded
+    together, with a separator of a single id between them; words that hold the separator are encoded alone.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -88,8 +99,17 @@ class WordCache:
         self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         self.separator = self.ids(SEPARATOR)
-        self.known: dict[str, bytes] = {}
-        self.marks_apart = self.pieces(string.ascii_letters + "!?") == [string.ascii_letters.lower(), "!?"]
+        self.tokenize = self.tokenizer.model.tokenize
+        self.known = Words(self.learn)
+        self.earlier: dict[str, bytes] = {}
+        self.text: list[str] = []
+        self.long: list[str] = []
+        pieces = {c: self.pieces(c) for c in map(chr, LETTERS) if c.isalpha()}
+        self.letters = {ord(c): p[0] for c, p in pieces.items() if len(p) == 1}
+        every = "".join(map(chr, self.letters))
+        marks = "".join(m for m in MARKS if self.pieces("a" + m) == self.pieces("a") + self.pieces(m))
+        one_piece = every and marks and self.pieces(every) == [every.translate(self.letters)]
+        self.plain = re.compile(f"([{every}]+)([{re.escape(marks)}]*)") if one_piece else None
 
     def pieces(self, text: str) -> list[str]:
         """What the tokenizer hands to its model."""
@@ -100,23 +120,26 @@ class WordCache:
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def learn(self, words: set[str]) -> None:
-        """Encode ``words``."""
-        plain = [(w, *m.groups()) for w in words if (m := PLAIN_WORD.fullmatch(w))] if self.marks_apart else []
-        others = words.difference(w for w, _, _ in plain).union({marks for _, _, marks in plain}.difference(self.known))
-        alone = [w for w in others if SEPARATOR in w or len(self.separator) > 1]
-        self.known.update((w, self.ids(w).tobytes()) for w in alone)
-        self.learn_together(list(others.difference(alone)))
-        known, tokenize = self.known, self.tokenizer.model.tokenize
-        for word, letters, marks in plain:
-            letters = letters.lower()
-            ids = known.get(letters)
-            if ids is None:
-                found = [t.id for t in tokenize(letters)]
-                ids = struct.pack(f"<{len(found)}{self.kind.char}", *found)
-                if len(letters) <= CACHED_CHARS:
-                    known[letters] = ids
-            known[word] = ids + known[marks]
+    def learn(self, word: str) -> bytes:
+        """The ids of ``word``, which is then known."""
+        ids = self.earlier.get(word)
+        if ids is None and self.plain and (match := self.plain.fullmatch(word)):
+            letters, marks = match.groups()
+            width = self.kind.itemsize
+            ids = b"".join([t.id.to_bytes(width, "little") for t in self.tokenize(letters.translate(self.letters))])
+            if marks:
+                ids += self.known[marks]
+        if ids is None:
+            new = [word] if self.plain else list(set(self.text).difference(self.known))
+            alone = [w for w in new if SEPARATOR in w or len(self.separator) > 1]
+            self.known.update((w, self.ids(w).tobytes()) for w in alone)
+            self.learn_together(list(set(new).difference(alone)))
+            self.long += [w for w in new if len(w) > CACHED_CHARS]
+            return self.known[word]
+        self.known[word] = ids
+        if len(word) > CACHED_CHARS:
+            self.long.append(word)
+        return ids
 
     def learn_together(self, words: list[str]) -> None:
         """Encode ``words``, none of which holds the separator."""
@@ -128,19 +151,18 @@ class WordCache:
             starts = [0, *(stops + self.kind.itemsize).tolist()]
             self.known.update(zip(part, (raw[a:b] for a, b in zip(starts, [*stops.tolist(), len(raw)], strict=True)), strict=True))
 
-    def payloads(self, texts: list[str]) -> Iterator[bytes]:
+    def payloads(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The payload of each text's record."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = set(chain.from_iterable(split)).difference(self.known)
-        self.learn(new)
         width = bytes([self.kind.itemsize])
-        for words in split:
-            yield b"".join([width, *map(self.known.__getitem__, words), self.end])
-        for word in new:
-            if len(word) > CACHED_CHARS:
+        for text in texts:
+            if len(self.known) > CACHED_WORDS:
+                self.earlier = dict(self.known)
+                self.known.clear()
+            self.text = text.replace("\n", " ").split(" ")
+            yield b"".join([width, *map(self.known.__getitem__, self.text), self.end])
+            for word in self.long:
                 del self.known[word]
+            self.long.clear()
 
 
 @cache
@@ -170,13 +192,12 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
         with store.open_output_stream(f"{root}/{file}") as out:
             for b in batches:
                 rows = []
-                for i in range(0, len(b), 500):
-                    for payload in words.payloads([t or "" for t in b["text"].iloc[i : i + 500]]):
-                        record = framed(payload)
-                        out.write(record)
-                        n = len(payload) // words.kind.itemsize
-                        rows.append((offset, len(record), n, start))
-                        offset, start = offset + len(record), start + n
+                for payload in words.payloads(t or "" for t in b["text"]):
+                    record = framed(payload)
+                    out.write(record)
+                    n = len(payload) // words.kind.itemsize
+                    rows.append((offset, len(record), n, start))
+                    offset, start = offset + len(record), start + n
                 index = pd.DataFrame(rows, columns=["offset", "size", "n_tokens", "start_in_file"])
                 yield index.assign(doc_id=b["doc_id"].array, part=part, file=file)
 

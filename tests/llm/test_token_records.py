@@ -2,7 +2,7 @@ import os
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from orderstar.llm import token_records
 
@@ -44,5 +44,27 @@ def test_words_that_differ_in_case_and_marks_are_encoded_once(tokenizer_dir):
     assert max(map(len, words.known)) <= token_records.CACHED_CHARS
 
 
+def test_words_with_accents_go_to_the_model_directly(tokenizer_dir, monkeypatch):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        words = token_records.WordCache(f.read(), 1)
+    whole, encoded = Tokenizer.from_file(path), []
+    words.learn_together = lambda new, learn=words.learn_together: encoded.extend(new) or learn(new)
+    monkeypatch.setattr(token_records, "CACHED_WORDS", 3)  # emptied before nearly every text
+    texts = ["Éclair, ñandú straße", "ΟΔΟΣ Москва... Éclair", "e\u0301clair İ", "ñandú éclair,"] * 2
+    got = [token_records.packed_ids(p).tolist() for p in words.payloads(texts)]
+    assert got == [[*whole.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert {w for w in encoded if w[0].isalpha()} == {"e\u0301clair", "İ"}
+
+
+def test_a_tokenizer_that_joins_letters_and_marks_gets_whole_words():
+    parts = {"a_b": 2, "a": 3, "_": 4, "|": 5, "a_": 6, "[UNK]": 0}
+    tokenizer = Tokenizer(models.WordLevel(parts, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    texts = ["a_b a_ a", "a | a_| " + "a" * 60, "a_"]
+    got = [token_records.packed_ids(p).tolist() for p in token_records.WordCache(tokenizer.to_str(), 1).payloads(texts)]
+    assert got == [[*tokenizer.encode(t).ids, 1] for t in texts]
+
+
 def test_an_empty_table_has_no_records(texts, tokenizer_dir):
     assert token_records.token_file_digests(texts(), os.path.join(tokenizer_dir, "word_bpe_49k.json")).count() == 0
