@@ -39,6 +39,7 @@ GRAM = 26
 COVER, SAMPLED = 13, (0, 1, 3, 9)
 LAST_ID = 2**63 - 1
 PIECE = 1 << 20  # bytes worked on at once
+BLOCK = 1 << 14  # of them hashed at once, so that the numbers stay in a processor's cache
 BITMAP_BITS = 28  # the bitmap has a bit for each value of this many leading bits of a hash
 FEWEST_PARTS, MOST_PARTS = 8, 20  # leading bits of a hash that name its part of the bitmap; a part is one group of rows
 PART_BYTES = 1 << 25  # of text for each part
@@ -57,19 +58,23 @@ def words(data: np.ndarray, count: int) -> np.ndarray:
 
 def smallest_hashes(data: np.ndarray) -> np.ndarray:
     """For each window, the smallest hash of the grams in it."""
-    n = len(data) - GRAM + 1
-    hashes = np.zeros(n, np.uint64)
-    for at, factor in ((0, 0x9E3779B97F4A7C15), (8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9), (GRAM - 8, 0xD6E8FEB86659FD93)):
-        hashes ^= words(data[at:], n)
-        hashes *= np.uint64(factor)
-        hashes ^= hashes >> np.uint64(32)
-    width, wanted = 1, LENGTH - GRAM + 1
-    while width < wanted:
-        step = min(width, wanted - width)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        width += step
-    hashes *= np.uint64(0x9E3779B97F4A7C15)  # smallest hashes are small numbers; spread them again
-    return hashes ^ hashes >> np.uint64(32)
+    out = np.empty(len(data) - LENGTH + 1, np.uint64)
+    for at in range(0, len(out), BLOCK):
+        part = out[at : at + BLOCK]
+        n = len(part) + LENGTH - GRAM
+        hashes, spare = np.zeros(n, np.uint64), np.empty(n, np.uint64)
+        for k, factor in ((0, 0x9E3779B97F4A7C15), (8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9), (GRAM - 8, 0xD6E8FEB86659FD93)):
+            hashes ^= words(data[at + k :], n)
+            hashes *= np.uint64(factor)
+            hashes ^= np.right_shift(hashes, np.uint64(32), out=spare)
+        width, wanted = 1, LENGTH - GRAM + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            hashes, spare = np.minimum(hashes[:-step], hashes[step:], out=spare[: len(hashes) - step]), hashes
+            width += step
+        hashes *= np.uint64(0x9E3779B97F4A7C15)  # smallest hashes are small numbers; spread them again
+        np.bitwise_xor(hashes, hashes >> np.uint64(32), out=part)
+    return out
 
 
 def window_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -95,17 +100,19 @@ def segments(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         lengths = np.array([len(g) for g in group])
         begins = np.cumsum(lengths) - lengths
         hashes = smallest_hashes(data)
+        # Windows that reach into the next text are no windows of either.
         valid = np.ones(len(hashes), bool)
-        for k in range(1, LENGTH):
-            inner = begins[1:] - k
-            valid[inner[inner < len(hashes)]] = False
-        fresh = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (valid[1:] != valid[:-1])]))
-        fresh = np.union1d(fresh, begins)
-        count = np.diff(np.append(fresh, len(hashes)))
-        keep = valid[fresh] & (count > 0)
-        fresh, count = fresh[keep], count[keep]
-        piece = np.searchsorted(begins, fresh, side="right") - 1
-        return data, np.array(owners)[piece], fresh - begins[piece] + np.array(offsets)[piece], fresh, count, hashes[fresh]
+        inner = (begins[1:, None] - np.arange(1, LENGTH)).ravel()
+        valid[inner] = False
+        new = np.empty(len(hashes), bool)
+        np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+        new[begins] = True
+        new &= valid
+        fresh = np.flatnonzero(new)
+        piece = np.cumsum(np.bincount(np.searchsorted(fresh, begins), minlength=len(fresh))) - 1
+        ends = begins + lengths - LENGTH + 1
+        count = np.minimum(np.append(fresh[1:], len(hashes)), ends[piece]) - fresh
+        return data, np.array(owners)[piece], fresh - (begins - np.array(offsets))[piece], fresh, count, hashes[fresh]
 
     for i, text in enumerate(texts):
         for at in range(0, len(text) - LENGTH + 1, PIECE):

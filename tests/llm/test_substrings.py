@@ -125,3 +125,18 @@ def test_stored_tables_leave_no_shuffle_files(spark):
             return
         time.sleep(0.1)
     raise AssertionError(made_files)
+
+
+def test_windows_have_the_same_hash_wherever_they_stand():
+    data = np.random.default_rng(1).integers(97, 100, 2 * substrings.BLOCK + 200).astype(np.uint8)
+    hashes = substrings.smallest_hashes(data)
+    assert len(hashes) == len(data) - substrings.LENGTH + 1
+    for at in [*range(0, len(hashes), 997), *range(substrings.BLOCK - 60, substrings.BLOCK + 60), len(hashes) - 1]:
+        assert substrings.smallest_hashes(data[at : at + substrings.LENGTH]).tolist() == [hashes[at]]
+
+
+def test_segments_cover_each_window_of_each_text_once():
+    texts = [b"", b"a" * 49, b"b" * 50, b"cd" * 40, bytes(range(32, 127)) * 3]
+    found = [s for _, *s in substrings.segments(texts)]
+    windows = [(t, w) for text, start, _, count, _ in found for t, s, n in zip(text, start, count, strict=True) for w in range(s, s + n)]
+    assert sorted(windows) == [(i, w) for i, t in enumerate(texts) for w in range(len(t) - substrings.LENGTH + 1)]
